@@ -12,7 +12,6 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from forecourt.functions.text import normalise
@@ -114,16 +113,15 @@ def build_feature_table(warehouse: Warehouse) -> Part:
 def train_price_model(warehouse: Warehouse, regressor: Regressor = PRICE_MODEL) -> Part:
     """Fit the price on the whole latest feature table, and publish the model once it is saved."""
     table = warehouse.versions(FEATURES).latest()
-    regressors.report_caveats(regressor)
-    rows = regressors.training_rows(table.read(), table.facts["features"])
-    fitted = regressors.fit(regressor, rows)
+    caveats = regressors.report_caveats(regressor)
+    fitted = regressor.fit(regressors.training_rows(table.read(), table.facts["features"]))
     part = warehouse.versions(MODEL).begin()
-    PipelineModel([fitted]).save(part.path("model"))
+    fitted.save(part.path("model"))
     return part.publish(
         source=table.name,
         family=regressor.family,
         settings=asdict(regressor),
-        caveats=regressor.caveats(),
+        caveats=caveats,
         **{name: table.facts[name] for name in ("encoder", "as_of_year", "space", "features")},
     )
 
