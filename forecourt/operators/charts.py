@@ -96,8 +96,8 @@ def measure_histograms(cars: DataFrame) -> DataFrame:
 
 
 def measure_densities(cars: DataFrame) -> DataFrame:
-    """The density curves drawn over the histograms of the price and the measures."""
-    return _measures(cars, ["price", *MEASURES]).densities(CURVE_POINTS)
+    """The density curves drawn over the histograms; a constant measure has none."""
+    return _measures(cars, ["price", *MEASURES]).densities(CURVE_POINTS).dropna()
 
 
 def price_scatter_sample(

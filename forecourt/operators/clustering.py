@@ -194,7 +194,8 @@ class NameClustering:
         else:
             needed = _for_each_k(_exploded(self.points).select("block", "term").distinct(), counts)
             centres = centres.join(needed.hint("merge"), ["k", "term"])
-        blocks = points.groupBy("k", "block").cogroup(centres.groupBy("k", "block"))
+        sent = centres.withColumnsRenamed({"k": "to_k", "block": "to_block"})
+        blocks = points.groupBy("k", "block").cogroup(sent.groupBy("to_k", "to_block"))
         return blocks.applyInArrow(_nearest_in_block, f"{points.schema.toDDL()}, cluster int")
 
     def _fits(self, sums: DataFrame) -> dict[int, Fit]:

@@ -15,6 +15,7 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.session import local_frame
@@ -27,6 +28,17 @@ class NotPublished(LookupError):
     """A job needs a table, model or report that has not been written yet."""
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns in their order. A wrong type fails at once, a missing id on writing."""
+    rows = rows.select(*schema.names)
+    if rows.schema.simpleString() != schema.simpleString():
+        raise TypeError(f"expected {schema.simpleString()}, got {rows.schema.simpleString()}")
+    required = [field.name for field in schema if not field.nullable]
+    return rows.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"{name} is required")) for name in required}
+    )
+
+
 @dataclass(frozen=True)
 class Part:
     """One write: a folder named ``<number>.<label>.<attempt>``."""
@@ -153,9 +165,7 @@ class AppendTable:
         if done := self.batches.find(label):
             return done
         if self.schema is not None:
-            rows = rows.select(*self.schema.names)
-            if rows.schema.simpleString() != self.schema.simpleString():
-                raise TypeError(f"{self.batches.root} cannot take {rows.schema.simpleString()}")
+            rows = conform(rows, self.schema)
         part = self.batches.begin(label)
         if ledger is not None:
             ledger.write.parquet(part.path("ledger"))
