@@ -1,10 +1,11 @@
-"""Referring to columns whose names come from the data, and choosing columns by name or type."""
+"""Working with many columns at once: naming, choosing and digesting them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 
@@ -26,3 +27,14 @@ def numeric_columns(frame: DataFrame, excluding: Iterable[str] = ()) -> list[str
 def columns_starting_with(frame: DataFrame, prefix: str) -> list[str]:
     """The columns whose name starts with a prefix, in their order."""
     return [name for name in frame.columns if name.startswith(prefix)]
+
+
+def row_digests(columns: Sequence[str], nullable: bool = False) -> list[Column]:
+    """``digest`` and ``second_digest``: 128 bits that stand for the values of some columns.
+
+    Spark's hash skips nulls, so where they may occur, their places are hashed as well.
+    """
+    values = [F.col(quoted(name)) for name in columns]
+    if nullable:
+        values += [value.isNull() for value in values]
+    return [F.xxhash64(*values).alias("digest"), F.xxhash64(*values[::-1]).alias("second_digest")]

@@ -26,7 +26,6 @@ _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _VALUE = rf"(?:{_QUOTED}|[^\s>]*+)"
 _TAG_REST = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
 _VOID_TAG = rf"<(?i:area|base|br|col|embed|hr|img|input|link|meta|source|wbr){_NAME_END}{_TAG_REST}"
-_COMMENT = r"<!--(?s:.*?)(?:-->|\z)"
 
 _ENTITY = r"&(?:[A-Za-z][A-Za-z0-9]*+|#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6});"
 # Every named entity of HTML 4 and the apostrophe, each followed by the character it stands for.
@@ -36,10 +35,13 @@ _NAMED_ENTITIES = "".join(
 
 
 def _raw_text_element(tag: str) -> str:
-    return rf"<(?i:{tag}){_NAME_END}(?s:.*?)(?:</(?i:{tag})\s*+>|\z)"
+    """An element whose content is not markup, from its name to the end of its end tag."""
+    end = rf"/(?i:{tag})\s*+>"
+    return rf"(?i:{tag}){_NAME_END}(?:[^<]++|<(?!{end}))*+(?:<{end})?+"
 
 
-_HIDDEN = f"(?=<[!sS])(?:{_COMMENT}|{_raw_text_element('style')}|({_raw_text_element('script')}))"
+_COMMENT = r"!--(?s:.*?)(?:-->|\z)"
+_HIDDEN = f"<(?=[!sS])(?:{_COMMENT}|{_raw_text_element('style')}|({_raw_text_element('script')}))"
 
 
 def _up_to_value_of(attribute: str) -> str:
@@ -112,8 +114,8 @@ def visible(html: Column | str) -> Column:
 
 def scripts(html: Column | str) -> Column:
     """The scripts outside comments, in document order, as structs of ``type`` and ``source``."""
-    script_type = rf"""\A<(?i:script){_up_to_value_of("type")}["']?+([^"'\s>]*+)"""
-    script_source = rf"(?s)\A<(?i:script){_TAG_REST}(.*(?=</(?i:script)\s*+>\z)|.*)"
+    script_type = rf"""\A(?i:script){_up_to_value_of("type")}["']?+([^"'\s>]*+)"""
+    script_source = rf"(?s)\A(?i:script){_TAG_REST}(.*(?=</(?i:script)\s*+>\z)|.*)"
     return F.transform(
         F.array_remove(matches(html, _HIDDEN, 1), ""),
         lambda script: F.struct(
@@ -140,9 +142,19 @@ def _decoded_piece(piece: Column) -> Column:
     )
 
 
+def _decoded(text: Column) -> Column:
+    pieces = F.transform(matches(text, f"[^&]++|{_ENTITY}|&"), _decoded_piece)
+    return (
+        F.when(~text.contains("&"), text)
+        .when(~text.rlike("&(?!amp;)"), F.replace(text, F.lit("&amp;"), F.lit("&")))
+        .otherwise(F.array_join(pieces, ""))
+    )
+
+
 def decode_entities(text: Column | str) -> Column:
     """Replace named and numbered entities once; unknown names stay as they are written."""
-    return F.array_join(F.transform(matches(text, f"[^&]++|{_ENTITY}|&"), _decoded_piece), "")
+    # As the element of an array, the text is computed once however often it is referred to.
+    return F.get(F.transform(F.array(text), _decoded), 0)
 
 
 def text_of(html: Column | str) -> Column:

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
+# The characters that Unicode calls white space; Python counts four separator codes as well.
+WHITE_SPACE = "".join(
+    chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F
+)
+
 
 def strip(text: Column | str) -> Column:
     """The text without outer white space of any kind; ``trim`` removes only spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def normalise(text: Column | str) -> Column:

@@ -13,6 +13,7 @@ from forecourt.functions.columns import columns_starting_with
 from forecourt.operators.components import Components
 from forecourt.operators.one_hot import OneHot
 from forecourt.schemas import CATEGORIES, MEASURES
+from forecourt.session import together
 
 COMPONENT_COLUMNS = tuple(f"pc{number}" for number in range(1, 8))
 
@@ -28,11 +29,12 @@ class FeatureSpace:
     @classmethod
     def fit(cls, cleaned: DataFrame) -> FeatureSpace:
         """Fit the scaling, the principal components and the category levels."""
-        return cls(
-            Components.fit(cleaned, MEASURES),
-            columns_starting_with(cleaned, "embedding_"),
-            OneHot.fit(cleaned, CATEGORIES),
+        components, one_hot = together(
+            cleaned.sparkSession,
+            lambda: Components.fit(cleaned, MEASURES),
+            lambda: OneHot.fit(cleaned, CATEGORIES),
         )
+        return cls(components, columns_starting_with(cleaned, "embedding_"), one_hot)
 
     @classmethod
     def from_dict(cls, saved: dict[str, Any]) -> FeatureSpace:
@@ -52,8 +54,8 @@ class FeatureSpace:
 
     def apply(self, cars: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep`` and one column per feature; each row is computed on its own."""
-        numeric = ["no_of_owners", *self.components.scores(COMPONENT_COLUMNS)]
-        return self.one_hot.encode(cars.select(*keep, *numeric, *self.embedding_columns, *CATEGORIES))
+        reduced = self.components.apply(cars, COMPONENT_COLUMNS)
+        return self.one_hot.encode(reduced.select(*keep, *self.numeric_columns, *CATEGORIES))
 
     def compact(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """A view of fixed width, in which ``indicators`` lists the indicators that are set."""

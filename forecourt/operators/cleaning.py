@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import numeric_columns, quoted
+from forecourt.functions.columns import numeric_columns, quoted, row_digests
 from forecourt.functions.text import or_unknown
 from forecourt.operators.ordering import top
 from forecourt.schemas import CATEGORIES, MEASURES, MONEY, USED_CAR
@@ -30,11 +30,6 @@ def complete_rows(listings: DataFrame, optional: Mapping[str, Column] | None = N
     return kept
 
 
-def _row_digests(columns: Sequence[str]) -> dict[str, Column]:
-    """128 bits that stand for a row without nulls."""
-    return {"digest": F.xxhash64(*columns), "second_digest": F.xxhash64(*reversed(columns))}
-
-
 def car_age(as_of_year: int) -> Column:
     """Years since manufacture."""
     return F.lit(as_of_year) - F.col("manufactured_year")
@@ -52,15 +47,15 @@ def cars(listings: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     only the columns that the caller goes on to use, rather than all 27, and because the digest is
     part of its key, a listing that was scraped very often is spread over all tasks.
     """
-    digests = _row_digests(USED_CAR.names)
     money = {f.name: F.col(f.name).cast("double") for f in USED_CAR if f.dataType == MONEY}
     ages = {"car_age": car_age(as_of_year), "days_on_market": days_on_market("scraped_datetime")}
     return (
         complete_rows(listings)
         .where("active")
-        .withColumns({**digests, **money, **ages})
+        .select("*", *row_digests(USED_CAR.names))
+        .withColumns({**money, **ages})
         .withColumnRenamed("used_car_id", "id")
-        .dropDuplicates(["id", *digests])
+        .dropDuplicates(["id", "digest", "second_digest"])
         .drop("listing_url", "active", "second_digest")
     )
 
@@ -82,14 +77,15 @@ def preview(listings: DataFrame, rows: int, columns: int) -> DataFrame:
 def funnel(listings: DataFrame, by: str) -> DataFrame:
     """How many rows of each group survive each cleaning rule, from one scan of the table."""
     complete = F.col("complete")
-    identity = {"id": F.col("used_car_id"), **_row_digests(listings.columns)}
+    identity = ("used_car_id", "digest", "second_digest")
     copies = (
-        listings.withColumn("complete", is_complete(listings.columns))
+        listings.select("*", *row_digests(listings.columns))
+        .withColumn("complete", is_complete(listings.columns))
         .groupBy(
             or_unknown(by).alias(by),
             "complete",
             (complete & F.col("active")).alias("kept"),
-            *(F.when(complete, part).alias(name) for name, part in identity.items()),
+            *(F.when(complete, F.col(name)).alias(name) for name in identity),
         )
         .count()
     )
@@ -99,7 +95,9 @@ def funnel(listings: DataFrame, by: str) -> DataFrame:
         "distinct_rows": F.count_if(complete),
         "active_rows": F.count_if("kept"),
     }
-    per_listing = copies.groupBy(by, "id").agg(*(rows.alias(name) for name, rows in stages.items()))
+    per_listing = copies.groupBy(by, "used_car_id").agg(
+        *(rows.alias(name) for name, rows in stages.items())
+    )
     per_group = per_listing.groupBy(by).agg(
         *(F.sum(name).alias(name) for name in stages),
         F.count_if(F.col("active_rows") > 0).alias("listings"),

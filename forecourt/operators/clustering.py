@@ -4,7 +4,7 @@ Spark ML keeps its centres dense and on one machine, ``k`` times the vocabulary,
 at a time. The vocabulary of word pairs grows with the data, and the elbow curve needs ninety fits.
 So here the centres are a sparse table of ``(k, cluster, term, value)``. A Lloyd step sends each
 bounded block of points the centre values of its own terms, picks the nearest centres there, and
-groups the points into new centres.
+adds up the blocks' shares of the new centres.
 
 Every point has one extra term, ``_BIAS``, of weight 1. Summed over a cluster, it counts the cars.
 In a centre it holds minus half the squared length, so the nearest centre is simply the one with
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from forecourt.operators.names import tfidf
@@ -35,7 +35,8 @@ MAX_STEPS = 30
 TOLERANCE = 2e-3
 
 _BIAS = -(2**63)
-_POINTS_AT_A_TIME = 256
+_POINTS_AT_A_TIME = 512
+_DENSE_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -53,17 +54,36 @@ def _entries(points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, terms.flatten().to_numpy(), weights.flatten().to_numpy()
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers in several ranges, one range after another."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 def _dot_products(
     points: pa.Table, terms: np.ndarray, owners: np.ndarray, values: np.ndarray, width: int
 ) -> np.ndarray:
-    """Each point times each of ``width`` sparse vectors, whose entries are sorted by term."""
+    """Each point times each of ``width`` sparse vectors, whose entries are sorted by term.
+
+    The few terms that many points and vectors share are multiplied as dense matrices, and the
+    others entry by entry.
+    """
     rows, point_terms, weights = _entries(points)
-    starts = np.searchsorted(terms, point_terms, "left")
-    counts = np.searchsorted(terms, point_terms, "right") - starts
-    shared = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    cells = np.repeat(rows * width, counts) + owners[shared]
-    products = np.repeat(weights, counts) * values[shared]
-    return np.bincount(cells, products, len(points) * width).reshape(len(points), width)
+    used, term_no, uses = np.unique(point_terms, return_inverse=True, return_counts=True)
+    starts = np.searchsorted(terms, used, "left")
+    counts = np.searchsorted(terms, used, "right") - starts
+    common = uses * counts > _DENSE_SHARE * len(points) * width
+    dense_no, dense = np.cumsum(common) - 1, common[term_no]
+
+    left, right = np.zeros((len(points), common.sum())), np.zeros((common.sum(), width))
+    left[rows[dense], dense_no[term_no[dense]]] = weights[dense]
+    entries = _runs(starts[common], counts[common])
+    right[np.repeat(dense_no[common], counts[common]), owners[entries]] = values[entries]
+
+    partners = np.where(dense, 0, counts[term_no])
+    entries = _runs(starts[term_no], partners)
+    cells = np.repeat(rows * width, partners) + owners[entries]
+    rest = np.bincount(cells, np.repeat(weights, partners) * values[entries], len(points) * width)
+    return left @ right + rest.reshape(len(points), width)
 
 
 def _nearest_in_block(points: pa.Table, centres: pa.Table) -> pa.Table:
@@ -78,6 +98,16 @@ def _nearest_in_block(points: pa.Table, centres: pa.Table) -> pa.Table:
     return points.append_column("cluster", pa.array(clusters[np.concatenate(nearest)]))
 
 
+def _sums_in_block(points: pa.Table, centres: pa.Table) -> pa.Table:
+    """A block's share of the new centres: its points' terms, summed per nearest cluster."""
+    members = _nearest_in_block(points, centres)
+    rows, terms, weights = _entries(members)
+    cells = members.select(["k", "cluster"]).take(rows).append_column("term", pa.array(terms))
+    weighted = cells.append_column("total", pa.array(weights * members["cars"].to_numpy()[rows]))
+    sums = weighted.group_by(cells.column_names, use_threads=False).aggregate([("total", "sum")])
+    return sums.rename_columns(weighted.column_names)
+
+
 def _spread_out(sample: pa.Table, mass: np.ndarray, count: int, seed: int) -> list[int]:
     """Greedy k-means++ on a bounded sample; the first ``k`` choices start a fit for any ``k``."""
     rows, terms, weights = _entries(sample)
@@ -185,8 +215,8 @@ class NameClustering:
         )
         return _cluster_sums(_for_each_k(members, counts).where("cluster < k"))
 
-    def _members(self, sums: DataFrame, counts: Sequence[int]) -> DataFrame:
-        """Each point with its nearest cluster, for each of the cluster counts."""
+    def _blocks(self, sums: DataFrame, counts: Sequence[int]) -> PandasCogroupedOps:
+        """For each cluster count, every block of points beside the centre values that it needs."""
         points = _for_each_k(self.points, counts)
         centres = _centres(sums.where(F.col("k").isin(*counts)))
         if self.blocks == 1:
@@ -195,8 +225,14 @@ class NameClustering:
             needed = _for_each_k(_exploded(self.points).select("block", "term").distinct(), counts)
             centres = centres.join(needed.hint("merge"), ["k", "term"])
         sent = centres.withColumnsRenamed({"k": "to_k", "block": "to_block"})
-        blocks = points.groupBy("k", "block").cogroup(sent.groupBy("to_k", "to_block"))
-        return blocks.applyInArrow(_nearest_in_block, f"{points.schema.toDDL()}, cluster int")
+        return points.groupBy("k", "block").cogroup(sent.groupBy("to_k", "to_block"))
+
+    def _step(self, sums: DataFrame, counts: Sequence[int]) -> DataFrame:
+        """The clusters' sums after every point has moved to its nearest centre."""
+        shares = self._blocks(sums, counts).applyInArrow(_sums_in_block, sums.schema)
+        if self.blocks > 1:
+            shares = shares.groupBy("k", "cluster", "term").agg(F.sum("total").alias("total"))
+        return spill(shares)
 
     def _fits(self, sums: DataFrame) -> dict[int, Fit]:
         explained = F.sum(F.col("size") * F.col("square"))
@@ -208,7 +244,7 @@ class NameClustering:
         fits: dict[int, Fit] = {}
         sums, unfinished = self._first_sums(counts), list(counts)
         for _ in range(MAX_STEPS):
-            sums = checkpoint(_cluster_sums(self._members(sums, unfinished)))
+            sums = self._step(sums, unfinished)
             latest = self._fits(sums)
             unfinished = [
                 k
@@ -237,7 +273,8 @@ class NameClustering:
     def clusters(self, count: int) -> DataFrame:
         """Each name's cluster, and its squared distance to the mean of that cluster's cars."""
         _, sums = self._converge([count])
-        members = checkpoint(self._members(sums, [count]))
+        schema = f"{self.points.schema.toDDL()}, k int, cluster int"
+        members = spill(self._blocks(sums, [count]).applyInArrow(_nearest_in_block, schema))
         means = spill(_centres(_cluster_sums(members)))
         weight = F.col("weight")
         share = F.when(_is_bias(), 0.0).otherwise(weight * weight) - 2 * weight * F.col("value")

@@ -31,21 +31,13 @@ class Scaler:
         ).first()
         return cls(list(columns), fitted.mean, fitted.std)
 
-    def combination(self, coefficients: Sequence[float]) -> Column:
-        """A weighted sum of the scaled columns."""
-        terms = [
-            f"({quoted(name)} - {mean!r}D) * {coefficient / std!r}D"
-            for name, mean, std, coefficient in zip(self.columns, self.mean, self.std, coefficients)
-            if std and coefficient
-        ]
-        return F.expr(" + ".join(terms) or "0D")
-
-    def scaled(self, prefix: str) -> list[Column]:
-        """Every column scaled, named with a prefix."""
-        units = np.eye(len(self.columns)).tolist()
-        return [
-            self.combination(unit).alias(prefix + name) for name, unit in zip(self.columns, units)
-        ]
+    def apply(self, frame: DataFrame, prefix: str) -> DataFrame:
+        """Add every column scaled, named with a prefix; a missing value counts as the mean."""
+        scaled = {
+            prefix + name: F.zeroifnull((F.col(quoted(name)) - mean) * (1 / std if std else 0.0))
+            for name, mean, std in zip(self.columns, self.mean, self.std, strict=True)
+        }
+        return frame.withColumns(scaled)
 
 
 @dataclass(frozen=True)
@@ -83,11 +75,16 @@ class Components:
         """The reverse of ``dataclasses.asdict``."""
         return cls(**{**saved, "scaler": Scaler(**saved["scaler"])})
 
-    def scores(self, names: Sequence[str]) -> list[Column]:
-        """A row's scores on the leading components, one for each name."""
-        return [
-            self.scaler.combination(axis).alias(name) for name, axis in zip(names, self.loadings)
-        ]
+    def apply(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add each row's scores on the leading components, one for each name."""
+        scaled = [f"scaled_{name}" for name in self.scaler.columns]
+
+        def score(axis: Sequence[float]) -> Column:
+            terms = (f"{quoted(name)} * {loading!r}D" for name, loading in zip(scaled, axis))
+            return F.expr(" + ".join(terms))
+
+        scores = {name: score(axis) for name, axis in zip(names, self.loadings)}
+        return self.scaler.apply(frame, "scaled_").withColumns(scores).drop(*scaled)
 
     def scree(self, wanted_share: float) -> list[tuple[int, float, float, bool]]:
         """Per component: number, share of the variance, running share, first to reach the goal."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,14 +85,16 @@ class Distribution:
         """Add each group's quantiles, interpolated at ``share * (cars - 1)``, to its rows."""
         ranked = self.counts.with_group_values(total=F.sum("cars"))
         ranked = ranked.with_running_total("through", F.col("cars"))
+        value, through = F.col("value"), F.col("through")
         neighbours, quantiles = {}, {}
         for name, share in shares.items():
-            position = F.lit(Decimal(str(share))) * (F.col("total") - 1)
-            for side, rank in (("below", F.floor(position)), ("above", F.ceil(position))):
-                reached = F.when(F.col("through") > rank, F.col("value"))
-                neighbours[f"{name}_{side}"] = F.min(reached)
+            # Counting in steps of 1/parts keeps the position a whole number, and so exact.
+            steps, parts = Fraction(str(share)).as_integer_ratio()
+            position = (F.col("total") - 1) * steps
+            neighbours[f"{name}_below"] = F.min(F.when(through * parts > position, value))
+            neighbours[f"{name}_above"] = F.min(F.when((through - 1) * parts >= position, value))
             below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-            quantiles[name] = below + (above - below) * (position % 1).cast("double")
+            quantiles[name] = below + (above - below) * (position % parts / parts)
         located = ranked.with_group_values(**neighbours)
         return replace(located, frame=located.frame.withColumns(quantiles))
 

@@ -9,6 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import row_digests
+from forecourt.session import lookup
+
 # The cutoff of an empty warehouse, earlier than any listing.
 EARLIEST_CUTOFF = date(2000, 1, 1)
 
@@ -23,30 +26,38 @@ def posting_cutoff(listings: DataFrame) -> date:
     return high_water_mark(listings, "posted_datetime", EARLIEST_CUTOFF)
 
 
-def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
-    """The whole row that is greatest in ``order`` for each key, and optionally the key's row count.
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the whole row that is greatest in ``order``.
 
     Ties go to the greater value in the first other column that differs, null being least, so the
     result does not depend on row order. As an aggregate, unlike a window, this reduces a hot key
     to one row per task before the shuffle.
     """
     others = [name for name in rows.columns if name not in (*key, *order)]
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    reduced = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("latest"), *counts)
-    columns = [name if name in key else f"latest.{name}" for name in rows.columns]
-    return reduced.select(*columns, *([count_as] if count_as else []))
+    reduced = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("latest"))
+    return reduced.select(*(name if name in key else f"latest.{name}" for name in rows.columns))
 
 
-def latest_scrapes(listings: DataFrame, count_as: str | None = None) -> DataFrame:
+def latest_scrapes(listings: DataFrame) -> DataFrame:
     """Each listing's most recently scraped row."""
-    return latest_per_key(listings, ["used_car_id"], ["scraped_datetime"], count_as)
+    return latest_per_key(listings, ["used_car_id"], ["scraped_datetime"])
+
+
+def with_version_counts(latest: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add ``versions``, each listing's number of different rows; only digests are shuffled."""
+    versions = listings.select("used_car_id", *row_digests(listings.columns, nullable=True))
+    counts = versions.distinct().groupBy("used_car_id").agg(F.count("*").alias("versions"))
+    return latest.join(counts, "used_car_id")
 
 
 def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not stored yet; a key stored many times is shuffled only once."""
-    return rows.join(stored.select(key).distinct(), key, "left_anti").select(*rows.columns)
+    """Those of some rows, one per key and cheap to read twice, whose key is not stored yet.
+
+    The stored table is usually far larger, so it is first narrowed to the rows' keys. While these
+    are few enough to broadcast, it is only scanned, never shuffled.
+    """
+    known = lookup(stored.select(key), rows.select(key), [key], "left_semi").distinct()
+    return rows.join(known, key, "left_anti").select(*rows.columns)
 
 
 def merge_newer(target: DataFrame, source: DataFrame, key: str, time: str) -> DataFrame:

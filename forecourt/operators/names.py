@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import normalise, words
 from forecourt.operators.ordering import OrderedGroups
-from forecourt.session import checkpoint, lookup
+from forecourt.session import checkpoint, lookup, spill, spread
 
 MIN_TOKEN_LENGTH = 2
 
@@ -38,6 +38,21 @@ def brand_spellings(cars: DataFrame) -> DataFrame:
     )
 
 
+def brand_aliases(cars: DataFrame) -> DataFrame:
+    """Each brand as written, with the most common spelling that has the same letters and digits.
+
+    ``split_in_training`` marks the spellings that normalising does not bring together, such as
+    ``Marvex-Olt`` and ``MARVEX OLT``; the price model takes those for different brands.
+    """
+    counts = cars.groupBy("brand").agg(F.count("*").alias("cars"))
+    spellings = spill(counts.withColumn("letters", F.array_join(words(normalise("brand")), "")))
+    most_common = F.min(F.struct(-F.col("cars"), "brand"))["brand"].alias("usual_spelling")
+    split = normalise("brand") != normalise("usual_spelling")
+    return lookup(spellings, spellings.groupBy("letters").agg(most_common), ["letters"]).select(
+        "brand", "cars", "usual_spelling", split.alias("split_in_training")
+    )
+
+
 def _terms(tokens: Column) -> Column:
     """The tokens and each pair of neighbours."""
     following = F.slice(tokens, 2, F.size(tokens))
@@ -50,15 +65,21 @@ def tfidf(names: DataFrame) -> DataFrame:
 
     Every car is a document, but the work is done once per name, weighted by its ``cars``.
     """
-    names = checkpoint(names.select("name", "cars"))
+    names = checkpoint(spread(names.select("name", "cars"), "name"))
     documents = names.agg(F.zeroifnull(F.sum("cars"))).first()[0]
+    listed = names.withColumn("tokens", words("name", MIN_TOKEN_LENGTH)).withColumn(
+        "terms", _terms(F.col("tokens"))
+    )
+    frequencies = (
+        listed.select("cars", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
+        .agg(F.sum("cars").alias("document_count"))
+    )
     terms = (
-        names.withColumn("tokens", words("name", MIN_TOKEN_LENGTH))
-        .select("name", "cars", F.explode(_terms(F.col("tokens"))).alias("term"))
-        .groupBy("name", "cars", "term")
+        listed.select("name", F.explode_outer("terms").alias("term"))
+        .groupBy("name", "term")
         .agg(F.count("*").alias("term_count"))
     )
-    frequencies = terms.groupBy("term").agg(F.sum("cars").alias("document_count"))
     raw = F.col("term_count") * (F.log((1 + documents) / (1 + F.col("document_count"))) + 1)
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("name")))
     return lookup(terms, frequencies, ["term"]).select(

@@ -1,4 +1,4 @@
-"""Queries on the cleaned and the feature table, and on each step that leads from one to the other."""
+"""Queries on the cleaned and the feature table, and on each step from one to the other."""
 
 from __future__ import annotations
 
@@ -48,11 +48,11 @@ def one_hot_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every car's measures scaled to mean 0 and variance 1, by means and deviations that are saved."""
+    """Every car's measures scaled to mean 0 and variance 1, by the saved means and deviations."""
     cars = spill(read_cars(spark, data_dir).select("id", "scraped_datetime", *MEASURES))
     versions = new_warehouse(spark, data_dir).versions("fitted", "scaler")
     saved = versions.begin().publish(**asdict(Scaler.fit(cars, MEASURES)))
-    return cars.select("id", "scraped_datetime", *Scaler(**saved.facts).scaled(prefix="z_"))
+    return Scaler(**saved.facts).apply(cars, prefix="z_").drop(*MEASURES)
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:

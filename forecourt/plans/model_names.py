@@ -63,4 +63,4 @@ def embedding_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     plane = Components.fit(
         embedded, embedding_columns(encoder.size), standardise=False, weight="cars"
     )
-    return embedded.select("name", "cars", *plane.scores(["x", "y"]))
+    return plane.apply(embedded, ["x", "y"]).select("name", "cars", "x", "y")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,21 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+QUERY_SETTINGS = {
+    # Split a hot key's partition of a join even if that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so a wide stage is faster in pieces than fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A JSON object that repeats a key is well-formed, and the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_open_scratch_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,7 +50,16 @@ def build_session(
     builder = SparkSession.builder.appName("forecourt")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **QUERY_SETTINGS, **(settings or {})}
+    return builder.config(map=chosen).getOrCreate()
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has no choice of its own for; return their names."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    return unchosen
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,9 +76,24 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather the intermediate tables of a block in a folder that is removed when the block ends.
+
+    Commands and micro-batches run in one, so that they leave only what they publish.
+    """
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _open_scratch_space.set(folder)
+        try:
+            yield
+        finally:
+            _open_scratch_space.reset(token)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, in the open scratch space or else the shared folder."""
+    folder = _open_scratch_space.get() or shared_folder(spark)
+    return f"{folder.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -76,6 +113,15 @@ def spill(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, for work that is heavy although they are small.
+
+    Left to itself, Spark merges small partitions by their bytes, whatever is done with them next.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, *key)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a derived table, of one row per key, to rows among which a key may be very common.
 
@@ -102,7 +148,15 @@ def concurrently(
     shared_folder(spark)
     pool = ThreadPoolExecutor(at_once)
     try:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in pending]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on one another side by side, and return their results."""
+    return concurrently(spark, lambda step: step(), steps)

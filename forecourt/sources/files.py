@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path; PySpark has no public way to them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -39,12 +41,24 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
-def folders_holding(spark: SparkSession, root: str, file_name: str) -> list[str]:
-    """The sorted names of the folders in ``root`` that hold a file of this name."""
-    literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
-    file_system, pattern = _locate(spark, f"{literal_root}/*/{file_name}")
-    found = file_system.globStatus(pattern) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new, random name in ``parent``, and remove that folder afterwards."""
+    path = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

@@ -7,16 +7,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import INPUT_TABLES
+from forecourt.session import QUERY_SETTINGS, set_defaults
 from forecourt.sources import files
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads the tables of a data folder with their declared schemas."""
+    """Reads the tables of a data folder with their declared schemas.
+
+    A session that was not made by ``build_session`` gets the ``QUERY_SETTINGS`` that it lacks.
+    """
 
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        set_defaults(self.spark, QUERY_SETTINGS)
+
     def path(self, table: str) -> str:
         """Where a table lies."""
         return f"{str(self.data_dir).rstrip('/')}/{table}.parquet"

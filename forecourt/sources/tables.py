@@ -1,8 +1,8 @@
 """Parquet tables that stay readable whenever a job stops.
 
 A table is a folder of parts. Each write goes into a new part and ends by creating that part's
-marker file; readers see only parts with a marker. No data is renamed, overwritten or deleted, so
-this also holds on object stores. One job at a time may write to a table.
+marker file in ``_published``; readers see only parts with a marker. No data is renamed,
+overwritten or deleted, so this also holds on object stores. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from forecourt.session import local_frame
 from forecourt.sources import files
 
-MARKER = "_PUBLISHED.json"
+MARKERS = "_published"
 
 
 class NotPublished(LookupError):
@@ -57,10 +57,15 @@ class Part:
         """Which run or batch wrote the part."""
         return self.name.split(".")[1]
 
+    @property
+    def marker(self) -> str:
+        """The file whose existence makes the part visible."""
+        return f"{self.root}/{MARKERS}/{self.name}.json"
+
     @cached_property
     def facts(self) -> dict[str, Any]:
         """What the writer recorded when it published the part."""
-        return files.read_json(self.spark, self.path(MARKER))
+        return files.read_json(self.spark, self.marker)
 
     def path(self, item: str = "rows") -> str:
         """Where an item of this part lies."""
@@ -68,7 +73,7 @@ class Part:
 
     def publish(self, **facts: Any) -> Part:
         """Make everything written into this part visible, at once."""
-        files.write_json(self.spark, self.path(MARKER), facts)
+        files.write_json(self.spark, self.marker, facts)
         return self
 
     def publish_rows(self, rows: DataFrame, /, **facts: Any) -> Part:
@@ -94,8 +99,8 @@ class Versions:
 
     def parts(self) -> list[Part]:
         """The published parts, oldest first."""
-        names = files.folders_holding(self.spark, self.root, MARKER)
-        return [Part(self.spark, self.root, name) for name in names]
+        names = files.names_in(self.spark, f"{self.root}/{MARKERS}")
+        return [self.named(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
     def exists(self) -> bool:
         """Whether anything has been published."""

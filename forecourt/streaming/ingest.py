@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import coe_records, landed_files, listing_pages
+from forecourt.session import spill
 from forecourt.sources.tables import UpsertTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import start
@@ -21,7 +22,8 @@ def ingest_landed_files(
 ) -> StreamingQuery:
     """Append each CSV file's typed records to ``LANDED_ROWS``; the state holds only file names."""
 
-    def write(records: DataFrame, label: str) -> None:
+    def write(batch: DataFrame, label: str) -> None:
+        records = spill(batch)
         warehouse.quarantine(LANDED_ROWS).append(landed_files.rejected(records), label)
         warehouse.table(LANDED_ROWS).append(landed_files.loadable(records), label)
 
@@ -37,7 +39,8 @@ def ingest_listing_pages(
         F.col("posted_datetime").isNull(), "no_posted_date"
     )
 
-    def write(rows: DataFrame, label: str) -> None:
+    def write(batch: DataFrame, label: str) -> None:
+        rows = spill(batch)
         rejected = rows.select("page_id", "listing_url", reason.alias("reason"))
         warehouse.quarantine(PAGE_ROWS).append(rejected.where(F.col("reason").isNotNull()), label)
         warehouse.table(PAGE_ROWS).append(rows.where(reason.isNull()), label)
@@ -61,8 +64,10 @@ def ingest_coe_responses(
     pages need no stream state.
     """
 
-    def write(parsed: DataFrame, label: str) -> None:
-        warehouse.quarantine(CURRENT_COE_RECORDS).append(coe_records.rejected_records(parsed), label)
+    def write(batch: DataFrame, label: str) -> None:
+        parsed = spill(batch)
+        rejected = coe_records.rejected_records(parsed)
+        warehouse.quarantine(CURRENT_COE_RECORDS).append(rejected, label)
         coe_record_table(warehouse).upsert(coe_records.current_records(parsed), label)
 
     return start(coe_records.parse_responses(pages), write, warehouse, CURRENT_COE_RECORDS, every)

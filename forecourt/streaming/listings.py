@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import cleaning
 from forecourt.operators.incremental import latest_per_key, latest_scrapes, not_in
 from forecourt.schemas import USED_CAR
+from forecourt.session import spill
 from forecourt.sources.tables import UpsertTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import start
@@ -43,16 +44,21 @@ def keep_first_sightings(
     )
     second = F.unix_seconds("event_time")
 
-    def write(rows: DataFrame, label: str) -> None:
+    def write(batch: DataFrame, label: str) -> None:
         earlier = table.batches.parts()
         # Spark's watermark starts at 0 and never gets ahead of this one.
         watermark = earlier[-1].facts["watermark"] if earlier else 0
-        candidates = rows.where(F.col("through_state") | second.isNull() | (second <= watermark))
-        fresh = latest_scrapes(candidates.select(*USED_CAR.names))
+        times = Observation()
+        candidates = spill(
+            batch.observe(times, F.zeroifnull(F.max(second)).alias("newest"))
+            .where(F.col("through_state") | second.isNull() | (second <= watermark))
+            .select(*USED_CAR.names)
+        )
+        fresh = latest_scrapes(candidates)
         if earlier:
             fresh = not_in(fresh, table.read(), "used_car_id")
-        newest = rows.agg(F.max(second)).first()[0] or 0
-        table.append(fresh, label, watermark=max(watermark, newest - REPEAT_MEMORY.total_seconds()))
+        reached = max(watermark, times.get["newest"] - REPEAT_MEMORY.total_seconds())
+        table.append(fresh, label, watermark=reached)
 
     return start(both_ways, write, warehouse, FIRST_SIGHTINGS, every)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.schemas import INPUT_TABLES
-from forecourt.session import scratch_path
+from forecourt.session import scratch_path, scratch_space, set_defaults
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.warehouse import Warehouse
 
@@ -35,54 +35,57 @@ def follow(inputs: Inputs, table: str) -> DataFrame:
 def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
     """All present rows of an input table, unchanged, as a stream of about ``batches`` batches.
 
-    A file is the least that a batch can hold, so a table of too few files is first copied to more.
+    A file is the least that a batch can hold. A table of too few files is therefore first cut, in
+    the order of its rows, into enough files to give every core a share of every batch.
     """
-    stored, path = inputs.read(table), inputs.path(table)
-    file_count = len(stored.inputFiles())
-    if file_count < batches:
-        file_count = batches * max(1, stored.rdd.getNumPartitions())
-        path = scratch_path(inputs.spark, "replay")
-        stored.repartition(file_count).write.parquet(path)
-    reader = inputs.spark.readStream.schema(stored.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(file_count / batches)).parquet(path)
+    spark, stored, path = inputs.spark, inputs.read(table), inputs.path(table)
+    if len(stored.inputFiles()) < batches:
+        path = scratch_path(spark, "replay")
+        rows_per_file = stored.count() // (batches * spark.sparkContext.defaultParallelism) + 1
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        stored = spark.read.schema(stored.schema).parquet(path)
+    files_per_batch = math.ceil(len(stored.inputFiles()) / batches)
+    reader = spark.readStream.schema(stored.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def start(
     rows: DataFrame,
     write: Callable[[DataFrame, str], None],
     warehouse: Warehouse,
-    name: str,
+    table: str,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start, or resume from its checkpoint, a stream that hands each batch to ``write``.
+    """Start, or resume from its checkpoint, a stream that fills one of the warehouse's tables.
 
-    ``write`` also gets a label that is the same when Spark repeats the batch after a stop. Tables
-    skip labels that they hold, which makes the write exactly-once. With ``every``, such as
-    ``"1 minute"``, the stream keeps running; without, it ends once it has caught up.
+    ``write`` gets each batch and a label that is the same when Spark repeats the batch after a
+    stop. It must compute the batch once, and end by publishing a part of ``table`` with that
+    label, which makes the write exactly-once. With ``every``, such as ``"1 minute"``, the stream
+    keeps running; without, it ends once it has caught up.
     """
-    conf = rows.sparkSession.conf
+    spark = warehouse.spark
     trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        # State advances only if the batch is computed, so it is computed here, once, however
-        # often or seldom ``write`` reads it.
-        path = scratch_path(warehouse.spark, "batch")
-        batch.write.parquet(path)
-        write(warehouse.spark.read.schema(batch.schema).parquet(path), f"batch-{number}")
+        label = f"batch-{number}"
+        if warehouse.table(table).batches.find(label):
+            # The rows are there, but the stream's state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_space(spark):
+            write(batch, label)
 
     writer = (
         rows.writeStream.foreachBatch(write_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path("checkpoints", name))
+        .option("checkpointLocation", warehouse.path("checkpoints", table))
         .trigger(**trigger)
     )
     # A stream copies the settings when it starts, so the session can have its own back at once.
-    unchosen = [setting for setting in STATE_SETTINGS if conf.get(setting, None) is None]
-    for setting in unchosen:
-        conf.set(setting, STATE_SETTINGS[setting])
+    applied = set_defaults(spark, STATE_SETTINGS)
     try:
         return writer.start()
     finally:
-        for setting in unchosen:
-            conf.unset(setting)
+        for setting in applied:
+            spark.conf.unset(setting)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.models.price_model import RequestScorer
 from forecourt.operators import price_requests
+from forecourt.session import spill
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import start
 
@@ -24,7 +25,7 @@ def score_requests(
     """Append each distinct request to ``LIVE_SCORES``, by the same code as the bulk scoring."""
 
     def write(batch: DataFrame, label: str) -> None:
-        validated = price_requests.validate(batch, options, scorer.features.as_of_year)
+        validated = spill(price_requests.validate(batch, options, scorer.features.as_of_year))
         warehouse.quarantine(LIVE_SCORES).append(validated.where(~F.col("valid")), label)
         warehouse.table(LIVE_SCORES).append(scorer.score(validated), label)
 
