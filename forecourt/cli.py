@@ -16,7 +16,8 @@ from forecourt.models.regressors import PRICE_MODEL, BoostedTrees
 from forecourt.operators.cleaning import AS_OF_YEAR
 from forecourt.operators.embeddings import WordVectors
 from forecourt.plans.catalog import named_queries
-from forecourt.session import build_session
+from forecourt.session import build_session, scratch_space
+from forecourt.sources import landing
 from forecourt.sources.csv_files import write_csv
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import Part
@@ -41,6 +42,8 @@ OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--output": {"help": "new folder for the whole result; without it, the top is shown"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
+    "table": {"choices": landing.READERS},
+    "folder": {"help": "where the loose files lie"},
 }
 
 STREAMS = {
@@ -116,6 +119,13 @@ def init(run: Run) -> None:
     print("created:", ", ".join(run.warehouse.create_missing_tables()) or "nothing")
 
 
+@command("table", "folder", "--data")
+def gather(run: Run) -> None:
+    """Add loose CSV files, service responses or crawl logs to an input table."""
+    landing.gather(run.inputs, run.args.table, run.args.folder)
+    print(run.inputs.read(run.args.table).count(), "rows in", run.inputs.path(run.args.table))
+
+
 @command(*_LOAD)
 def load_weekly(run: Run) -> None:
     """Append the listings posted after the newest stored one."""
@@ -271,4 +281,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    COMMANDS[args.command][0](Run(spark, args))
+    with scratch_space(spark):
+        COMMANDS[args.command][0](Run(spark, args))

@@ -14,6 +14,17 @@ from forecourt.functions.text import normalise, or_unknown
 from forecourt.operators.ordering import OrderedGroups
 from forecourt.session import local_frame
 
+# What no real listing shows, although the cleaning rules let it through.
+IMPLAUSIBLE = {
+    "no_price": "price <= 0",
+    "price_below_refund": "price > 0 AND price < dereg_value",
+    "no_mileage": "mileage <= 0",
+    "no_owner": "no_of_owners < 1",
+    "registered_before_made": "year(registration_date) < manufactured_year",
+    "scraped_before_posted": "date(scraped_datetime) < posted_datetime",
+    "updated_before_posted": "updated_datetime < posted_datetime",
+}
+
 # A sketch of 2**14 registers takes 8 KB and has a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -69,6 +80,13 @@ def category_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select(*counts.columns, share.alias("share"), F.col("place").cast("int"))
 
 
+def implausible_scrapes(listings: DataFrame) -> DataFrame:
+    """One row per listing, scrape time and ``IMPLAUSIBLE`` finding."""
+    findings = F.array(*(F.when(F.expr(rule), name) for name, rule in IMPLAUSIBLE.items()))
+    found = listings.select("used_car_id", "scraped_datetime", F.explode(findings).alias("finding"))
+    return found.where(F.col("finding").isNotNull()).distinct()
+
+
 def brand_cardinalities(listings: DataFrame) -> DataFrame:
     """Estimated distinct listings and model names per brand; their sketches merge into a total."""
     # Sketches skip empty strings, and the empty name counts, so they are given a hash.

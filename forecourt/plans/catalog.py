@@ -13,6 +13,7 @@ from forecourt.plans import (
     extraction,
     features,
     loading,
+    market,
     model_names,
     model_selection,
     pricing,
@@ -32,6 +33,7 @@ _MODULES = (
     model_selection,
     pricing,
     charts,
+    market,
     streams,
 )
 

@@ -8,10 +8,14 @@ from forecourt.schemas import MONEY, USED_CAR
 SPACE = r"\s\x0B\x85\pZ"
 
 
+def stripped(text: str) -> str:
+    """SQL for a text without outer white space."""
+    return f"regexp_replace({text}, '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
+
+
 def normalised(text: str) -> str:
     """SQL for a text in lower case, without punctuation and outer white space."""
-    reduced = rf"regexp_replace(lower({text}), '[^\pL\pN_{SPACE}]', '', 'g')"
-    return f"regexp_replace({reduced}, '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
+    return stripped(rf"regexp_replace(lower({text}), '[^\pL\pN_{SPACE}]', '', 'g')")
 
 
 _MONEY_AS_DOUBLE = ", ".join(

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs import scoring, training
 from forecourt.models.price_model import PriceModel, RequestFeatures
-from forecourt.operators import price_requests
-from forecourt.plans.common import model_warehouse, new_warehouse, read_encoder
+from forecourt.operators import drift, price_requests
+from forecourt.operators.cleaning import AS_OF_YEAR
+from forecourt.plans.common import model_warehouse, new_warehouse, read_cars, read_encoder
+from forecourt.schemas import MEASURES
 from forecourt.session import local_frame
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.warehouse import Warehouse
@@ -18,6 +20,12 @@ from forecourt.sources.warehouse import Warehouse
 PREDICTION_COLUMNS = ("id", "scraped_datetime", "price", "predicted_price")
 
 
+def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    validated = price_requests.validate(inputs.read("price_requests"), inputs.read("form_options"))
+    return validated.where("valid").drop("valid", "failed_fields").distinct()
+
+
 def price_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and publish the price model; return every car as predicted by the reloaded model."""
     warehouse = model_warehouse(spark, data_dir)
@@ -68,16 +76,21 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid forms as model inputs, by the scaling, components and levels saved in training."""
-    inputs, encoder = Inputs(spark, data_dir), read_encoder(spark, data_dir)
+    encoder = read_encoder(spark, data_dir)
     table = training.refresh_features(new_warehouse(spark, data_dir), encoder)
     features = RequestFeatures.load(table, encoder)
-    validated = price_requests.validate(inputs.read("price_requests"), inputs.read("form_options"))
     return features.space.compact(
-        features.apply(validated.where("valid").distinct()),
+        features.apply(_valid_requests(spark, data_dir)),
         keep=["request_id", "coe_left", "car_age", "days_on_market"],
     )
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measure, how far the valid forms have moved from the cars that the model learns from."""
+    requests = price_requests.as_cars(_valid_requests(spark, data_dir), AS_OF_YEAR)
+    return drift.stability(read_cars(spark, data_dir), requests, MEASURES)
+
+
 def price_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for every valid form from the published model, trained first if there is none."""
     scored = scoring.score_requests(

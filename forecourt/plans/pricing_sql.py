@@ -1,6 +1,7 @@
-"""The check of the price forms, restated for DuckDB."""
+"""The checks of the price forms, restated for DuckDB."""
 
-from forecourt.schemas import CATEGORIES, PRICE_REQUESTS
+from forecourt.plans.common_sql import CARS
+from forecourt.schemas import CATEGORIES, MEASURES, PRICE_REQUESTS
 
 _RULES = {
     "car_model": "car_model IS NOT NULL",
@@ -23,3 +24,47 @@ REQUEST_VALIDATION = f"""
 SELECT DISTINCT request_id, failed_fields = '' AS valid, failed_fields
 FROM (SELECT request_id, concat_ws(',', {_FAILURES}) AS failed_fields FROM price_requests)
 """
+
+_MEASURES = ", ".join(f"{name}::DOUBLE AS {name}" for name in MEASURES)
+
+REQUEST_DRIFT = f"""
+WITH {CARS},
+forms AS (
+    SELECT DISTINCT * REPLACE (coe_left * 30 AS coe_left), 2025 - manufactured_year AS car_age,
+        coalesce(requested_at::DATE - posted_datetime, 0) AS days_on_market
+    FROM price_requests
+    WHERE request_id IN (SELECT request_id FROM ({REQUEST_VALIDATION}) WHERE valid)
+),
+cells AS (
+    UNPIVOT (
+        SELECT true AS is_car, {_MEASURES} FROM cars UNION ALL SELECT false, {_MEASURES} FROM forms
+    ) ON COLUMNS(* EXCLUDE (is_car)) INTO NAME measure VALUE x
+),
+sorted AS (
+    SELECT measure, list(x ORDER BY x) AS xs, count(*) - 1 AS n FROM cells WHERE is_car GROUP BY 1
+),
+deciles AS (
+    SELECT measure, [
+        xs[n * d // 10 + 1] + (xs[(n * d + 9) // 10 + 1] - xs[n * d // 10 + 1]) * (n * d % 10 / 10)
+        FOR d IN range(1, 10)
+    ] AS edges
+    FROM sorted
+),
+bands AS (
+    SELECT measure, count(*) FILTER (is_car) AS cars, count(*) FILTER (NOT is_car) AS requests
+    FROM cells LEFT JOIN deciles USING (measure)
+    GROUP BY measure, len([edge FOR edge IN edges IF x > edge])
+),
+shares AS (
+    SELECT *, (cars + 0.5) / sum(cars + 0.5) OVER (PARTITION BY measure) AS p,
+        (requests + 0.5) / sum(requests + 0.5) OVER (PARTITION BY measure) AS q
+    FROM bands
+),
+indexes AS (
+    SELECT measure, sum(cars)::BIGINT AS cars, sum(requests)::BIGINT AS requests,
+        CASE WHEN sum(cars) > 0 AND sum(requests) > 0 THEN sum((q - p) * ln(q / p)) END
+            AS stability_index
+    FROM shares GROUP BY measure
+)
+SELECT *, stability_index > 0.25 AS shifted FROM indexes
+"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import cleaning, profiling
-from forecourt.plans.common import read_listings
+from forecourt.operators import cleaning, names, profiling
+from forecourt.plans.common import read_cars, read_listings
 from forecourt.schemas import CATEGORIES
 
 
@@ -37,3 +37,13 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different listings and model names each brand has in the raw table."""
     return profiling.brand_cardinalities(read_listings(spark, data_dir))
+
+
+def implausible_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scrapes whose values contradict each other or cannot be true, with what is wrong."""
+    return profiling.implausible_scrapes(read_listings(spark, data_dir))
+
+
+def brand_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mapping from each brand's spellings to its usual one, and which ones training misses."""
+    return names.brand_aliases(read_cars(spark, data_dir))

@@ -1,6 +1,6 @@
 """The data quality queries, restated for DuckDB."""
 
-from forecourt.plans.common_sql import CARS
+from forecourt.plans.common_sql import CARS, SPACE, normalised
 from forecourt.schemas import CATEGORIES, USED_CAR
 
 _COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in USED_CAR.names)
@@ -52,3 +52,28 @@ SELECT *, row_count / (SELECT count(*) FROM used_car) AS share,
         AS place
 FROM counts
 """
+
+IMPLAUSIBLE_LISTINGS = """
+SELECT DISTINCT used_car_id, scraped_datetime, finding FROM (
+    UNPIVOT (
+        SELECT used_car_id, scraped_datetime, price <= 0 AS no_price,
+            price > 0 AND price < dereg_value AS price_below_refund,
+            mileage <= 0 AS no_mileage, no_of_owners < 1 AS no_owner,
+            year(registration_date) < manufactured_year AS registered_before_made,
+            scraped_datetime < posted_datetime AS scraped_before_posted,
+            updated_datetime < posted_datetime AS updated_before_posted
+        FROM used_car
+    ) ON COLUMNS(* EXCLUDE (used_car_id, scraped_datetime)) INTO NAME finding VALUE holds
+) WHERE holds
+"""
+
+BRAND_ALIASES = f"""
+WITH {CARS},
+spellings AS (
+    SELECT brand, count(*) AS cars, {normalised("brand")} AS level FROM cars GROUP BY brand
+)
+SELECT brand, cars, first(brand) OVER alike AS usual_spelling,
+    level <> first(level) OVER alike AS split_in_training
+FROM spellings
+WINDOW alike AS (PARTITION BY regexp_replace(level, '[{SPACE}]', '', 'g') ORDER BY cars DESC, brand)
+"""
