@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from forecourt.jobs import dashboard, loads, scoring, snapshots, study, training
 from forecourt.models import search
 from forecourt.models.regressors import PRICE_MODEL, BoostedTrees
+from forecourt.operators.charts import SELECTED_BRANDS, TOP_BRANDS
 from forecourt.operators.cleaning import AS_OF_YEAR
 from forecourt.operators.embeddings import WordVectors
 from forecourt.plans.catalog import named_queries
@@ -20,7 +21,7 @@ from forecourt.session import build_session, scratch_space
 from forecourt.sources import landing
 from forecourt.sources.csv_files import write_csv
 from forecourt.sources.inputs import Inputs
-from forecourt.sources.tables import Part
+from forecourt.sources.tables import NotPublished, Part
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import ingest, listings, runner
 from forecourt.streaming.scoring import score_requests
@@ -39,6 +40,8 @@ OPTIONS = {
     },
     "--adopt": {"metavar": "DATA", "help": "start from this folder's used_car and coe_price"},
     "--quick": {"action": "store_true", "help": "search small ensembles only"},
+    "--brands": {"nargs": "+", "default": SELECTED_BRANDS, "help": "brands to select, or All"},
+    "--top-brands": {"type": int, "default": TOP_BRANDS, "help": "how many brands get a box plot"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--output": {"help": "new folder for the whole result; without it, the top is shown"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
@@ -164,6 +167,18 @@ def merge_states(run: Run) -> None:
     _report(loads.merge_listing_states(run.inputs, run.warehouse, run.args.run_id))
 
 
+@command("--data", "--warehouse")
+def load_inferred(run: Run) -> None:
+    """Load the landed CSV files into a table whose types are inferred from their values."""
+    loads.load_with_inferred_types(run.inputs, run.warehouse).show(loads.MAX_INFERRED_COLUMNS)
+
+
+@command("--data", "--warehouse")
+def check_pages(run: Run) -> None:
+    """List the listing pages that should be fetched again."""
+    _report(loads.record_page_faults(run.inputs, run.warehouse))
+
+
 @command("--warehouse")
 def learn_encoder(run: Run) -> None:
     """Learn word vectors from the stored model names."""
@@ -216,10 +231,11 @@ def score(run: Run) -> None:
     _report(scoring.score_requests(run.inputs, run.warehouse, run.encoder))
 
 
-@command("--warehouse")
+@command("--warehouse", "--brands", "--top-brands")
 def refresh_dashboard(run: Run) -> None:
     """Replace every chart feed, from the cleaned table."""
-    dashboard.refresh_dashboard(run.warehouse).show(truncate=False)
+    report = dashboard.refresh_dashboard(run.warehouse, run.args.brands, run.args.top_brands)
+    report.show(truncate=False)
 
 
 @command(*_CLEAN)
@@ -281,5 +297,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    with scratch_space(spark):
-        COMMANDS[args.command][0](Run(spark, args))
+    try:
+        with scratch_space(spark):
+            COMMANDS[args.command][0](Run(spark, args))
+    except NotPublished as missing:
+        raise SystemExit(f"{args.command} needs an earlier step first: {missing}") from missing

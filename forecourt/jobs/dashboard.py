@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from forecourt.jobs.training import CLEANED
@@ -10,26 +13,35 @@ from forecourt.schemas import CATEGORIES
 from forecourt.session import concurrently, local_frame
 from forecourt.sources.warehouse import Warehouse
 
-FEEDS = {
-    "price_histogram": charts.price_histogram,
-    "age_histogram": charts.age_histogram,
-    "mileage_histogram": charts.mileage_histogram,
-    "dereg_histogram": charts.dereg_histogram,
-    "brand_options": names.brand_spellings,
-    "price_scatter_grid": charts.price_scatter_grid,
-    "price_trend_lines": charts.price_trend_lines,
-    "top_brand_price_boxes": charts.top_brand_price_boxes,
-    "fuel_price_boxes": charts.fuel_price_boxes,
-    "vehicle_type_price_violins": charts.vehicle_type_price_violins,
-    "owner_price_violins": charts.owner_price_violins,
-    "price_outliers": charts.price_outliers,
-    "pearson_matrix": charts.correlation_heatmap,
-    "top_brand_counts": charts.top_brand_counts,
-    "color_shares": charts.color_shares,
-}
-
-
-def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
+
+def feeds(
+    brands: Sequence[str] | None = charts.SELECTED_BRANDS, top_brands: int = charts.TOP_BRANDS
+) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """The dashboard's feeds by name, for a choice of brands and of how many get a box plot."""
+    return {
+        "price_histogram": charts.price_histogram,
+        "age_histogram": charts.age_histogram,
+        "mileage_histogram": charts.mileage_histogram,
+        "dereg_histogram": charts.dereg_histogram,
+        "brand_options": names.brand_spellings,
+        "price_scatter_grid": charts.price_scatter_grid,
+        "price_trend_lines": partial(charts.price_trend_lines, brands=brands),
+        "top_brand_price_boxes": partial(charts.top_brand_price_boxes, brands=top_brands),
+        "fuel_price_boxes": charts.fuel_price_boxes,
+        "vehicle_type_price_violins": charts.vehicle_type_price_violins,
+        "owner_price_violins": charts.owner_price_violins,
+        "price_outliers": charts.price_outliers,
+        "pearson_matrix": charts.correlation_heatmap,
+        "top_brand_counts": charts.top_brand_counts,
+        "color_shares": charts.color_shares,
+    }
+
+
+def refresh_dashboard(
+    warehouse: Warehouse,
+    brands: Sequence[str] | None = charts.SELECTED_BRANDS,
+    top_brands: int = charts.TOP_BRANDS,
+) -> DataFrame:
     """Replace each feed's folder, and return the rows of each and the cars behind them.
 
     A published version never changes, so the feeds agree with one another even if a retraining
@@ -37,11 +49,11 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
     """
     snapshot = warehouse.versions(CLEANED).latest()
     cars = cleaning.coerce_for_charts(one_hot.decode(snapshot.read(), dict.fromkeys(CATEGORIES)))
-    car_count = cars.count()
+    car_count, chosen = cars.count(), feeds(brands, top_brands)
 
     def publish(feed: str) -> tuple[str, int, int]:
-        written = warehouse.versions("feeds", feed).replace(FEEDS[feed](cars), source=snapshot.name)
-        return feed, written.read().count(), car_count
+        part = warehouse.versions("feeds", feed).replace(chosen[feed](cars), source=snapshot.name)
+        return feed, part.read().count(), car_count
 
-    published = concurrently(warehouse.spark, publish, FEEDS)
+    published = concurrently(warehouse.spark, publish, chosen)
     return local_frame(warehouse.spark, published, "feed string, feed_rows bigint, cars bigint")

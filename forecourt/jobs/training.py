@@ -133,7 +133,7 @@ def evaluate_price_model(warehouse: Warehouse, sample_rows: int = EVALUATION_ROW
     """
     model = warehouse.versions(MODEL).latest()
     table = warehouse.versions(FEATURES).named(model.facts["source"]).read()
-    chosen = sampling.sample(table, sample_rows, ["id", "digest"])
+    chosen = sampling.sample(table, sample_rows, ["id", "digest"], out_of=table.count())
     predictions = checkpoint(PriceModel.load(model).predict(chosen))
     overall = metrics.errors(predictions).first()
     scores = {"rmse": overall.rmse, "r2_score": overall.r2_score}

@@ -17,6 +17,7 @@ from forecourt.session import checkpoint, lookup, spill
 BINS = 50
 CURVE_POINTS = 128
 SCATTER_POINTS = 1000
+TOP_BRANDS = 15
 
 # Where the charts cut off outliers.
 MILEAGE_CAP = 300_000
@@ -160,7 +161,7 @@ def price_boxes(cars: DataFrame, by: Sequence[str]) -> DataFrame:
     return Distribution.of(cars, "price", by).boxes().drop("mean")
 
 
-def top_brand_price_boxes(cars: DataFrame, brands: int = 15) -> DataFrame:
+def top_brand_price_boxes(cars: DataFrame, brands: int = TOP_BRANDS) -> DataFrame:
     """Box plots of the most listed brands, placed by falling median."""
     most_listed = price_boxes(cars, ["brand"]).orderBy(F.desc("cars"), "brand").limit(brands)
     place = F.row_number().over(Window.orderBy(F.desc("median"), "brand"))
@@ -197,10 +198,11 @@ def owner_price_violins(cars: DataFrame) -> DataFrame:
     """Violins by number of owners, with quartiles and mean, for the cheapest 95% of all cars."""
     prices = Distribution.of(cars, "price", ["no_of_owners"])
     cap = prices.pooled().quantile(QUANTILE_CAPS["price"])
+    owners = F.col("no_of_owners").cast("long").cast("string")
     return _violins(prices.at_most(cap)).select(
         "no_of_owners",
         "point_no",
-        F.concat(F.col("no_of_owners").cast("long").cast("string"), F.lit(" Owners")).alias("label"),
+        F.concat(owners, F.lit(" Owners")).alias("label"),
         "x",
         "density",
         "cars",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import numeric_columns, quoted, row_digests
 from forecourt.functions.text import or_unknown
 from forecourt.operators.ordering import top
+from forecourt.operators.repeats import once_per
 from forecourt.schemas import CATEGORIES, MEASURES, MONEY, USED_CAR
 
 # The year against which a car's age is counted, unless a job is told another.
@@ -49,15 +50,15 @@ def cars(listings: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """
     money = {f.name: F.col(f.name).cast("double") for f in USED_CAR if f.dataType == MONEY}
     ages = {"car_age": car_age(as_of_year), "days_on_market": days_on_market("scraped_datetime")}
-    return (
+    kept = (
         complete_rows(listings)
         .where("active")
         .select("*", *row_digests(USED_CAR.names))
         .withColumns({**money, **ages})
         .withColumnRenamed("used_car_id", "id")
-        .dropDuplicates(["id", "digest", "second_digest"])
-        .drop("listing_url", "active", "second_digest")
+        .drop("listing_url", "active")
     )
+    return once_per(kept, ["id", "digest", "second_digest"]).drop("second_digest")
 
 
 def cleaned_with_electric(listings: DataFrame) -> DataFrame:

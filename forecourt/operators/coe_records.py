@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.json_values import array_at, integer_at, parse_object, string_at
+from forecourt.functions.json_values import as_integer, as_string, objects_at, parse_object
 from forecourt.functions.parsing import iso_month
 from forecourt.operators.incremental import latest_per_key
 from forecourt.schemas import COE_PRICE
 
 RECORD_FIELDS = tuple(name for name in COE_PRICE.names if name != "timestamp")
 
+# The key under which the service sends each field.
+RECORD_KEYS = {name: name for name in RECORD_FIELDS} | {"coe_id": "_id"}
+
 # Pages overlap and revise each other. Of the versions of a record, the greatest in these wins.
 REVISION_ORDER = ("fetched_at", "page_id", "record_no")
 
@@ -27,12 +30,12 @@ def parse_responses(pages: DataFrame) -> DataFrame:
         F.when(F.col("body").isNull(), "no_body")
         .when(F.col("document").isNull(), "malformed_body")
         .alias("reason"),
-        array_at("document", "$.result.records").alias("records"),
+        objects_at("document", "$.result.records", list(RECORD_KEYS.values())).alias("records"),
     )
-    fields = {name: integer_at("record", f"$.{name}") for name in RECORD_FIELDS} | {
-        "coe_id": integer_at("record", "$._id"),
-        "month": iso_month(string_at("record", "$.month")),
-        "vehicle_class": string_at("record", "$.vehicle_class"),
+    values = {name: F.col("record")[key] for name, key in RECORD_KEYS.items()}
+    fields = {name: as_integer(value) for name, value in values.items()} | {
+        "month": iso_month(as_string(values["month"])),
+        "vehicle_class": as_string(values["vehicle_class"]),
     }
     no_id = F.when(F.col("record_no").isNotNull() & F.col("coe_id").isNull(), "no_id")
     return (

@@ -66,9 +66,10 @@ class OneHot:
         found = _level_counts(frame, columns).head(MAX_LEVELS + 1)
         if len(found) > MAX_LEVELS:
             raise ValueError(f"{list(columns)} have more than {MAX_LEVELS} levels between them")
-        return cls(
-            {name: sorted(row.level for row in found if row.column_name == name) for name in columns}
-        )
+        levels = {name: [] for name in columns}
+        for row in sorted(found):
+            levels[row.column_name].append(row.level)
+        return cls(levels)
 
     @property
     def references(self) -> dict[str, str | None]:

@@ -43,7 +43,7 @@ class OrderedGroups:
         stored = checkpoint(frame)
         slices = max(1, math.ceil(stored.count() / SLICE_ROWS))
         if slices == 1:
-            return cls(stored.coalesce(slices), tuple(by), tuple(order), sliced=False)
+            return cls(stored, tuple(by), tuple(order), sliced=False)
         # The checkpoint fixes the sampled range bounds, so every reader sees the same slices.
         ranged = stored.repartitionByRange(slices, *by, *order)
         numbered = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))

@@ -22,13 +22,14 @@ def _is_acceptable(name: str, options: DataFrame, as_of_year: int) -> Column:
         return value.between(EARLIEST_YEAR, as_of_year)
     if PRICE_REQUESTS[name].dataType == WHOLE:
         return value >= (1 if name == "no_of_owners" else 0)
-    return F.lit(True)
+    return value.isNotNull()
 
 
 def validate(requests: DataFrame, options: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Add ``failed_fields``, those missing, out of range or not on offer, and ``valid``."""
+    # Asking what passes, not what fails, lets Spark look up the options by hash; NOT IN would loop.
     failures = [
-        F.when(F.col(name).isNull() | ~_is_acceptable(name, options, as_of_year), name)
+        F.when(_is_acceptable(name, options, as_of_year), None).otherwise(name)
         for name in FORM_FIELDS
         if name not in OPTIONAL_FIELDS
     ]

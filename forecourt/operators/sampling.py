@@ -11,6 +11,9 @@ SEED = 42
 HOLDOUT_SHARE = 0.1
 FOLDS = 5
 
+# With twice a sample's size and this many more expected, too few draws pass once in 10**40 times.
+_SPARE_DRAWS = 100
+
 
 def uniform_draw(key: Sequence[str], seed: int = SEED) -> Column:
     """A number from 0 up to 1 that looks random but depends only on the key and the seed."""
@@ -18,10 +21,17 @@ def uniform_draw(key: Sequence[str], seed: int = SEED) -> Column:
 
 
 def sample(
-    frame: DataFrame, rows: int, key: Sequence[str], ties: Sequence[str] = (), seed: int = SEED
+    frame: DataFrame, rows: int, key: Sequence[str], out_of: int | None = None, seed: int = SEED
 ) -> DataFrame:
-    """A uniform sample of exactly ``rows`` rows, or of all if there are fewer."""
-    return frame.orderBy(uniform_draw(key, seed), *key, *ties).limit(rows)
+    """A uniform sample of exactly ``rows`` rows with different keys, or all if there are fewer.
+
+    Knowing the number of rows, ``out_of``, does not change the sample. It lets the tasks hold back
+    the rows whose draw has no chance, rather than each send its ``rows`` best to be merged.
+    """
+    draw = uniform_draw(key, seed)
+    if out_of:
+        frame = frame.where(draw < (2 * rows + _SPARE_DRAWS) / out_of)
+    return frame.orderBy(draw, *key).limit(rows)
 
 
 def with_split(

@@ -1,4 +1,4 @@
-"""Gathering the loose files that crawlers leave into the input tables.
+"""Gathering the loose files that crawlers and forms leave into the input tables.
 
 Millions of small files are slow to list and to open, so they are read once, here. A file that is
 gathered twice gives copies, which every job counts once.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.functions.parsing import plain_digits
 from forecourt.schemas import INPUT_TABLES, MOMENT
@@ -15,9 +16,12 @@ from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import conform
 
 
+def _matching(pattern: str) -> dict[str, str]:
+    return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+
+
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return texts.select(
+    return spark.read.text(folder, wholetext=True, **_matching(pattern)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").cast(MOMENT).alias("written_at"),
         F.col("value").alias("text"),
@@ -44,23 +48,27 @@ def service_responses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.json(folder, schema, mode="FAILFAST", **_matching("*.jsonl"))
+
+
 def crawl_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Fetched pages, saved in ``*.jsonl`` files as ``url``, ``fetched_at`` and ``html``."""
-    pages = spark.read.json(
-        folder,
-        schema="url string, fetched_at timestamp_ntz, html string",
-        mode="FAILFAST",
-        pathGlobFilter="*.jsonl",
-        recursiveFileLookup=True,
-    )
+    pages = _json_lines(spark, folder, INPUT_TABLES["listing_pages"][1:])
     return pages.select(_fetch_id(*pages.columns), *pages.columns)
 
 
+def submitted_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Price forms, saved in ``*.jsonl`` files with the columns of their table as keys."""
+    return _json_lines(spark, folder, INPUT_TABLES["price_requests"])
+
+
 READERS = {
     "landed_batches": csv_files,
     "coe_api_pages": service_responses,
     "index_pages": crawl_logs,
     "listing_pages": crawl_logs,
+    "price_requests": submitted_forms,
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import coe_records, landed_files, listing_pages
+from forecourt.operators.repeats import once_per
 from forecourt.session import spill
 from forecourt.sources.tables import UpsertTable
 from forecourt.sources.warehouse import Warehouse
@@ -27,7 +28,7 @@ def ingest_landed_files(
         warehouse.quarantine(LANDED_ROWS).append(landed_files.rejected(records), label)
         warehouse.table(LANDED_ROWS).append(landed_files.loadable(records), label)
 
-    typed = landed_files.typed_records(files.dropDuplicates(["file_name"]))
+    typed = landed_files.typed_records(once_per(files, ["file_name"]))
     return start(typed, write, warehouse, LANDED_ROWS, every)
 
 
@@ -45,7 +46,7 @@ def ingest_listing_pages(
         warehouse.quarantine(PAGE_ROWS).append(rejected.where(F.col("reason").isNotNull()), label)
         warehouse.table(PAGE_ROWS).append(rows.where(reason.isNull()), label)
 
-    extracted = listing_pages.weekly_rows(pages).dropDuplicates(["page_id"])
+    extracted = once_per(listing_pages.weekly_rows(pages), ["page_id"])
     return start(extracted, write, warehouse, PAGE_ROWS, every)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import cleaning
 from forecourt.operators.incremental import latest_per_key, latest_scrapes, not_in
+from forecourt.operators.repeats import thinned
 from forecourt.schemas import USED_CAR
 from forecourt.session import spill
 from forecourt.sources.tables import UpsertTable
@@ -35,7 +36,7 @@ def keep_first_sightings(
     table = warehouse.table(FIRST_SIGHTINGS)
     timed = scrapes.withColumn("event_time", F.col("scraped_datetime").cast("timestamp"))
     unrepeated = (
-        timed.where(F.col("event_time").isNotNull())
+        thinned(timed.where(F.col("event_time").isNotNull()), ["used_car_id"])
         .withWatermark("event_time", f"{REPEAT_MEMORY.days} days")
         .dropDuplicatesWithinWatermark(["used_car_id"])
     )

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.models.price_model import RequestScorer
 from forecourt.operators import price_requests
+from forecourt.operators.repeats import once_per
 from forecourt.session import spill
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import start
@@ -29,4 +30,4 @@ def score_requests(
         warehouse.quarantine(LIVE_SCORES).append(validated.where(~F.col("valid")), label)
         warehouse.table(LIVE_SCORES).append(scorer.score(validated), label)
 
-    return start(requests.dropDuplicates(["request_id"]), write, warehouse, LIVE_SCORES, every)
+    return start(once_per(requests, ["request_id"]), write, warehouse, LIVE_SCORES, every)

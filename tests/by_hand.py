@@ -351,7 +351,8 @@ def loadable_records(file):
         for record in csv_records(file["csv_text"])[1:]
         if len(record) == len(USED_CAR)
     )
-    return [row | {"file_name": file["file_name"]} for row in rows if row["used_car_id"] is not None]
+    origin = {"file_name": file["file_name"]}
+    return [row | origin for row in rows if row["used_car_id"] is not None]
 
 
 def latest_by_id(rows):

@@ -1,10 +1,14 @@
 """The command line, from an empty folder to scored requests."""
 
+import json
+
 import pytest
 
 from forecourt import cli
+from forecourt.plans import extraction, loading
 from forecourt.sources.csv_files import read_csv
-from tests.support import listing, write_table
+from forecourt.sources.inputs import Inputs
+from tests.support import assert_same_rows, listing, once_per, table_rows, write_table
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -37,5 +41,48 @@ def test_a_stream_follows_its_landing_folder(tmp_path, warehouse):
 
 def test_a_query_can_be_written_as_csv(spark, small_dir, tmp_path):
     output = str(tmp_path / "brands")
-    cli.main(["query", "top_brand_counts", "--data", small_dir, "--output", output, "--format", "csv"])
+    options = ["--data", small_dir, "--output", output, "--format", "csv"]
+    cli.main(["query", "top_brand_counts", *options])
     assert read_csv(spark, output).count() == 10
+
+
+def test_a_command_that_comes_too_early_says_so(warehouse):
+    with pytest.raises(SystemExit, match="train needs an earlier step first"):
+        cli.main(["train", "--warehouse", warehouse.root])
+
+
+@pytest.fixture
+def gather(tmp_path):
+    """Save texts as loose files, gather them twice into a table, and return the data folder."""
+
+    def save_and_gather(table, texts):
+        folder = tmp_path / "loose" / "week 1"
+        folder.mkdir(parents=True)
+        for name, text in {**texts, "notes.txt": "not data"}.items():
+            (folder / name).write_bytes((text or "").encode())
+        for _ in range(2):
+            cli.main(["gather", table, str(folder.parent), "--data", str(tmp_path)])
+        return str(tmp_path)
+
+    return save_and_gather
+
+
+def test_gathered_csv_files_load_like_their_table(spark, small_dir, gather):
+    files = once_per(table_rows(small_dir, "landed_batches"), "file_name")
+    data = gather("landed_batches", {f"{n}.csv": file["csv_text"] for n, file in enumerate(files)})
+    write_table(f"{data}/used_car.parquet", "used_car", [])
+    assert_same_rows(*(loading.landed_batch_load(spark, folder) for folder in (data, small_dir)))
+
+
+def test_gathered_responses_keep_their_records_and_offsets(spark, gather):
+    data = gather("coe_api_pages", {"coe_200.json": '{"result":\n{"records": [{"_id": 201}]}}'})
+    assert [row.coe_id for row in extraction.coe_api_records(spark, data).collect()] == [201]
+    assert Inputs(spark, data).read("coe_api_pages").first().page_offset == 200
+
+
+@pytest.mark.parametrize("table", ["listing_pages", "price_requests"])
+def test_gathered_json_lines_keep_every_value(spark, small_dir, gather, table):
+    lines = "\n".join(json.dumps(row, default=str) for row in table_rows(small_dir, table))
+    data = gather(table, {"log.jsonl": lines})
+    tables = (Inputs(spark, folder).read(table) for folder in (data, small_dir))
+    assert_same_rows(*(rows.drop("page_id").distinct() for rows in tables))

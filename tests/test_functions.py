@@ -75,7 +75,8 @@ def test_parsers(spark, function):
 
 
 def test_entities_are_decoded_once_and_as_python_does(spark):
-    texts = ["a&amp;lt;b", "&#39;&#x27;&apos;&quot;", "&euml;&hellip;&#128663;", "R&D; &x &", "&#xD800;"]
+    texts = ["a&amp;lt;b", "&#39;&#x27;&apos;&quot;", "&euml;&hellip;&#128663;"]
+    texts += ["R&D; &x &", "&#xD800;", "&amp;amp; &amp;", "plain"]
     check(spark, markup.decode_entities, {given: html.unescape(given) for given in texts})
 
 
@@ -85,7 +86,9 @@ def test_elements_are_found_however_their_tags_are_written(spark):
         '<p class="hits">a</p><p class="no-hit">b</p><p data-class="hit">c</p>': [],
         '<p title="x > class=\'hit\'" class="other">a</p><p title="1>0" class="hit">b</p>': ["b"],
         '<div class="hit">a<div>b<div>c</div></div>d</div>e': ["abcd"],
-        '<!-- <p class="hit">a</p> --><script>"<p class=hit>b</p><!--"</script><p class=hit>c': ["c"],
+        '<!-- <p class="hit">a</p> --><script>"<p class=hit>b</p><!--"</script><p class=hit>c': [
+            "c"
+        ],
         '<style>.hit{}</style><b class="hit">\n 1 < 2&nbsp;</b>': ["1 < 2"],
     }
 
@@ -122,10 +125,14 @@ def test_only_a_whole_json_object_is_parsed(spark):
     check(spark, lambda given: json_values.parse_object(given).isNotNull(), cases)
 
 
+def integer_at(document, path):
+    return json_values.as_integer(json_values.value_at(document, path))
+
+
 @pytest.mark.parametrize(
     ("read", "values"),
     [
-        (json_values.integer_at, {"-5": -5, '"1,234"': 1234, '"-5"': None, "1.0": None, "[1]": None}),
+        (integer_at, {"-5": -5, '"1,234"': 1234, '"-5"': None, "1.0": None, "[1]": None}),
         (json_values.string_at, {'"\\u00e9"': "é", '""': "", "5": None, '{"x": 1}': None}),
         (json_values.number_text_at, {"1.5": "1.5", "1.2e7": "12000000.000000000", "null": None}),
     ],

@@ -132,7 +132,8 @@ def test_a_request_like_a_training_car_gets_that_cars_price(spark, small_dir, tr
         "coe_left": F.col("coe_left") / 30,
         "car_model": F.concat(F.upper("car_model"), F.lit(" !")),
     }
-    forms = cars.withColumns(as_sent).select([F.col(f.name).cast(f.dataType) for f in PRICE_REQUESTS])
+    typed = [F.col(field.name).cast(field.dataType) for field in PRICE_REQUESTS]
+    forms = cars.withColumns(as_sent).select(typed)
     priced = scoring.load_scorer(trained, encoder).score(forms.withColumn("valid", F.lit(True)))
     model = PriceModel.load(trained.versions(training.MODEL).latest())
     known = model.predict(trained.versions(training.FEATURES).read())
@@ -197,7 +198,8 @@ def test_cut_back_forests_are_scored_as_if_fitted_on_their_own(two_folds, monkey
     deep = RandomForest(trees=3, max_depth=5, feature_rule="all")
     shallow, stumps = replace(deep, trees=2, max_depth=2), replace(deep, min_split_rows=10**6)
     shared = search.cross_validated_errors(two_folds, [deep, shallow, stumps])
-    assert shared[:2] == pytest.approx([separately_fitted_error(two_folds, f) for f in (deep, shallow)])
+    separate = [separately_fitted_error(two_folds, forest) for forest in (deep, shallow)]
+    assert shared[:2] == pytest.approx(separate)
     assert shared[2] > 1.5 * shared[0]
 
 
@@ -220,8 +222,9 @@ def test_study_ranks_the_contenders_and_tests_only_the_winner(trained, encoder):
     snapshots.export_snapshots(trained, encoder)
     grid = {"trees": (1, 2), "max_depth": (3,), "max_leaves": (31,)}
     searches = [search.Search("small", BoostedTrees, grid)]
-    report = study.run_study(trained, [DecisionTree(max_depth=1)], searches).orderBy("place").collect()
-    assert [(row.stage, row.winner) for row in report] == [("small_search", True), ("comparison", False)]
+    report = sorted(study.run_study(trained, [DecisionTree(max_depth=1)], searches).collect())
+    outcome = [(row.stage, row.winner) for row in report]
+    assert outcome == [("small_search", True), ("comparison", False)]
     unseen = with_split(snapshots.read_snapshot(trained, "features")).where("holdout")
     saved = PipelineModel.load(trained.versions(study.STUDY, "model").latest().path("model"))
     tested = PriceModel(saved, unseen.columns[2:-2]).predict(unseen).toPandas()

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from forecourt.operators import index_pages, listing_pages
+from forecourt.operators import index_pages, listing_pages, price_requests
 from forecourt.operators.embeddings import with_name_embedding
+from forecourt.operators.incremental import not_in
 from forecourt.plans import charts, loading
 from forecourt.plans.common import read_encoder, read_listings
+from forecourt.session import spill
 from forecourt.sources.inputs import Inputs
 from tests.support import final_plan
 
@@ -47,3 +50,18 @@ def test_small_word_vectors_are_applied_without_a_shuffle(spark, small_dir):
     embedded = with_name_embedding(read_listings(spark, small_dir), read_encoder(spark, small_dir))
     plan = final_plan(embedded)
     assert not shuffles(plan) and plan.count("ArrowEvalPython") == 1
+
+
+def test_form_options_are_looked_up_by_hash(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    checked = price_requests.validate(inputs.read("price_requests"), inputs.read("form_options"))
+    plan = final_plan(checked)
+    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
+def test_stored_keys_are_narrowed_to_a_small_batch_before_any_shuffle(spark):
+    stored = spark.range(5_000_000).select((F.col("id") * 2).alias("key"))
+    fresh = not_in(spill(spark.range(4).toDF("key")), stored, "key")
+    plan = final_plan(fresh)
+    assert sorted(fresh.collect()) == [(1,), (3,)]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan[plan.rindex("Exchange hash") :])

@@ -46,7 +46,9 @@ def awkward_dir(tmp_path_factory):
         listing(76, fuel_type="electric", engine_capacity_cc=None),
         listing(77, fuel_type=None, scraped_datetime=None),
         listing(77, fuel_type="Unknown", active=False),
-        listing(78, scraped_datetime=datetime(2025, 2, 28, 23, 59), posted_datetime=date(2025, 3, 1)),
+        listing(
+            78, scraped_datetime=datetime(2025, 2, 28, 23, 59), posted_datetime=date(2025, 3, 1)
+        ),
         listing(79, active=None, price=None),
         listing(80, brand="\U0001d400", price=9_000_000),
         listing(81, brand="\uff21", mileage=300_000),

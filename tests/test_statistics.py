@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from forecourt.jobs.dashboard import FEEDS, refresh_dashboard
+from forecourt.jobs.dashboard import feeds, refresh_dashboard
 from forecourt.jobs.training import build_cleaned_table
 from forecourt.operators import cleaning, ordering, sampling
 from forecourt.operators.charts import SELECTED_BRANDS
@@ -37,7 +37,8 @@ def assert_density(curve, values):
 def assert_quartiles(group, prices):
     first = group.iloc[0]
     assert first.cars == len(prices)
-    assert first[["q1", "median", "q3"]].tolist() == pytest.approx(np.percentile(prices, [25, 50, 75]))
+    quartiles = np.percentile(prices, [25, 50, 75])
+    assert first[["q1", "median", "q3"]].tolist() == pytest.approx(quartiles)
 
 
 def test_measure_densities(spark, data_dir, cars):
@@ -99,7 +100,8 @@ def assert_rank_within(value, values, share, margin):
 
 
 def test_approximate_quartiles(spark, data_dir, cars):
-    rows = {row.brand: row for row in charts.approx_brand_price_quartiles(spark, data_dir).collect()}
+    sketched = charts.approx_brand_price_quartiles(spark, data_dir)
+    rows = {row.brand: row for row in sketched.collect()}
     for brand, prices in cars.groupby("brand").price:
         row = rows.pop(brand)
         assert (row.cars, row.min_price, row.max_price) == (len(prices), prices.min(), prices.max())
@@ -120,8 +122,10 @@ def test_approximate_distinct_counts(spark, data_dir):
     exact = duck(
         data_dir,
         f"""SELECT coalesce(maker, 'All') AS brand, count(*) AS row_count,
-            count(DISTINCT used_car_id) AS listings, count(DISTINCT {normalised("car_model")}) AS names
-        FROM (SELECT *, coalesce(brand, 'Unknown') AS maker FROM used_car) GROUP BY ROLLUP (maker)""",
+            count(DISTINCT used_car_id) AS listings,
+            count(DISTINCT {normalised("car_model")}) AS names
+        FROM (SELECT *, coalesce(brand, 'Unknown') AS maker FROM used_car)
+        GROUP BY ROLLUP (maker)""",
     ).to_pylist()
     found = {row.brand: row for row in quality.approx_distinct_counts(spark, data_dir).collect()}
     assert len(found) == len(exact) and found["All"].scope == "all"
@@ -144,6 +148,13 @@ def test_scatter_sample_is_uniform(spark, data_dir, cars):
     assert everyone.brand.nunique() > len(SELECTED_BRANDS)
 
 
+def test_knowing_the_row_count_does_not_change_a_sample(spark):
+    rows = spark.range(50_000)
+    assert_same_rows(
+        sampling.sample(rows, 300, ["id"], out_of=50_000), sampling.sample(rows, 300, ["id"])
+    )
+
+
 def test_split_has_the_right_shares_and_depends_only_on_the_id(spark, data_dir, cars):
     split = model_selection.holdout_and_folds(spark, data_dir)
     table = split.toPandas().sort_values("id")
@@ -158,8 +169,9 @@ def test_split_has_the_right_shares_and_depends_only_on_the_id(spark, data_dir,
 
 
 def test_charts_read_text_as_numbers_and_name_missing_categories(spark):
-    table = local_frame(spark, [("12.5", None), ("NaN", "A"), ("N.A.", "B")], "price string, brand string")
-    assert cleaning.coerce_for_charts(table).collect() == [(12.5, "Unknown"), (None, "A"), (None, "B")]
+    rows = [("12.5", None), ("NaN", "A"), ("N.A.", "B")]
+    coerced = cleaning.coerce_for_charts(local_frame(spark, rows, "price string, brand string"))
+    assert coerced.collect() == [(12.5, "Unknown"), (None, "A"), (None, "B")]
 
 
 def test_dashboard_replaces_its_feeds_with_what_the_single_queries_give(spark, small_dir):
@@ -167,7 +179,8 @@ def test_dashboard_replaces_its_feeds_with_what_the_single_queries_give(spark, s
     build_cleaned_table(warehouse, read_encoder(spark, small_dir))
     warehouse.versions("feeds", "color_shares").replace(spark.range(99))
     report = refresh_dashboard(warehouse).collect()
-    assert [(row.feed, row.cars) for row in report] == [(f, len(cars_of(small_dir))) for f in FEEDS]
+    assert [row.feed for row in report] == list(feeds())
+    assert {row.cars for row in report} == {len(cars_of(small_dir))}
     for row in report:
         written = warehouse.versions("feeds", row.feed).read().toArrow()
         sql = getattr(charts_sql, row.feed.upper(), None)

@@ -1,11 +1,14 @@
 """Streams lose and double nothing, whether rows come late or the stream stops part-way."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.operators.repeats import thinned
 from forecourt.plans import streams
+from forecourt.session import shared_folder
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import Part
 from forecourt.streaming import listings
@@ -24,7 +27,8 @@ def deliver(spark, tmp_path, warehouse):
 
     def land_and_run(stream, *rows):
         if rows:
-            write_table(f"{inputs.path('used_car')}/{next(numbers)}.parquet", "used_car", list(rows))
+            path = f"{inputs.path('used_car')}/{next(numbers)}.parquet"
+            write_table(path, "used_car", list(rows))
         query = stream(follow(inputs, "used_car"), warehouse)
         query.awaitTermination()
         return query
@@ -35,7 +39,8 @@ def deliver(spark, tmp_path, warehouse):
 def test_every_listing_passes_once_as_one_of_its_rows(spark, data_dir):
     stored = table_rows(data_dir, "used_car")
     passed = rows_of(streams.stream_listing_dedup(spark, data_dir))
-    assert sorted(row["used_car_id"] for row in passed) == sorted({r["used_car_id"] for r in stored})
+    ids = {row["used_car_id"] for row in stored}
+    assert sorted(row["used_car_id"] for row in passed) == sorted(ids)
     assert {tuple(row.values()) for row in passed} <= {tuple(row.values()) for row in stored}
 
 
@@ -56,7 +61,9 @@ def test_first_sightings_forget_old_ids_but_neither_lose_nor_repeat_any(warehous
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_a_stop_around_the_write_neither_loses_nor_doubles(warehouse, deliver, monkeypatch, published):
+def test_a_stop_around_the_write_neither_loses_nor_doubles(
+    warehouse, deliver, monkeypatch, published
+):
     track, publish = listings.track_listing_states, Part.publish
 
     def stop(part, **facts):
@@ -71,7 +78,8 @@ def test_a_stop_around_the_write_neither_loses_nor_doubles(warehouse, deliver, m
     deliver(track)
     deliver(track, listing(1, scraped_datetime=day(1), price=1))
     states = listings.listing_state_table(warehouse).read()
-    assert sorted(states.select("used_car_id", "scrapes", "price").collect()) == [(1, 3, 9), (2, 1, 2)]
+    found = states.select("used_car_id", "scrapes", "price").collect()
+    assert sorted(found) == [(1, 3, 9), (2, 1, 2)]
 
 
 def test_the_trend_counts_a_repeated_car_once_across_restarts(warehouse, deliver):
@@ -79,3 +87,30 @@ def test_the_trend_counts_a_repeated_car_once_across_restarts(warehouse, deliver
     deliver(listings.track_price_trend, listing(1, price=10), listing(1, price=30))
     trend = listings.price_trend_table(warehouse).read()
     assert trend.select("cars", "mean_price").collect() == [(2, 20)]
+
+
+def test_a_batch_of_repeats_alone_still_moves_the_watermark(warehouse, deliver):
+    for key, number in [(1, 1), (1, 14), (1, 14), (2, -1), (3, 0)]:
+        deliver(listings.keep_first_sightings, listing(key, scraped_datetime=day(number)))
+    table = warehouse.table(listings.FIRST_SIGHTINGS).read()
+    assert sorted(row.used_car_id for row in table.collect()) == [1, 2, 3]
+
+
+def test_a_hot_listing_reaches_the_state_once(deliver):
+    hot = [listing(1, price=number) for number in range(500)]
+    query = deliver(listings.keep_first_sightings, *hot, listing(2))
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
+def test_thinning_loses_no_key(spark):
+    rows = spark.range(0, 30_000, 1, 2).selectExpr("nullif(id % 5, 4) AS a", "string(id % 2) AS b")
+    kept = thinned(rows, ["a", "b"]).collect()
+    assert set(kept) == set(rows.distinct().collect()) and len(kept) <= 40
+
+
+def test_batches_leave_nothing_in_the_shared_folder(spark, deliver):
+    folder = Path(shared_folder(spark))
+    before = set(folder.iterdir())
+    for key in (1, 2):
+        deliver(listings.keep_first_sightings, listing(key))
+    assert set(folder.iterdir()) == before

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,16 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.incremental import latest_per_key
 from forecourt.schemas import USED_CAR
-from forecourt.session import CHECKPOINT_SETTING, local_frame, scratch_path, shared_folder
+from forecourt.session import (
+    CHECKPOINT_SETTING,
+    local_frame,
+    scratch_path,
+    scratch_space,
+    set_defaults,
+    shared_folder,
+    spill,
+    together,
+)
 from forecourt.sources.csv_files import land_csv, read_csv, write_csv
 from forecourt.sources.tables import NotPublished, UpsertTable
 from forecourt.sources.warehouse import Warehouse
@@ -98,6 +108,23 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
+    earlier = spill(spark.range(3))
+    folder = Path(shared_folder(spark))
+    before = set(folder.iterdir())
+    with pytest.raises(ZeroDivisionError), scratch_space(spark):
+        assert together(spark, lambda: spill(spark.range(2)).count()) == [2]
+        together(spark, lambda: 1 / 0)
+    assert set(folder.iterdir()) == before and earlier.count() == 3
+
+
+def test_defaults_give_way_to_the_sessions_own_settings(spark):
+    session = spark.newSession()
+    session.conf.set("chosen", "mine")
+    assert set_defaults(session, {"chosen": "default", "open": "default"}) == ["open"]
+    assert (session.conf.get("chosen"), session.conf.get("open")) == ("mine", "default")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
