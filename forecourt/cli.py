@@ -26,6 +26,15 @@ from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import ingest, listings, runner
 from forecourt.streaming.scoring import score_requests
 
+STREAMS = {
+    "landed-files": ("landed_batches", ingest.ingest_landed_files),
+    "listing-pages": ("listing_pages", ingest.ingest_listing_pages),
+    "coe-records": ("coe_api_pages", ingest.ingest_coe_responses),
+    "first-sightings": ("used_car", listings.keep_first_sightings),
+    "listing-states": ("used_car", listings.track_listing_states),
+    "price-trend": ("used_car", listings.track_price_trend),
+}
+
 OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables, <name>.parquet each"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
@@ -47,20 +56,10 @@ OPTIONS = {
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
     "table": {"choices": landing.READERS},
     "folder": {"help": "where the loose files lie"},
+    "stream": {"choices": STREAMS},
+    "query": {"choices": named_queries(), "metavar": "QUERY", "help": "one of those listed below"},
 }
 
-STREAMS = {
-    "landed-files": ("landed_batches", ingest.ingest_landed_files),
-    "listing-pages": ("listing_pages", ingest.ingest_listing_pages),
-    "coe-records": ("coe_api_pages", ingest.ingest_coe_responses),
-    "first-sightings": ("used_car", listings.keep_first_sightings),
-    "listing-states": ("used_car", listings.track_listing_states),
-    "price-trend": ("used_car", listings.track_price_trend),
-}
-
-OPTIONS["stream"] = {"choices": STREAMS}
-OPTIONS["query"] = {"choices": named_queries(), "metavar": "QUERY", "help": "one of %(choices)s"}
-
 _LOAD = ("--data", "--warehouse", "--run-id")
 _CLEAN = ("--data", "--warehouse", "--as-of-year", "--learned-encoder")
 _STREAM = ("--data", "--warehouse", "--every")
@@ -279,13 +278,24 @@ def query(run: Run) -> None:
         result.write.parquet(run.args.output)
 
 
+def _query_list() -> str:
+    purposes = {name: found.__doc__.splitlines()[0] for name, found in named_queries().items()}
+    return "\n".join(["queries:", *(f"  {name:30}{text}" for name, text in purposes.items())])
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (function, options) in COMMANDS.items():
-        subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser = commands.add_parser(
+            name,
+            help=function.__doc__,
+            description=function.__doc__,
+            epilog=_query_list() if "query" in options else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
     return parser
