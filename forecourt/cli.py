@@ -14,7 +14,6 @@ from forecourt.jobs import dashboard, loads, scoring, snapshots, study, training
 from forecourt.models import search
 from forecourt.models.regressors import PRICE_MODEL, BoostedTrees
 from forecourt.operators.charts import SELECTED_BRANDS, TOP_BRANDS
-from forecourt.operators.cleaning import AS_OF_YEAR
 from forecourt.operators.embeddings import WordVectors
 from forecourt.plans.catalog import named_queries
 from forecourt.session import build_session, scratch_space
@@ -39,7 +38,11 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables, <name>.parquet each"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--run-id": {"help": "name of this run; by default it follows from the input files"},
-    "--as-of-year": {"type": int, "default": AS_OF_YEAR, "help": "year to count ages against"},
+    "--as-of-year": {
+        "type": int,
+        "default": date.today().year,
+        "help": "year to count ages against; by default the present one",
+    },
     "--learned-encoder": {"action": "store_true", "help": "use the result of learn-encoder"},
     "--trees": {"type": int, "default": PRICE_MODEL.trees, "help": "trees in the price model"},
     "--since": {

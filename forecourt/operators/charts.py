@@ -211,14 +211,11 @@ def owner_price_violins(cars: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(cars: DataFrame) -> DataFrame:
-    """The cars priced beyond the fences of their vehicle type, with the fence that they cross."""
-    points = spill(cars.select("id", "scraped_datetime", "vehicle_type", "price"))
-    quartiles = Distribution.of(points, "price", ["vehicle_type"]).quantiles(QUARTILES)
+def _beyond_fences(points: DataFrame, prices: Distribution) -> DataFrame:
     low, high = fences()
     too_low = F.col("price") < low
     return (
-        lookup(points, quartiles, ["vehicle_type"])
+        lookup(points, prices.quantiles(QUARTILES), prices.by)
         .where(~F.col("price").between(low, high))
         .select(
             *points.columns,
@@ -228,6 +225,20 @@ def price_outliers(cars: DataFrame) -> DataFrame:
     )
 
 
+def price_outliers(cars: DataFrame) -> DataFrame:
+    """The cars priced beyond the fences of their vehicle type, with the fence that they cross."""
+    points = spill(cars.select("id", "scraped_datetime", "vehicle_type", "price"))
+    return _beyond_fences(points, Distribution.of(points, "price", ["vehicle_type"]))
+
+
+def owner_price_outliers(cars: DataFrame) -> DataFrame:
+    """Like ``price_outliers``, by number of owners and among the cheapest 95% of all cars."""
+    points = spill(cars.select("id", "scraped_datetime", "no_of_owners", "price"))
+    prices = Distribution.of(points, "price", ["no_of_owners"])
+    cap = prices.pooled().quantile(QUANTILE_CAPS["price"])
+    return _beyond_fences(points.where(F.col("price") <= F.lit(cap)), prices.at_most(cap))
+
+
 def correlation_heatmap(cleaned: DataFrame) -> DataFrame:
     """Pearson correlations among price, measures and name embedding, without constant ones."""
     columns = ["price", *MEASURES, *columns_starting_with(cleaned, "embedding_")]

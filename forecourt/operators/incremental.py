@@ -50,14 +50,18 @@ def with_version_counts(latest: DataFrame, listings: DataFrame) -> DataFrame:
     return latest.join(counts, "used_car_id")
 
 
-def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Those of some rows, one per key and cheap to read twice, whose key is not stored yet.
+def stored_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Those of some rows' keys that are stored, each once.
 
     The stored table is usually far larger, so it is first narrowed to the rows' keys. While these
     are few enough to broadcast, it is only scanned, never shuffled.
     """
-    known = lookup(stored.select(key), rows.select(key), [key], "left_semi").distinct()
-    return rows.join(known, key, "left_anti").select(*rows.columns)
+    return lookup(stored.select(key), rows.select(key).distinct(), [key], "left_semi").distinct()
+
+
+def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Those of some rows, one per key and cheap to read twice, whose key is not stored yet."""
+    return rows.join(stored_keys(rows, stored, key), key, "left_anti").select(*rows.columns)
 
 
 def merge_newer(target: DataFrame, source: DataFrame, key: str, time: str) -> DataFrame:

@@ -65,7 +65,7 @@ def tfidf(names: DataFrame) -> DataFrame:
 
     Every car is a document, but the work is done once per name, weighted by its ``cars``.
     """
-    names = checkpoint(spread(names.select("name", "cars"), "name"))
+    names = spread(checkpoint(names.select("name", "cars")), "name")
     documents = names.agg(F.zeroifnull(F.sum("cars"))).first()[0]
     listed = names.withColumn("tokens", words("name", MIN_TOKEN_LENGTH)).withColumn(
         "terms", _terms(F.col("tokens"))

@@ -105,6 +105,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.price_outliers(read_cars(spark, data_dir))
 
 
+def owner_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cars priced beyond the whiskers of their owner violin, drawn as single points."""
+    return charts.owner_price_outliers(read_cars(spark, data_dir))
+
+
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among price, the continuous measures and the name embedding."""
     cars = read_cars(spark, data_dir).select("car_model", "price", *MEASURES)

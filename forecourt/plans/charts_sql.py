@@ -150,6 +150,18 @@ SELECT id, scraped_datetime, vehicle_type, price,
 FROM cars JOIN quartiles ON vehicle_type = label WHERE price NOT BETWEEN low AND high
 """
 
+_CHEAPER_CARS = """(
+    SELECT * FROM cars WHERE price <= (SELECT quantile_cont(price, 0.95) FROM cars)
+)"""
+
+OWNER_PRICE_OUTLIERS = f"""
+WITH {_boxes(f"SELECT '' AS chart, no_of_owners AS label, price FROM {_CHEAPER_CARS}")}
+SELECT id, scraped_datetime, no_of_owners, price,
+    CASE WHEN price < low THEN 'low' ELSE 'high' END AS side,
+    CASE WHEN price < low THEN low ELSE high END AS fence
+FROM {_CHEAPER_CARS} JOIN quartiles ON no_of_owners = label WHERE price NOT BETWEEN low AND high
+"""
+
 PEARSON_MATRIX = f"""
 WITH {CARS}, {EMBEDDINGS},
 numbered AS MATERIALIZED (

@@ -113,13 +113,13 @@ def spill(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out over all shuffle partitions, for work that is heavy although they are small.
+def spread(stored: DataFrame, *key: str) -> DataFrame:
+    """Deal a stored table out over all cores if it has fewer partitions; a larger one stays put.
 
-    Left to itself, Spark merges small partitions by their bytes, whatever is done with them next.
+    Spark sizes partitions by their bytes, however much work each row is about to cause.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *key)
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, *key) if stored.rdd.getNumPartitions() < cores else stored
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import INPUT_TABLES
-from forecourt.session import QUERY_SETTINGS, set_defaults
+from forecourt.session import QUERY_SETTINGS, set_defaults, spread
 from forecourt.sources import files
 
 
@@ -35,13 +35,11 @@ class Inputs:
     def documents(self, table: str, once_per: str | None = None) -> DataFrame:
         """A table of pages or files to be parsed, optionally with one row per ``once_per``.
 
-        Markup compresses so well that a few splits can hold a lot of parsing. A table with fewer
-        splits than the cluster has cores is therefore dealt out evenly; a larger one stays put.
+        Markup compresses so well that a few splits can hold a lot of parsing, so they are spread.
         """
-        scan = self.read(table)
-        documents = scan.dropDuplicates([once_per]) if once_per else scan
-        cores = self.spark.sparkContext.defaultParallelism
-        return documents.repartition(cores) if scan.rdd.getNumPartitions() < cores else documents
+        if once_per:
+            return spread(self.read(table), once_per).dropDuplicates([once_per])
+        return spread(self.read(table))
 
     def fingerprint(self, *tables: str) -> str:
         """Identifies the present content of some tables, so that a job can recognise a rerun."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.schemas import INPUT_TABLES
@@ -26,6 +26,14 @@ STATE_SETTINGS = {
 }
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Every partition has a state store of its own, so one machine gets one per core, not 200."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return STATE_SETTINGS
+    return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 def follow(inputs: Inputs, table: str) -> DataFrame:
     """The rows of an input table that is a folder, as its files land."""
     reader = inputs.spark.readStream.schema(INPUT_TABLES[table])
@@ -83,7 +91,7 @@ def start(
         .trigger(**trigger)
     )
     # A stream copies the settings when it starts, so the session can have its own back at once.
-    applied = set_defaults(spark, STATE_SETTINGS)
+    applied = set_defaults(spark, _stream_settings(spark))
     try:
         return writer.start()
     finally:
