@@ -1,4 +1,4 @@
-"""Working with many columns at once: naming, choosing and digesting them."""
+"""Columns of any type: naming them, choosing them, and digesting a row."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def null_if(value: Column | str, unwanted: object) -> Column:
+    """Like ``nullif``, which copies its first argument and, in a fallback, computes it twice."""
+    return F.get(F.array_remove(F.array(value), unwanted), 0)
+
+
 def numeric_columns(frame: DataFrame, excluding: Iterable[str] = ()) -> list[str]:
     """The columns that can be read as numbers, flags included, in their order."""
     excluded = set(excluding)

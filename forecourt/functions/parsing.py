@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType
 
+from forecourt.functions.text import non_empty
 from forecourt.schemas import DATE, FLAG, MOMENT, MONEY, TEXT, WHOLE
 
 INTEGER = r"-?[0-9]++"
@@ -24,7 +25,7 @@ DAYS_PER_MONTH = 30
 
 
 def _first(text: Column | str, pattern: str) -> Column:
-    return F.regexp_substr(text, F.lit(pattern))
+    return non_empty(F.regexp_extract(text, pattern, 0))
 
 
 def _entirely(text: Column | str, pattern: str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import null_if
+
 UNKNOWN = "Unknown"
 
 # The characters that Unicode calls white space; Python counts four separator codes as well.
@@ -39,7 +41,7 @@ def words(text: Column | str, min_length: int = 1) -> Column:
 
 def non_empty(text: Column | str) -> Column:
     """Null in place of the empty string."""
-    return F.nullif(text, F.lit(""))
+    return null_if(text, "")
 
 
 def or_unknown(category: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.jobs.training import MODEL, refresh_model
+from forecourt.jobs.training import published_model
 from forecourt.models.price_model import RequestScorer
 from forecourt.operators import price_requests
 from forecourt.operators.cleaning import AS_OF_YEAR
@@ -18,9 +18,7 @@ from forecourt.sources.warehouse import Warehouse
 
 def load_scorer(warehouse: Warehouse, encoder: Encoder) -> RequestScorer:
     """The latest published model, ready for requests; it is trained first if there is none."""
-    models = warehouse.versions(MODEL)
-    model = models.latest() if models.exists() else refresh_model(warehouse, encoder)
-    return RequestScorer.load(model, encoder)
+    return RequestScorer.load(published_model(warehouse, encoder), encoder)
 
 
 def validate_requests(

@@ -186,6 +186,12 @@ def refresh_model(
     )
 
 
+def published_model(warehouse: Warehouse, encoder: Encoder) -> Part:
+    """The latest model, which is trained first if there is none."""
+    models = warehouse.versions(MODEL)
+    return models.latest() if models.exists() else refresh_model(warehouse, encoder)
+
+
 def retrain(
     warehouse: Warehouse,
     encoder: Encoder,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs import scoring, training
 from forecourt.models.price_model import PriceModel, RequestFeatures
+from forecourt.models.regressors import PRICE_MODEL, Regressor
 from forecourt.operators import drift, price_requests
 from forecourt.operators.cleaning import AS_OF_YEAR
 from forecourt.plans.common import model_warehouse, new_warehouse, read_cars, read_encoder
@@ -26,26 +27,31 @@ def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.where("valid").drop("valid", "failed_fields").distinct()
 
 
-def price_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_model_train(
+    spark: SparkSession, data_dir: str, regressor: Regressor = PRICE_MODEL
+) -> DataFrame:
     """Train and publish the price model; return every car as predicted by the reloaded model."""
     warehouse = model_warehouse(spark, data_dir)
     table = training.refresh_features(warehouse, read_encoder(spark, data_dir))
-    model = PriceModel.load(training.train_price_model(warehouse))
+    model = PriceModel.load(training.train_price_model(warehouse, regressor))
     return model.predict(table.read()).select(*PREDICTION_COLUMNS)
 
 
 def price_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published model, trained first if there is none, on 1,000 cars, with its metrics."""
     warehouse = model_warehouse(spark, data_dir)
-    training.refresh_model(warehouse, read_encoder(spark, data_dir))
+    training.published_model(warehouse, read_encoder(spark, data_dir))
     evaluation = training.evaluate_price_model(warehouse)
     scores = {name: F.lit(evaluation.facts[name]).cast("double") for name in ("rmse", "r2_score")}
     return evaluation.read().select(*PREDICTION_COLUMNS).withColumns(scores)
 
 
-def retrain_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_run(
+    spark: SparkSession, data_dir: str, regressor: Regressor = PRICE_MODEL
+) -> DataFrame:
     """Clean, build features, train and evaluate from scratch; one row on what was published."""
-    summary = training.retrain(new_warehouse(spark, data_dir), read_encoder(spark, data_dir))
+    warehouse, encoder = new_warehouse(spark, data_dir), read_encoder(spark, data_dir)
+    summary = training.retrain(warehouse, encoder, regressor=regressor)
     return local_frame(
         spark,
         [astuple(summary)],
@@ -54,11 +60,13 @@ def retrain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_then_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_then_retrain(
+    spark: SparkSession, data_dir: str, regressor: Regressor = PRICE_MODEL
+) -> DataFrame:
     """Load the week's listings and retrain on the grown warehouse; one row on both."""
-    summary = training.run_weekly_cycle(
-        Inputs(spark, data_dir), new_warehouse(spark, data_dir), read_encoder(spark, data_dir)
-    )
+    inputs, encoder = Inputs(spark, data_dir), read_encoder(spark, data_dir)
+    warehouse = new_warehouse(spark, data_dir)
+    summary = training.run_weekly_cycle(inputs, warehouse, encoder, regressor=regressor)
     return local_frame(
         spark,
         [astuple(summary)],

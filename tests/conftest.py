@@ -7,6 +7,8 @@ import pytest
 
 from forecourt.session import build_session
 from forecourt.sources.warehouse import Warehouse
+from tests.made_up import Market
+from tests.support import write_tables
 
 
 def pytest_addoption(parser):
@@ -31,7 +33,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
+def made_up_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("made_up"), **Market(1).tables())
+
+
+@pytest.fixture(scope="module", params=["given", "made_up"])
 def data_dir(request):
+    if request.param == "made_up":
+        return request.getfixturevalue("made_up_dir")
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs import scoring, snapshots, study, training
 from forecourt.models import metrics, regressors, search, validation
+from forecourt.models.features import assemble
 from forecourt.models.price_model import PriceModel
 from forecourt.models.regressors import PRICE_MODEL, BoostedTrees, DecisionTree, RandomForest
 from forecourt.operators import price_requests
 from forecourt.operators.embeddings import WordVectors
 from forecourt.operators.sampling import with_split
-from forecourt.plans import features_sql, model_selection, pricing_sql
+from forecourt.plans import features_sql, model_selection, pricing, pricing_sql, streams
 from forecourt.plans.common import new_warehouse, read_cars, read_encoder
 from forecourt.schemas import PRICE_REQUESTS
 from forecourt.session import local_frame
@@ -160,14 +161,70 @@ def test_an_empty_form_fails_in_every_required_field(spark):
     assert failed == [name for name in PRICE_REQUESTS.names[2:] if name != "posted_datetime"]
 
 
-def test_out_of_fold_predictions_beat_the_mean(spark, data_dir):
-    table = model_selection.decision_tree_cv(spark, data_dir).toPandas()
-    assert len(table) == len(cars_of(data_dir))
+def assert_good_out_of_fold(predictions, folder):
+    table = predictions.toPandas()
+    assert len(table) == len(cars_of(folder))
     assert (table.fold.isna() == table.predicted_price.isna()).all()
     assert table.groupby("id").fold.nunique(dropna=False).max() == 1
     assert share_of_baseline_error(table) < 0.5
 
 
+def test_out_of_fold_predictions_beat_the_mean(spark, data_dir):
+    assert_good_out_of_fold(model_selection.decision_tree_cv(spark, data_dir), data_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "regressor"),
+    [
+        (model_selection.random_forest_cv, RandomForest(trees=10, max_depth=5)),
+        (model_selection.boosted_trees_cv, BoostedTrees(trees=3)),
+    ],
+)
+def test_ensembles_beat_the_mean_out_of_fold(spark, made_up_dir, query, regressor):
+    assert_good_out_of_fold(query(spark, made_up_dir, regressor), made_up_dir)
+
+
+def test_a_tree_corrects_the_learning_rates_share_of_the_error(spark):
+    cars = [(a, b, 100.0 * a + 10 * b) for a in (0, 1) for b in (0, 1)]
+    rows = assemble(local_frame(spark, cars, "a int, b int, price double"), ["a", "b"])
+    model = BoostedTrees(trees=2, max_depth=1, learning_rate=0.1).fit(rows)
+    predicted = sorted(row.predicted_price for row in model.transform(rows).collect())
+    assert predicted == pytest.approx([4.5, 5.5, 104.5, 105.5])
+
+
+def test_families_are_ranked_by_their_error(spark, made_up_dir):
+    families = [DecisionTree(max_depth=1), BoostedTrees(trees=2)]
+    ranking = model_selection.model_comparison(spark, made_up_dir, families).collect()
+    assert {row.model: row.place for row in ranking} == {"boosted_trees": 1, "decision_tree": 2}
+    for row in ranking:
+        assert row.mean_mae <= row.mean_rmse <= row.mean_mse**0.5 and row.mean_r2 <= 1
+
+
+def test_the_forest_search_finds_the_better_setting(spark, made_up_dir):
+    grid = {"trees": (8,), "max_depth": (1, 5), "feature_rule": ("all",), "min_split_rows": (5,)}
+    small = replace(search.FOREST_SEARCH, grid=grid)
+    table = model_selection.forest_search(spark, made_up_dir, small)
+    assert {row.max_depth: row.best for row in table.collect()} == {1: False, 5: True}
+
+
+def test_evaluation_and_scoring_use_the_model_that_training_published(spark, made_up_dir):
+    known = pricing.price_model_train(spark, made_up_dir, SMALL_MODEL)
+    assert share_of_baseline_error(known.toPandas()) < 0.5
+    sample = pricing.price_model_evaluate(spark, made_up_dir).select(*known.columns)
+    assert sample.count() == 1000 and sample.exceptAll(known).isEmpty()
+    scored = pricing.price_request_scoring(spark, made_up_dir)
+    assert not scored.where("valid").isEmpty()
+    assert_same_rows(scored, streams.stream_request_scoring(spark, made_up_dir))
+
+
+def test_the_weekly_cycle_trains_on_the_old_and_the_new_cars(spark, made_up_dir):
+    before = pricing.retrain_run(spark, made_up_dir, SMALL_MODEL).first()
+    cycle = pricing.load_then_retrain(spark, made_up_dir, SMALL_MODEL).first()
+    assert before.cleaned_rows == len(cars_of(made_up_dir)) <= cycle.cleaned_rows
+    assert before.source_rows == cycle.rows_before == cycle.rows_after - cycle.appended_rows
+    assert cycle.appended_rows > 0 and 0 < cycle.r2_score <= 1
+
+
 def test_no_fit_sees_the_cars_that_it_predicts(two_folds):
     marked = two_folds.withColumn("price", F.coalesce(F.col("fold") * 10.0, F.lit(1e6)))
     predicted = validation.out_of_fold(marked, [DecisionTree()])
