@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from forecourt.jobs import dashboard, loads, scoring, snapshots, study, training
 from forecourt.models import search
-from forecourt.models.regressors import PRICE_MODEL, BoostedTrees
+from forecourt.models.regressors import PRICE_MODEL, Regressor
 from forecourt.operators.charts import SELECTED_BRANDS, TOP_BRANDS
 from forecourt.operators.embeddings import WordVectors
 from forecourt.plans.catalog import named_queries
@@ -45,6 +45,7 @@ OPTIONS = {
     },
     "--learned-encoder": {"action": "store_true", "help": "use the result of learn-encoder"},
     "--trees": {"type": int, "default": PRICE_MODEL.trees, "help": "trees in the price model"},
+    "--from-study": {"action": "store_true", "help": "train what select-model chose instead"},
     "--since": {
         "type": date.fromisoformat,
         "default": loads.BACKFILL_SINCE,
@@ -65,6 +66,7 @@ OPTIONS = {
 
 _LOAD = ("--data", "--warehouse", "--run-id")
 _CLEAN = ("--data", "--warehouse", "--as-of-year", "--learned-encoder")
+_MODEL = ("--trees", "--from-study")
 _STREAM = ("--data", "--warehouse", "--every")
 
 
@@ -93,8 +95,10 @@ class Run:
         return WordVectors(self.inputs.read("word_vectors"))
 
     @property
-    def regressor(self) -> BoostedTrees:
+    def regressor(self) -> Regressor:
         """The settings of the price model."""
+        if self.args.from_study:
+            return study.chosen_regressor(self.warehouse)
         return replace(PRICE_MODEL, trees=self.args.trees)
 
 
@@ -199,7 +203,7 @@ def build_features(run: Run) -> None:
     _report(training.build_feature_table(run.warehouse))
 
 
-@command("--warehouse", "--trees")
+@command("--warehouse", *_MODEL)
 def train(run: Run) -> None:
     """Train and publish the price model."""
     print("model in", training.train_price_model(run.warehouse, run.regressor).path("model"))
@@ -212,13 +216,13 @@ def evaluate(run: Run) -> None:
     print({name: facts[name] for name in ("rmse", "r2_score")})
 
 
-@command(*_CLEAN, "--trees")
+@command(*_CLEAN, *_MODEL)
 def retrain(run: Run) -> None:
     """Clean, build features, train and evaluate, skipping what is up to date."""
     print(asdict(training.retrain(run.warehouse, run.encoder, run.args.as_of_year, run.regressor)))
 
 
-@command(*_CLEAN, "--trees", "--run-id")
+@command(*_CLEAN, *_MODEL, "--run-id")
 def weekly_cycle(run: Run) -> None:
     """Load the week's listings and, if that succeeds, retrain."""
     cycle = training.run_weekly_cycle(
@@ -227,9 +231,10 @@ def weekly_cycle(run: Run) -> None:
     print(asdict(cycle))
 
 
-@command("--data", "--warehouse", "--learned-encoder")
+@command(*_CLEAN)
 def score(run: Run) -> None:
-    """Estimate a price for every submitted form."""
+    """Estimate a price for every submitted form, training a model first if there is none."""
+    training.published_model(run.warehouse, run.encoder, run.args.as_of_year)
     _report(scoring.score_requests(run.inputs, run.warehouse, run.encoder))
 
 
@@ -261,9 +266,10 @@ def stream(run: Run) -> None:
     start(runner.follow(run.inputs, table), run.warehouse, run.args.every).awaitTermination()
 
 
-@command(*_STREAM, "--learned-encoder")
+@command(*_CLEAN, "--every")
 def stream_scores(run: Run) -> None:
-    """Price the submitted forms as they land."""
+    """Price the submitted forms as they land, training a model first if there is none."""
+    training.published_model(run.warehouse, run.encoder, run.args.as_of_year)
     scorer = scoring.load_scorer(run.warehouse, run.encoder)
     requests, options = runner.follow(run.inputs, "price_requests"), run.inputs.read("form_options")
     score_requests(requests, run.warehouse, scorer, options, run.args.every).awaitTermination()

@@ -186,10 +186,10 @@ def refresh_model(
     )
 
 
-def published_model(warehouse: Warehouse, encoder: Encoder) -> Part:
-    """The latest model, which is trained first if there is none."""
+def published_model(warehouse: Warehouse, encoder: Encoder, as_of_year: int = AS_OF_YEAR) -> Part:
+    """The latest model, which is trained first, as of the given year, if there is none."""
     models = warehouse.versions(MODEL)
-    return models.latest() if models.exists() else refresh_model(warehouse, encoder)
+    return models.latest() if models.exists() else refresh_model(warehouse, encoder, as_of_year)
 
 
 def retrain(

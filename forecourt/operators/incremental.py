@@ -53,10 +53,10 @@ def with_version_counts(latest: DataFrame, listings: DataFrame) -> DataFrame:
 def stored_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Those of some rows' keys that are stored, each once.
 
-    The stored table is usually far larger, so it is first narrowed to the rows' keys. While these
-    are few enough to broadcast, it is only scanned, never shuffled.
+    The stored table is usually far larger. While the rows' keys are few enough to broadcast, Spark
+    narrows it to them in the scan; otherwise each task drops its repeats before the shuffle.
     """
-    return lookup(stored.select(key), rows.select(key).distinct(), [key], "left_semi").distinct()
+    return lookup(stored.select(key).distinct(), rows.select(key).distinct(), [key], "left_semi")
 
 
 def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -65,10 +65,13 @@ def tfidf(names: DataFrame) -> DataFrame:
 
     Every car is a document, but the work is done once per name, weighted by its ``cars``.
     """
-    names = spread(checkpoint(names.select("name", "cars")), "name")
+    names = checkpoint(names.select("name", "cars"))
     documents = names.agg(F.zeroifnull(F.sum("cars"))).first()[0]
-    listed = names.withColumn("tokens", words("name", MIN_TOKEN_LENGTH)).withColumn(
-        "terms", _terms(F.col("tokens"))
+    # Shuffling the names before they are split lets their terms be counted where they are.
+    listed = (
+        spread(names.repartition("name"), "name", source=names)
+        .withColumn("tokens", words("name", MIN_TOKEN_LENGTH))
+        .withColumn("terms", _terms(F.col("tokens")))
     )
     frequencies = (
         listed.select("cars", F.explode(F.array_distinct("terms")).alias("term"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import cleaning
 from forecourt.operators.embeddings import WordVectors
-from forecourt.session import shared_folder
+from forecourt.session import scratch_folder
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def model_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     inputs = Inputs(spark, data_dir)
     application = spark.sparkContext.applicationId
     content = inputs.fingerprint("used_car", "word_vectors")
-    warehouse = Warehouse(spark, f"{shared_folder(spark)}/models-{application}-{content}")
+    warehouse = Warehouse(spark, f"{scratch_folder(spark)}/models-{application}-{content}")
     listings = warehouse.table("used_car")
     if not listings.batches.exists():
         listings.adopt(inputs.path("used_car"))

@@ -90,10 +90,14 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _open_scratch_space.reset(token)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The open scratch space, or else the shared folder."""
+    return _open_scratch_space.get() or shared_folder(spark).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, in the open scratch space or else the shared folder."""
-    folder = _open_scratch_space.get() or shared_folder(spark)
-    return f"{folder.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the scratch folder that nothing has used yet."""
+    return f"{scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -113,13 +117,14 @@ def spill(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def spread(stored: DataFrame, *key: str) -> DataFrame:
-    """Deal a stored table out over all cores if it has fewer partitions; a larger one stays put.
+def spread(rows: DataFrame, *key: str, source: DataFrame | None = None) -> DataFrame:
+    """Deal stored rows out over all cores if they, or their ``source``, have fewer partitions.
 
     Spark sizes partitions by their bytes, however much work each row is about to cause.
     """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, *key) if stored.rdd.getNumPartitions() < cores else stored
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    stored = rows if source is None else source
+    return rows.repartition(cores, *key) if stored.rdd.getNumPartitions() < cores else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -37,9 +37,8 @@ class Inputs:
 
         Markup compresses so well that a few splits can hold a lot of parsing, so they are spread.
         """
-        if once_per:
-            return spread(self.read(table), once_per).dropDuplicates([once_per])
-        return spread(self.read(table))
+        scan = self.read(table)
+        return spread(scan.dropDuplicates([once_per]) if once_per else scan, source=scan)
 
     def fingerprint(self, *tables: str) -> str:
         """Identifies the present content of some tables, so that a job can recognise a rerun."""

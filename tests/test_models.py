@@ -293,3 +293,4 @@ def test_study_ranks_the_contenders_and_tests_only_the_winner(trained, encoder):
     tried = trained.versions(study.STUDY, "small_search").read().orderBy("mean_mae").collect()
     assert [(row.best, row.max_leaves) for row in tried] == [(True, None), (False, None)]
     assert trained.versions(study.STUDY, "fold_metrics").read().count() == 5
+    assert study.chosen_regressor(trained) == BoostedTrees(trees=tried[0].trees, max_depth=3)

@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import index_pages, listing_pages, price_requests
+from forecourt.operators import index_pages, listing_pages, names, price_requests
 from forecourt.operators.embeddings import with_name_embedding
-from forecourt.operators.incremental import not_in
+from forecourt.operators.incremental import not_in, stored_keys
 from forecourt.plans import charts, loading
 from forecourt.plans.common import read_encoder, read_listings
-from forecourt.session import spill
+from forecourt.session import QUERY_SETTINGS, spill
 from forecourt.sources.inputs import Inputs
 from tests.support import final_plan
 
@@ -65,3 +65,31 @@ def test_stored_keys_are_narrowed_to_a_small_batch_before_any_shuffle(spark):
     plan = final_plan(fresh)
     assert sorted(fresh.collect()) == [(1,), (3,)]
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan[plan.rindex("Exchange hash") :])
+
+
+@pytest.fixture
+def cramped(spark):
+    """A session in which nothing is small enough to broadcast and a few kilobytes are a lot."""
+    session = spark.newSession()
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    for name, value in (QUERY_SETTINGS | limits).items():
+        session.conf.set(name, value)
+    return session
+
+
+def test_a_hot_stored_key_is_reduced_when_the_batch_is_too_large_to_broadcast(cramped):
+    stored = cramped.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    known = stored_keys(cramped.range(3000).toDF("key"), stored, "key")
+    plan = final_plan(known)
+    assert re.search(r"SortMergeJoin(?s:.*)Exchange hash.*\n.*HashAggregate.*\n.*Project", plan)
+    assert known.count() == 2001
+
+
+def test_a_word_in_every_name_is_split_when_its_counts_are_too_large_to_broadcast(cramped):
+    many = cramped.range(0, 100_000, 1, 8).selectExpr("concat('auto x', id) AS name", "1L AS cars")
+    assert "skew=true" in final_plan(names.tfidf(many))
