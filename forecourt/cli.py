@@ -16,7 +16,7 @@ from forecourt.models.regressors import PRICE_MODEL, Regressor
 from forecourt.operators.charts import SELECTED_BRANDS, TOP_BRANDS
 from forecourt.operators.embeddings import WordVectors
 from forecourt.plans.catalog import named_queries
-from forecourt.session import build_session, scratch_space
+from forecourt.session import build_session, scratch_folder, scratch_space
 from forecourt.sources import landing
 from forecourt.sources.csv_files import write_csv
 from forecourt.sources.inputs import Inputs
@@ -315,9 +315,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    borrowed = SparkSession.getActiveSession()
+    spark = borrowed or build_session(args.master)
     try:
         with scratch_space(spark):
+            if not borrowed:
+                # The session ends with the command, so its checkpoints can go with the rest.
+                spark.sparkContext.setCheckpointDir(scratch_folder(spark))
             COMMANDS[args.command][0](Run(spark, args))
     except NotPublished as missing:
         raise SystemExit(f"{args.command} needs an earlier step first: {missing}") from missing

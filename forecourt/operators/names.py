@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import normalise, words
 from forecourt.operators.ordering import OrderedGroups
-from forecourt.session import checkpoint, lookup, spill, spread
+from forecourt.session import checkpoint, lookup, spill
 
 MIN_TOKEN_LENGTH = 2
 
@@ -67,9 +67,11 @@ def tfidf(names: DataFrame) -> DataFrame:
     """
     names = checkpoint(names.select("name", "cars"))
     documents = names.agg(F.zeroifnull(F.sum("cars"))).first()[0]
-    # Shuffling the names before they are split lets their terms be counted where they are.
+    # Shuffling the names before they are split lets their terms be counted where they are. The
+    # number of tasks is fixed, or Spark would merge them for holding so few bytes.
+    tasks = max(names.rdd.getNumPartitions(), names.sparkSession.sparkContext.defaultParallelism)
     listed = (
-        spread(names.repartition("name"), "name", source=names)
+        names.repartition(tasks, "name")
         .withColumn("tokens", words("name", MIN_TOKEN_LENGTH))
         .withColumn("terms", _terms(F.col("tokens")))
     )

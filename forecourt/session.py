@@ -117,16 +117,6 @@ def spill(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def spread(rows: DataFrame, *key: str, source: DataFrame | None = None) -> DataFrame:
-    """Deal stored rows out over all cores if they, or their ``source``, have fewer partitions.
-
-    Spark sizes partitions by their bytes, however much work each row is about to cause.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    stored = rows if source is None else source
-    return rows.repartition(cores, *key) if stored.rdd.getNumPartitions() < cores else rows
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a derived table, of one row per key, to rows among which a key may be very common.
 

@@ -18,6 +18,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system, so that it means the same from any working folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
     file_system, target = _locate(spark, path)

@@ -158,7 +158,7 @@ class AppendTable:
         """Start a new table from existing Parquet files, which are read in place, never written."""
         if self.batches.exists():
             raise FileExistsError(f"{self.batches.root} already holds a table")
-        self.batches.begin(self.ADOPTED).publish(location=path)
+        self.batches.begin(self.ADOPTED).publish(location=files.absolute(self.spark, path))
 
     def append(
         self, rows: DataFrame, label: str, ledger: DataFrame | None = None, **facts: Any
