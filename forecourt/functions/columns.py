@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def null_if(value: Column | str, unwanted: object) -> Column:
     return F.get(F.array_remove(F.array(value), unwanted), 0)
 
 
+def computed_once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def numeric_columns(frame: DataFrame, excluding: Iterable[str] = ()) -> list[str]:
     """The columns that can be read as numbers, flags included, in their order."""
     excluded = set(excluding)

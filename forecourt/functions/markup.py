@@ -3,22 +3,25 @@
 Attribute order, quoting style, further classes and the case of tag names do not matter. Every
 repetition of a group is possessive, which Java runs as a loop rather than by recursion, so the
 length of a page cannot overflow the stack. Search the result of ``visible``, so that comments,
-scripts and style sheets are not mistaken for elements.
+scripts and style sheets are not mistaken for elements, and elements may nest to any depth.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import computed_once
 from forecourt.functions.text import matches, non_empty, strip
 
-# How deep an element may hold others of its own name, such as a div within a div.
-MAX_SELF_NESTING = 6
+# A pattern steps over elements of its own name, such as a div within a div, to this depth. On a
+# page that nests them deeper, ``visible`` first adds each element's depth to its name.
+_PATTERN_DEPTH = 6
+_DEPTH_SUFFIX = "---?[0-9]++"
 
 _NAME = r"[A-Za-z][A-Za-z0-9-]*+"
 _NAME_END = r"(?=[\s/>])"
@@ -28,10 +31,8 @@ _TAG_REST = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
 _VOID_TAG = rf"<(?i:area|base|br|col|embed|hr|img|input|link|meta|source|wbr){_NAME_END}{_TAG_REST}"
 
 _ENTITY = r"&(?:[A-Za-z][A-Za-z0-9]*+|#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6});"
-# Every named entity of HTML 4 and the apostrophe, each followed by the character it stands for.
-_NAMED_ENTITIES = "".join(
-    f"&{name};{chr(code)}" for name, code in {**name2codepoint, "apos": ord("'")}.items()
-)
+# Every named entity of HTML 5, followed by the characters that it stands for and a space.
+_NAMED_ENTITIES = "".join(f"&{name}{text} " for name, text in html5.items() if name.endswith(";"))
 
 
 def _raw_text_element(tag: str) -> str:
@@ -54,7 +55,7 @@ def _content(tag: str) -> str:
     """Everything up to the end tag, stepping over whole inner elements of the same name."""
     other = rf"[^<]++|<(?!/?{tag}{_NAME_END})"
     content = f"(?:{other})*+"
-    for _ in range(MAX_SELF_NESTING):
+    for _ in range(_PATTERN_DEPTH):
         content = rf"(?:{other}|<{tag}{_TAG_REST}{content}</{tag}\s*+>)*+"
     return content
 
@@ -67,6 +68,9 @@ class Element:
     marked: str | None = None
     by: str = "class"
 
+    def _name(self) -> str:
+        return f"(?i:{self.tag})(?:{_DEPTH_SUFFIX})?+" if self.tag else _NAME
+
     def _mark(self) -> str:
         if self.marked is None:
             return _NAME_END
@@ -76,12 +80,12 @@ class Element:
 
     def start_pattern(self) -> str:
         """Matches the start tag up to the end of its name."""
-        return f"<(?i:{self.tag or _NAME}){self._mark()}"
+        return f"<{self._name()}{self._mark()}"
 
     def pattern(self, group: int = 1) -> str:
         """Matches the element; group ``group`` holds its name and the next one its content."""
         name = f"(?i:\\{group})"
-        start = f"<((?i:{self.tag or _NAME})){self._mark()}{_TAG_REST}"
+        start = f"<({self._name()}){self._mark()}{_TAG_REST}"
         return rf"{start}({_content(name)})(?:</{name}\s*+>)?+"
 
     def occurs_in(self, html: Column) -> Column:
@@ -107,9 +111,49 @@ class Element:
         )
 
 
+def _with_depths(html: Column) -> Column:
+    """Give a start tag and its end tag the same suffix, as in ``div--3``, and inner ones others.
+
+    With the tags sorted by name and place, the running depth before a tag is the number of start
+    tags before it less the number of end tags. Start tags that never end keep their plain name.
+    """
+
+    def described(piece: Column, place: Column) -> Column:
+        name = F.lower(F.regexp_extract(piece, rf"\A(?!{_VOID_TAG})</?({_NAME}){_NAME_END}", 1))
+        return F.struct(name.alias("tag"), place.alias("place"), piece.alias("piece"))
+
+    def renamed(tag: Column, depth: Column) -> Column:
+        name_end = F.length(tag.tag) + F.when(tag.piece.startswith("</"), 3).otherwise(2)
+        suffixed = F.overlay(tag.piece, F.concat(F.lit("--"), depth.cast("string")), name_end, 0)
+        piece = F.when(tag.tag == "", tag.piece).otherwise(suffixed)
+        return F.struct(tag.place.alias("place"), piece.alias("piece"))
+
+    def rejoined(tags: Column) -> Column:
+        starts = F.filter(tags, lambda tag: ~tag.piece.startswith("</"))
+        ends = F.filter(tags, lambda tag: tag.piece.startswith("</"))
+        both = F.concat(
+            F.transform(starts, lambda tag, starts_before: renamed(tag, 2 * starts_before - tag.n)),
+            F.transform(ends, lambda tag, ends_before: renamed(tag, tag.n - 2 * ends_before - 1)),
+        )
+        return F.array_join(F.sort_array(both)["piece"], "")
+
+    pieces = F.transform(matches(html, rf"(?s)(?:</?{_NAME}{_TAG_REST}|.)[^<]*+"), described)
+    numbered = F.transform(F.sort_array(pieces), lambda tag, n: tag.withField("n", n))
+    no_end_tag = r"(?=(?:[^<]++|<(?!/(?i:\1)\2\s*+>))*+\z)"
+    never_ends = rf"<([A-Za-z][\w-]*?)({_DEPTH_SUFFIX}){_NAME_END}{no_end_tag}"
+    return F.regexp_replace(computed_once(numbered, rejoined), never_ends, "<$1")
+
+
+def _within_reach(html: Column) -> Column:
+    own = r"(?i:\1)"
+    start = f"(?=<)(?!{_VOID_TAG})<({_NAME}){_NAME_END}{_TAG_REST}"
+    too_deep = f"{start}{_content(own)}<{own}{_NAME_END}"
+    return F.when(html.rlike(too_deep), _with_depths(html)).otherwise(html)
+
+
 def visible(html: Column | str) -> Column:
-    """The markup without its comments, scripts and style sheets."""
-    return F.regexp_replace(html, _HIDDEN, "")
+    """The markup without its comments, scripts and style sheets, ready to be searched."""
+    return computed_once(F.regexp_replace(html, _HIDDEN, ""), _within_reach)
 
 
 def scripts(html: Column | str) -> Column:
@@ -133,10 +177,11 @@ def _numbered_character(entity: Column) -> Column:
 
 
 def _decoded_piece(piece: Column) -> Column:
-    named = F.substring(F.split_part(F.lit(_NAMED_ENTITIES), piece, F.lit(2)), 1, 1)
+    named = F.substring_index(F.split_part(F.lit(_NAMED_ENTITIES), piece, F.lit(2)), " ", 1)
     return (
         F.when(~piece.like("&%;"), piece)
         .when(piece == "&amp;", "&")
+        .when(piece == "&nbsp;", "\u00a0")
         .when(piece.startswith("&#"), _numbered_character(piece))
         .otherwise(F.coalesce(non_empty(named), piece))
     )
@@ -153,8 +198,7 @@ def _decoded(text: Column) -> Column:
 
 def decode_entities(text: Column | str) -> Column:
     """Replace named and numbered entities once; unknown names stay as they are written."""
-    # As the element of an array, the text is computed once however often it is referred to.
-    return F.get(F.transform(F.array(text), _decoded), 0)
+    return computed_once(text, _decoded)
 
 
 def text_of(html: Column | str) -> Column:

@@ -6,6 +6,7 @@ import io
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,7 @@ def test_parsers(spark, function):
 def test_entities_are_decoded_once_and_as_python_does(spark):
     texts = ["a&amp;lt;b", "&#39;&#x27;&apos;&quot;", "&euml;&hellip;&#128663;"]
     texts += ["R&D; &x &", "&#xD800;", "&amp;amp; &amp;", "plain"]
+    texts += ["&dollar;12&comma;345", *(f"&{name}" for name in html5 if name.endswith(";"))]
     check(spark, markup.decode_entities, {given: html.unescape(given) for given in texts})
 
 
@@ -112,6 +114,24 @@ def test_a_label_takes_only_its_own_value(spark):
     )
 
 
+@pytest.mark.parametrize("depth", [6, 7, 50, 300])
+def test_elements_nest_to_any_depth(spark, depth):
+    def nested(inner):
+        return "<DIV id=x><br>" * depth + inner + "</div >" * depth
+
+    label, value = '<div class="l">{}</div>'.format, '<div class="v">{}</div>'.format
+    cells = label(nested("A")) + nested(value("no")) + value(nested("$12,345") + "!")
+    page = f"</div><ul><li>1 < 2<li>b</ul>{nested(cells + label('B') + value(2))}<p>after"
+    check(
+        spark,
+        lambda given: markup.labelled_values(
+            markup.visible(given), Element("div", "l"), Element(marked="v")
+        ),
+        {page: [{"label": "A", "text": "$12,345!"}, {"label": "B", "text": "2"}]},
+    )
+    check(spark, lambda given: Element("li").first(markup.visible(given)), {page: "1 < 2"})
+
+
 def test_very_long_markup_is_read_whole(spark):
     page = f'<div class="hit">{"<div>x</div><b>&amp;</b>" * 50_000}end</div>'
     frame = local_frame(spark, [(page,)], "html string")
@@ -121,6 +141,7 @@ def test_very_long_markup_is_read_whole(spark):
 
 def test_only_a_whole_json_object_is_parsed(spark):
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', "{'a': 1}", '[{"a": 1}]', "", '{"a": {"b": 1}']
+    broken += ['{"a": 1},"total":5', '{"a": 1}}] junk', '{"a": 1}] junk', '{"a": 1},"0"', "{},{}"]
     cases = dict.fromkeys(broken, False) | {'\n{"a":\n1}\n': True, "{}": True}
     check(spark, lambda given: json_values.parse_object(given).isNotNull(), cases)
 
