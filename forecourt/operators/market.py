@@ -75,18 +75,24 @@ def time_to_sale(listings: DataFrame) -> DataFrame:
 
 
 def weekly_supply(listings: DataFrame) -> DataFrame:
-    """Per week of posting, from Monday: the new listings and their first asking prices."""
-    first = F.min(F.struct("scraped_datetime", "posted_datetime", "price"))
-    openings = (
-        _asking_prices(listings)
-        .where(F.col("posted_datetime").isNotNull())
-        .groupBy("used_car_id")
-        .agg(F.trunc(first["posted_datetime"], "week").alias("week"), first["price"].alias("price"))
-    )
-    boxes = Distribution.of(openings, "price", ["week"]).boxes()
-    return boxes.select(
-        "week", F.col("cars").alias("listings"), F.col("mean").alias("mean_price"), *QUARTILES
+    """Per week of first posting, from Monday: all new listings, and their first asking prices.
+
+    Listings that never show a posted date are counted under a null week. Those that never show a
+    price are counted too, and only left out of the mean and the quartiles.
+    """
+    moment, price = F.col("scraped_datetime"), F.col("price")
+    first_priced = F.min(F.when(price > 0, F.struct(moment.isNull(), moment, price)))
+    openings = spill(
+        listings.groupBy("used_car_id").agg(
+            F.trunc(F.min("posted_datetime"), "week").alias("week"),
+            first_priced["price"].alias("price"),
+        )
+    ).withColumn("week_name", or_unknown(F.col("week").cast("string")))
+    counts = openings.groupBy("week", "week_name").agg(
+        F.count("*").alias("listings"), F.avg(price.cast("double")).alias("mean_price")
     )
+    quartiles = Distribution.of(openings, "price", ["week_name"]).quantiles(QUARTILES)
+    return counts.join(quartiles, "week_name", "left").drop("week_name")
 
 
 def premium_trend(results: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import quoted
 from forecourt.functions.text import normalise, or_unknown
+from forecourt.operators.cleaning import is_complete
 from forecourt.operators.ordering import OrderedGroups
 from forecourt.session import local_frame
 
-# What no real listing shows, although the cleaning rules let it through.
+# What no real listing shows, and what no cleaning rule looks for.
 IMPLAUSIBLE = {
     "no_price": "price <= 0",
     "price_below_refund": "price > 0 AND price < dereg_value",
@@ -81,10 +82,17 @@ def category_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def implausible_scrapes(listings: DataFrame) -> DataFrame:
-    """One row per listing, scrape time and ``IMPLAUSIBLE`` finding."""
+    """One row per listing, scrape time and ``IMPLAUSIBLE`` finding.
+
+    ``reaches_training`` tells whether cleaning keeps a row that has the finding.
+    """
     findings = F.array(*(F.when(F.expr(rule), name) for name, rule in IMPLAUSIBLE.items()))
-    found = listings.select("used_car_id", "scraped_datetime", F.explode(findings).alias("finding"))
-    return found.where(F.col("finding").isNotNull()).distinct()
+    kept = is_complete(listings.columns) & F.col("active")
+    return (
+        listings.withColumn("finding", F.explode(F.array_compact(findings)))
+        .groupBy("used_car_id", "scraped_datetime", "finding")
+        .agg(F.bool_or(kept).alias("reaches_training"))
+    )
 
 
 def brand_cardinalities(listings: DataFrame) -> DataFrame:

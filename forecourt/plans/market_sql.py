@@ -32,11 +32,9 @@ FROM histories GROUP BY 1
 
 WEEKLY_LISTING_SUPPLY = """
 WITH openings AS (
-    SELECT date_trunc('week', posted_datetime)::DATE AS week, price::DOUBLE AS asked FROM used_car
-    WHERE scraped_datetime IS NOT NULL AND posted_datetime IS NOT NULL AND price > 0
-    QUALIFY row_number() OVER (
-        PARTITION BY used_car_id ORDER BY scraped_datetime, posted_datetime, price
-    ) = 1
+    SELECT date_trunc('week', min(posted_datetime))::DATE AS week,
+        first(price::DOUBLE ORDER BY scraped_datetime NULLS LAST, price) FILTER (price > 0) AS asked
+    FROM used_car GROUP BY used_car_id
 )
 SELECT week, count(*) AS listings, avg(asked) AS mean_price, quantile_cont(asked, 0.25) AS q1,
     quantile_cont(asked, 0.5) AS median, quantile_cont(asked, 0.75) AS q3

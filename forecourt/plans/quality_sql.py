@@ -53,18 +53,19 @@ SELECT *, row_count / (SELECT count(*) FROM used_car) AS share,
 FROM counts
 """
 
-IMPLAUSIBLE_LISTINGS = """
-SELECT DISTINCT used_car_id, scraped_datetime, finding FROM (
+IMPLAUSIBLE_LISTINGS = f"""
+SELECT used_car_id, scraped_datetime, finding, bool_or(kept) AS reaches_training FROM (
     UNPIVOT (
-        SELECT used_car_id, scraped_datetime, price <= 0 AS no_price,
+        SELECT used_car_id, scraped_datetime, {_COMPLETE} AND active AS kept,
+            price <= 0 AS no_price,
             price > 0 AND price < dereg_value AS price_below_refund,
             mileage <= 0 AS no_mileage, no_of_owners < 1 AS no_owner,
             year(registration_date) < manufactured_year AS registered_before_made,
             scraped_datetime < posted_datetime AS scraped_before_posted,
             updated_datetime < posted_datetime AS updated_before_posted
         FROM used_car
-    ) ON COLUMNS(* EXCLUDE (used_car_id, scraped_datetime)) INTO NAME finding VALUE holds
-) WHERE holds
+    ) ON COLUMNS(* EXCLUDE (used_car_id, scraped_datetime, kept)) INTO NAME finding VALUE holds
+) WHERE holds GROUP BY ALL
 """
 
 BRAND_ALIASES = f"""

@@ -44,6 +44,39 @@ def test_a_sale_counts_from_the_first_scrape_that_saw_it(spark, tmp_path):
     assert report.collect() == [("torvane", 4, 3, 0.75, 12.5, 15, 17.5)]
 
 
+def test_supply_counts_listings_without_a_price_a_time_or_a_date(spark, tmp_path):
+    scrapes = [
+        listing(1, price=0, scraped_datetime=START),
+        listing(1, price=10, scraped_datetime=START + timedelta(days=1)),
+        listing(1, price=99, scraped_datetime=None),
+        listing(2, price=30, scraped_datetime=None),
+        listing(3, price=None),
+        listing(4, price=None, posted_datetime=date(2025, 3, 3)),
+        listing(5, price=7, posted_datetime=None),
+    ]
+    supply = market.weekly_listing_supply(spark, write_tables(tmp_path, used_car=scrapes))
+    assert supply.orderBy("week").collect() == [
+        (None, 1, 7, 7, 7, 7),
+        (date(2025, 2, 24), 3, 20, 15, 20, 25),
+        (date(2025, 3, 3), 1, None, None, None, None),
+    ]
+
+
+def test_implausible_scrapes_say_whether_they_reach_training(spark, tmp_path):
+    scrapes = [
+        listing(1),
+        listing(2, mileage=0),
+        listing(3, no_of_owners=0, active=False),
+        listing(4, price=100, color=None),
+    ]
+    found = quality.implausible_listings(spark, write_tables(tmp_path, used_car=scrapes))
+    assert sorted(found.drop("scraped_datetime").collect()) == [
+        (2, "no_mileage", True),
+        (3, "no_owner", False),
+        (4, "price_below_refund", False),
+    ]
+
+
 def test_the_premium_trend_takes_revisions_and_skips_gaps(spark, tmp_path):
     def result(key, month, premium, loaded=START, vehicle_class="A"):
         bidding = {"coe_id": key, "month": date(2025, month, 1), "vehicle_class": vehicle_class}
