@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -62,17 +64,24 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unchosen
 
 
+def _own_temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="forecourt-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors share one disk, falls back to a temporary folder.
+    Only a session that runs in a single process falls back to a temporary folder of its own,
+    which is removed when the program ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="forecourt-"))
+        context.setCheckpointDir(configured or _own_temporary_folder())
     return configured or context.getCheckpointDir()
 
 

@@ -1,18 +1,23 @@
 """Parquet tables that stay readable whenever a job stops.
 
-A table is a folder of parts. Each write goes into a new part and ends by creating that part's
-marker file in ``_published``; readers see only parts with a marker. No data is renamed,
-overwritten or deleted, so this also holds on object stores. One job at a time may write to a table.
+A table is a folder of parts. Each write goes into a new part and ends by creating the next numbered
+marker file in ``_published``; readers see only parts with a marker. No data is renamed, overwritten
+or deleted, so this also holds on object stores. One job at a time may write to a table.
+
+A stream adds a part every minute for months, so no write or read lists the parts: the latest marker
+is found by bisection, a label by its own folder in ``_labels``, and the rows by the short list of
+segments that the latest marker holds.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +27,10 @@ from forecourt.session import local_frame
 from forecourt.sources import files
 
 MARKERS = "_published"
+LABELS = "_labels"
+
+# This many segments of one tier are merged into one of the next.
+MERGE_EVERY = 16
 
 
 class NotPublished(LookupError):
@@ -39,6 +48,21 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+class Segment(NamedTuple):
+    """Parquet files of a table. Adopted ones have a full path and no tier, and are never merged."""
+
+    path: str
+    tier: int | None
+
+
+def _marker(root: str, number: int) -> str:
+    return f"{root}/{MARKERS}/{number:010d}.json"
+
+
+def _locations(root: str, segments: list[Segment]) -> list[str]:
+    return [path if tier is None else f"{root}/{path}" for path, tier in segments]
+
+
 @dataclass(frozen=True)
 class Part:
     """One write: a folder named ``<number>.<label>.<attempt>``."""
@@ -57,15 +81,10 @@ class Part:
         """Which run or batch wrote the part."""
         return self.name.split(".")[1]
 
-    @property
-    def marker(self) -> str:
-        """The file whose existence makes the part visible."""
-        return f"{self.root}/{MARKERS}/{self.name}.json"
-
     @cached_property
     def facts(self) -> dict[str, Any]:
         """What the writer recorded when it published the part."""
-        return files.read_json(self.spark, self.marker)
+        return files.read_json(self.spark, _marker(self.root, self.number))["facts"]
 
     def path(self, item: str = "rows") -> str:
         """Where an item of this part lies."""
@@ -73,7 +92,9 @@ class Part:
 
     def publish(self, **facts: Any) -> Part:
         """Make everything written into this part visible, at once."""
-        files.write_json(self.spark, self.marker, facts)
+        files.write_json(self.spark, f"{self.root}/{LABELS}/{self.label}/{self.name}.json", {})
+        marker = {"name": self.name, "facts": facts}
+        files.write_json(self.spark, _marker(self.root, self.number), marker)
         return self
 
     def publish_rows(self, rows: DataFrame, /, **facts: Any) -> Part:
@@ -86,29 +107,54 @@ class Part:
         return StructType.fromJson(self.facts["schema"])
 
     def read(self) -> DataFrame:
-        """The part's rows."""
+        """The part's own rows."""
         return self.spark.read.schema(self.schema()).parquet(self.path())
 
+    def segments(self) -> list[Segment]:
+        """What the table consisted of once this part was published."""
+        return [Segment(*each) for each in self.facts.get("segments", [(f"{self.name}/rows", 0)])]
+
+    def snapshot(self, schema: StructType | None = None) -> DataFrame:
+        """All rows of the table as of this part."""
+        reader = self.spark.read.schema(schema or self.schema())
+        return reader.parquet(*_locations(self.root, self.segments()))
+
 
 class Versions:
-    """Something that each write replaces as a whole: the latest part is the one that counts."""
+    """The parts of something that jobs replace or add to; the latest is the one that counts."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    def _is_free(self, number: int) -> bool:
+        return not files.exists(self.spark, _marker(self.root, number))
+
+    def _numbered(self, number: int) -> Part:
+        return self.named(files.read_json(self.spark, _marker(self.root, number))["name"])
+
+    def count(self) -> int:
+        """How many parts have been published."""
+        free = 1
+        while not self._is_free(free):
+            free *= 16
+        return bisect_left(range(1, free), True, key=self._is_free)
+
     def parts(self) -> list[Part]:
-        """The published parts, oldest first."""
-        names = files.names_in(self.spark, f"{self.root}/{MARKERS}")
-        return [self.named(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        """The whole history, oldest part first."""
+        return [self._numbered(number + 1) for number in range(self.count())]
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self.parts())
+        return not self._is_free(1)
 
     def find(self, label: str) -> Part | None:
         """The published part with this label, if there is one."""
-        return next((part for part in self.parts() if part.label == label), None)
+        for name in files.names_in(self.spark, f"{self.root}/{LABELS}/{label}"):
+            attempt = self.named(name.removesuffix(".json"))
+            if not self._is_free(attempt.number) and self._numbered(attempt.number) == attempt:
+                return attempt
+        return None
 
     def named(self, name: str) -> Part:
         """The part that another part's facts refer to by name."""
@@ -116,17 +162,15 @@ class Versions:
 
     def latest(self) -> Part:
         """The part published last."""
-        parts = self.parts()
-        if not parts:
+        if not self.exists():
             raise NotPublished(f"nothing has been published in {self.root}")
-        return parts[-1]
+        return self._numbered(self.count())
 
     def begin(self, label: str = "version") -> Part:
         """A new part, which stays invisible until it is published."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        number = max((part.number for part in self.parts()), default=0) + 1
-        return Part(self.spark, self.root, f"{number:010d}.{label}.{uuid.uuid4().hex[:12]}")
+        return self.named(f"{self.count() + 1:010d}.{label}.{uuid.uuid4().hex[:12]}")
 
     def replace(self, rows: DataFrame, /, **facts: Any) -> Part:
         """Publish these rows as the new version."""
@@ -134,18 +178,30 @@ class Versions:
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        return self.latest().read()
+        return self.latest().snapshot()
 
 
 class AppendTable:
-    """A table that grows by labelled batches, each of which is appended at most once."""
+    """A table that grows by labelled batches, each of which is appended at most once.
 
-    ADOPTED = "adopted"
+    Batches are merged in tiers, like the digits of a counter. Both the number of segments and how
+    often a row is rewritten therefore grow only with the logarithm of the number of batches.
+    ``arrange`` is applied to the rows of each merge.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | None = None,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge_every: int = MERGE_EVERY,
+    ):
         self.spark = spark
         self.batches = Versions(spark, root)
         self.schema = schema
+        self.arrange = arrange
+        self.merge_every = merge_every
 
     def create(self) -> bool:
         """Create the table empty unless it exists, and tell whether it was created."""
@@ -158,37 +214,44 @@ class AppendTable:
         """Start a new table from existing Parquet files, which are read in place, never written."""
         if self.batches.exists():
             raise FileExistsError(f"{self.batches.root} already holds a table")
-        self.batches.begin(self.ADOPTED).publish(location=files.absolute(self.spark, path))
+        adopted = Segment(files.absolute(self.spark, path), None)
+        self.batches.begin("adopted").publish(segments=[adopted])
 
     def append(
-        self, rows: DataFrame, label: str, ledger: DataFrame | None = None, **facts: Any
+        self,
+        rows: DataFrame,
+        label: str,
+        attachments: Mapping[str, DataFrame] | None = None,
+        **facts: Any,
     ) -> Part:
         """Append a batch, unless one with this label is there; either way, return its part.
 
-        A ``ledger`` lists the inputs that the batch used up and is published together with it.
+        ``attachments``, such as the inputs that the batch used up, are published together with it.
         """
         if done := self.batches.find(label):
             return done
         if self.schema is not None:
             rows = conform(rows, self.schema)
+        earlier = self.batches.latest().segments() if self.batches.exists() else []
         part = self.batches.begin(label)
-        if ledger is not None:
-            ledger.write.parquet(part.path("ledger"))
-        return part.publish_rows(rows, **facts)
-
-    def ledger(self, label_prefix: str, schema: str) -> DataFrame:
-        """The ledgers of all batches whose label starts with this prefix."""
-        parts = [part for part in self.batches.parts() if part.label.startswith(label_prefix)]
-        if not parts:
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(part.path("ledger") for part in parts))
+        for item, frame in {**(attachments or {}), "rows": rows}.items():
+            frame.write.parquet(part.path(item))
+        segments = self._merged([*earlier, Segment(f"{part.name}/rows", 0)], part, rows.schema)
+        return part.publish(schema=rows.schema.jsonValue(), segments=segments, **facts)
+
+    def _merged(self, segments: list[Segment], part: Part, schema: StructType) -> list[Segment]:
+        kept, newest = segments[: -self.merge_every], segments[-self.merge_every :]
+        tier = newest[-1].tier
+        if [segment.tier for segment in newest] != [tier] * self.merge_every:
+            return segments
+        item = f"tier-{tier + 1}"
+        rows = self.spark.read.schema(schema).parquet(*_locations(part.root, newest))
+        self.arrange(rows).write.parquet(part.path(item))
+        return self._merged([*kept, Segment(f"{part.name}/{item}", tier + 1)], part, schema)
 
     def locations(self) -> list[str]:
         """The Parquet paths that make up the table."""
-        parts = self.batches.parts()
-        if not parts:
-            raise NotPublished(f"{self.batches.root} holds no table")
-        return [p.facts["location"] if p.label == self.ADOPTED else p.path() for p in parts]
+        return _locations(self.batches.root, self.batches.latest().segments())
 
     def fingerprint(self) -> str:
         """Identifies the table's present content."""
@@ -196,16 +259,14 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows appended so far; later appends do not change the returned DataFrame."""
-        schema = self.schema or self.batches.latest().schema()
-        return self.spark.read.schema(schema).parquet(*self.locations())
+        return self.batches.latest().snapshot(self.schema)
 
 
 class UpsertTable:
     """A table with one row per key that takes frequent, small changes.
 
-    An upsert writes only the changed rows, so it costs as much as the batch, not as the table.
-    Readers settle competing rows with ``resolve``. Every ``fold_every``-th upsert writes the
-    resolved table instead, which bounds what they have to merge.
+    An upsert appends only the changed rows, so it costs as much as the batch, not as the table.
+    Readers, and the merges of recent batches, settle competing rows with ``resolve``.
     """
 
     def __init__(
@@ -213,36 +274,15 @@ class UpsertTable:
         spark: SparkSession,
         root: str,
         resolve: Callable[[DataFrame], DataFrame],
-        fold_every: int = 16,
+        merge_every: int = MERGE_EVERY,
     ):
-        self.spark = spark
-        self.batches = Versions(spark, root)
+        self.changes = AppendTable(spark, root, arrange=resolve, merge_every=merge_every)
         self.resolve = resolve
-        self.fold_every = fold_every
-
-    def _live_parts(self) -> list[Part]:
-        live = []
-        for part in reversed(self.batches.parts()):
-            live.append(part)
-            if part.facts["whole"]:
-                break
-        return live
-
-    def _scan(self, parts: list[Part]) -> DataFrame:
-        if not parts:
-            raise NotPublished(f"{self.batches.root} holds no table")
-        return self.spark.read.schema(parts[0].schema()).parquet(*(part.path() for part in parts))
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Apply a batch of changed rows, unless one with this label has been applied."""
-        if self.batches.find(label):
-            return
-        live = self._live_parts()
-        whole = len(live) >= self.fold_every
-        if whole:
-            changes = self.resolve(self._scan(live).unionByName(changes))
-        self.batches.begin(label).publish_rows(changes, whole=whole)
+        self.changes.append(changes, label)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.resolve(self._scan(self._live_parts()))
+        return self.resolve(self.changes.read())

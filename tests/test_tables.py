@@ -20,8 +20,9 @@ from forecourt.session import (
     spill,
     together,
 )
+from forecourt.sources import files
 from forecourt.sources.csv_files import land_csv, read_csv, write_csv
-from forecourt.sources.tables import NotPublished, UpsertTable
+from forecourt.sources.tables import MARKERS, AppendTable, NotPublished, UpsertTable
 from forecourt.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, listing
 
@@ -70,12 +71,42 @@ def test_upserts_give_the_same_rows_before_and_after_folding(spark, warehouse):
     def newest(rows):
         return latest_per_key(rows, ["key"], ["version"])
 
-    table, expected = UpsertTable(spark, warehouse.path("state"), newest, fold_every=2), {}
+    table, expected = UpsertTable(spark, warehouse.path("state"), newest, merge_every=2), {}
     for number, changes in enumerate([{1: 5, 2: 1}, {1: 3}, {2: 4, 3: 1}, {3: 2}, {}]):
         table.upsert(local_frame(spark, changes.items(), "key int, version int"), f"b{number}")
         expected |= {key: max(version, expected.get(key, 0)) for key, version in changes.items()}
         assert dict(table.read().collect()) == expected
-    assert [part.facts["whole"] for part in table.batches.parts()].count(True) == 2
+    assert [segment.tier for segment in table.changes.batches.latest().segments()] == [2, 0]
+
+
+def test_merging_keeps_every_row_and_leaves_adopted_files_alone(spark, tmp_path):
+    spark.range(100, 103).write.parquet(str(tmp_path / "given"))
+    table = AppendTable(spark, str(tmp_path / "table"), merge_every=3)
+    table.adopt(str(tmp_path / "given"))
+    parts = [table.append(spark.range(n, n + 1, 1, 1), f"batch-{n}") for n in range(10)]
+    assert [segment.tier for segment in parts[-1].segments()] == [None, 2, 0]
+    assert sorted(row.id for row in table.read().collect()) == [*range(10), 100, 101, 102]
+    assert (parts[4].read().count(), parts[4].snapshot().count()) == (1, 8)
+
+
+def test_file_requests_per_batch_stay_flat_over_hundreds_of_batches(warehouse, monkeypatch):
+    versions, requests, locate = warehouse.versions("log"), [], files._locate
+    monkeypatch.setattr(files, "_locate", lambda *args: requests.append(args[1]) or locate(*args))
+    for number in range(300):
+        requests.clear()
+        assert not versions.find(f"batch-{number}")
+        versions.begin(f"batch-{number}").publish(number=number)
+        assert len(requests) < 25 and not any(path.endswith(MARKERS) for path in requests)
+    assert versions.latest().facts == {"number": 299}
+    assert versions.find("batch-7").facts == {"number": 7}
+
+
+def test_a_label_counts_only_once_its_marker_is_there(warehouse):
+    versions = warehouse.versions("log")
+    slower, faster = versions.begin("slower"), versions.begin("faster").publish()
+    with pytest.raises(FileExistsError):
+        slower.publish()
+    assert versions.find("slower") is None and versions.parts() == [faster]
 
 
 def test_csv_gives_back_every_text_exactly(spark, tmp_path):
@@ -125,7 +156,8 @@ def test_defaults_give_way_to_the_sessions_own_settings(spark):
     assert (session.conf.get("chosen"), session.conf.get("open")) == ("mine", "default")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
