@@ -4,7 +4,8 @@ Spark ML keeps its centres dense and on one machine, ``k`` times the vocabulary,
 at a time. The vocabulary of word pairs grows with the data, and the elbow curve needs ninety fits.
 So here the centres are a sparse table of ``(k, cluster, term, value)``. A Lloyd step sends each
 bounded block of points the centre values of its own terms, picks the nearest centres there, and
-adds up the blocks' shares of the new centres.
+adds up the blocks' shares of the new centres. The first centres come from all points by k-means||
+(Bahmani and others, 2012).
 
 Every point has one extra term, ``_BIAS``, of weight 1. Summed over a cluster, it counts the cars.
 In a centre it holds minus half the squared length, so the nearest centre is simply the one with
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +26,24 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.names import tfidf
 from forecourt.operators.sampling import uniform_draw
-from forecourt.session import checkpoint, local_frame, spill
+from forecourt.session import checkpoint, local_frame, lookup, spill
 
 # About how many term weights one block of points holds.
 BLOCK_ENTRIES = 250_000
-# The first centres are chosen among at least this many sampled points, and four per centre.
-SEED_CANDIDATES = 4096
-MAX_STEPS = 30
+# A block is sent once for at most this many cluster counts.
+COUNTS_PER_TASK = 12
+# A term that more blocks than this need is joined once per so many blocks, in different tasks.
+BLOCKS_PER_SALT = 32
+# Seeding draws about this many candidates per centre from all points, so many times.
+OVERSAMPLING = 2
+SEEDING_PASSES = 3
 # A clustering is finished once a step lowers its inertia by less than this share.
 TOLERANCE = 2e-3
 
 _BIAS = -(2**63)
 _POINTS_AT_A_TIME = 512
 _DENSE_SHARE = 0.005
+_DIGITS = 10
 
 
 @dataclass(frozen=True)
@@ -87,29 +94,38 @@ def _dot_products(
 
 
 def _nearest_in_block(points: pa.Table, centres: pa.Table) -> pa.Table:
-    """Add the nearest ``cluster`` to each point of a block."""
+    """Add the nearest ``cluster``, and the squared ``gap`` to it, to each point of a block."""
     centres = centres.sort_by("term")
     clusters, owners = np.unique(centres["cluster"].to_numpy(), return_inverse=True)
     vectors = (centres["term"].to_numpy(), owners, centres["value"].to_numpy(), len(clusters))
-    nearest = [
-        _dot_products(points.slice(start, _POINTS_AT_A_TIME), *vectors).argmax(axis=1)
-        for start in range(0, len(points), _POINTS_AT_A_TIME)
-    ]
-    return points.append_column("cluster", pa.array(clusters[np.concatenate(nearest)]))
+    nearest, closeness = [], []
+    for start in range(0, len(points), _POINTS_AT_A_TIME):
+        # Rounding keeps ties, which sums taken in another order would break in different ways.
+        products = _dot_products(points.slice(start, _POINTS_AT_A_TIME), *vectors).round(_DIGITS)
+        nearest.append(products.argmax(axis=1))
+        closeness.append(products.max(axis=1))
+    rows, _, weights = _entries(points)
+    gaps = np.bincount(rows, weights**2) - 1 - 2 * np.concatenate(closeness)
+    members = points.append_column("cluster", pa.array(clusters[np.concatenate(nearest)]))
+    return members.append_column("gap", pa.array(gaps.round(_DIGITS - 1).clip(min=0)))
 
 
 def _sums_in_block(points: pa.Table, centres: pa.Table) -> pa.Table:
-    """A block's share of the new centres: its points' terms, summed per nearest cluster."""
-    members = _nearest_in_block(points, centres)
-    rows, terms, weights = _entries(members)
-    cells = members.select(["k", "cluster"]).take(rows).append_column("term", pa.array(terms))
-    weighted = cells.append_column("total", pa.array(weights * members["cars"].to_numpy()[rows]))
-    sums = weighted.group_by(cells.column_names, use_threads=False).aggregate([("total", "sum")])
-    return sums.rename_columns(weighted.column_names)
+    """For each ``k``, a block's share of the new centres: its points' terms summed per cluster."""
+    rows, terms, weights = _entries(points)
+    totals = weights * points["cars"].to_numpy()[rows]
+    shares = []
+    for k in np.unique(centres["k"]):
+        members = _nearest_in_block(points, centres.filter(centres["k"].to_numpy() == k))
+        keys = {"k": np.full(len(rows), k), "cluster": members["cluster"].take(rows), "term": terms}
+        cells = pa.table({**keys, "total": totals})
+        sums = cells.group_by(list(keys), use_threads=False).aggregate([("total", "sum")])
+        shares.append(sums.rename_columns(cells.column_names))
+    return pa.concat_tables(shares)
 
 
 def _spread_out(sample: pa.Table, mass: np.ndarray, count: int, seed: int) -> list[int]:
-    """Greedy k-means++ on a bounded sample; the first ``k`` choices start a fit for any ``k``."""
+    """Greedy k-means++ on the candidates; the first ``k`` choices start a fit for any ``k``."""
     rows, terms, weights = _entries(sample)
     order = np.argsort(terms, kind="stable")
     vectors = (terms[order], rows[order], weights[order], len(sample))
@@ -161,10 +177,14 @@ def _for_each_k(frame: DataFrame, counts: Sequence[int]) -> DataFrame:
 
 
 class NameClustering:
-    """Clusters cars by their names. Names with equal vectors are one point, weighted by cars."""
+    """Clusters cars by their names, once for each of the cluster ``counts``.
 
-    def __init__(self, names: DataFrame, seed: int):
+    Names with equal vectors are one point, weighted by cars.
+    """
+
+    def __init__(self, names: DataFrame, counts: Sequence[int], seed: int):
         self.spark = names.sparkSession
+        self.counts = list(counts)
         self.seed = seed
         self.names = spill(self._vectors(checkpoint(names.select("name", "cars"))))
         merged = self.names.groupBy("point").agg(
@@ -176,7 +196,10 @@ class NameClustering:
             F.zeroifnull(F.sum(F.size("terms"))),
             F.zeroifnull(F.sum(F.when(F.size("terms") > 1, F.col("cars")))),
         ).first()
-        self.blocks = max(1, math.ceil(entries / BLOCK_ENTRIES))
+        cores = self.spark.sparkContext.defaultParallelism
+        # A task takes one block for one bundle of cluster counts, and every core gets a task.
+        self.bundles = min(len(counts), max(cores, math.ceil(len(counts) / COUNTS_PER_TASK)))
+        self.blocks = max(math.ceil(cores / self.bundles), math.ceil(entries / BLOCK_ENTRIES))
         self.points = points.withColumn("block", F.pmod(F.hash("point"), self.blocks))
 
     @staticmethod
@@ -196,36 +219,83 @@ class NameClustering:
             with_bias("weight", 1.0).alias("weights"),
         )
 
-    def _first_sums(self, counts: Sequence[int]) -> DataFrame:
-        """Single-point clusters to start from, chosen in a sample drawn in proportion to cars."""
-        limit = max(SEED_CANDIDATES, 4 * max(counts))
-        priority = F.col("cars") / (1 - uniform_draw(["point"], self.seed))
-        drawn = self.points.withColumn("priority", priority).orderBy(F.desc("priority"), "point")
-        sample = drawn.limit(limit).toArrow()
-        seeds = []
-        if len(sample):
-            # In priority sampling, a drawn point stands for at least the lowest priority drawn.
-            floor = sample["priority"][-1].as_py() if len(sample) == limit else 0
-            mass = np.maximum(sample["cars"].to_numpy(), floor)
-            seeds = sample.take(_spread_out(sample, mass, max(counts), self.seed)).to_pylist()
-        members = local_frame(
-            self.spark,
-            [(cluster, 1, seed["terms"], seed["weights"]) for cluster, seed in enumerate(seeds)],
-            "cluster int, cars long, terms array<long>, weights array<double>",
+    def _single_point_sums(self, points: pa.Table, counts: Sequence[int]) -> DataFrame:
+        """For each count, clusters that hold one of these points each."""
+        numbered = points.select(["terms", "weights"]).append_column(
+            "cluster", pa.array(np.arange(len(points), dtype=np.int32))
         )
-        return _cluster_sums(_for_each_k(members, counts).where("cluster < k"))
+        members = self.spark.createDataFrame(numbered).withColumn("cars", F.lit(1))
+        return _cluster_sums(_for_each_k(members, counts))
+
+    def _first_sums(self) -> DataFrame:
+        """Single-point clusters to start from.
+
+        Each pass draws candidates from all points, in proportion to their cars and their gap to the
+        candidates so far. The seeds are chosen among these, weighted by the cars nearest to each.
+        """
+        most = max(self.counts)
+        members, candidates = self.points.withColumn("gap", F.lit(1.0)), []
+        for number in range(SEEDING_PASSES):
+            cost = F.col("cars") * F.col("gap")
+            total = members.agg(F.zeroifnull(F.sum(cost))).first()[0]
+            lucky = uniform_draw(["point"], self.seed + number) * total < OVERSAMPLING * most * cost
+            drawn = members.where(lucky).select("point", "terms", "weights").toArrow()
+            if not len(drawn) and not candidates:
+                drawn = members.select(*drawn.column_names).orderBy("point").limit(1).toArrow()
+            if len(drawn) or not candidates:
+                candidates.append(drawn.sort_by("point"))
+                sample = pa.concat_tables(candidates)
+                members = self._members(self._single_point_sums(sample, [most]), most)
+        cars = dict(members.groupBy("cluster").agg(F.sum("cars")).collect())
+        sample = sample.take(pa.array(sorted(cars), pa.int32()))
+        mass = np.array([cars[candidate] for candidate in sorted(cars)])
+        chosen = _spread_out(sample, mass, most, self.seed) if cars else []
+        seeds = sample.take(pa.array(chosen, pa.int32()))
+        return self._single_point_sums(seeds, self.counts).where("cluster < k")
+
+    @cached_property
+    def _routes(self) -> DataFrame:
+        """The ``blocks`` that use each term, at most ``BLOCKS_PER_SALT`` in a row.
+
+        A term that few blocks use has one row, with the ``salt`` -1.
+        """
+        uses = spill(_exploded(self.points).select("block", "term").distinct())
+        common = uses.groupBy("term").count().where(F.col("count") > BLOCKS_PER_SALT)
+        salt = F.nvl2("count", F.floor(F.col("block") / BLOCKS_PER_SALT), F.lit(-1))
+        salted = lookup(uses, common, ["term"], "left").groupBy("term", salt.alias("salt"))
+        return spill(salted.agg(F.collect_list("block").alias("blocks")))
+
+    @cached_property
+    def _salts(self) -> DataFrame:
+        salted = self._routes.where("salt >= 0").groupBy("term")
+        return spill(salted.agg(F.collect_list("salt").alias("salts")))
 
     def _blocks(self, sums: DataFrame, counts: Sequence[int]) -> PandasCogroupedOps:
-        """For each cluster count, every block of points beside the centre values that it needs."""
-        points = _for_each_k(self.points, counts)
+        """For each bundle of cluster counts, every block beside the centre values that it needs."""
         centres = _centres(sums.where(F.col("k").isin(*counts)))
         if self.blocks == 1:
             centres = centres.withColumn("block", F.lit(0))
         else:
-            needed = _for_each_k(_exploded(self.points).select("block", "term").distinct(), counts)
-            centres = centres.join(needed.hint("merge"), ["k", "term"])
-        sent = centres.withColumnsRenamed({"k": "to_k", "block": "to_block"})
-        return points.groupBy("k", "block").cogroup(sent.groupBy("to_k", "to_block"))
+            centres = (
+                centres.join(self._salts, "term", "left")
+                .withColumn("salt", F.explode(F.coalesce("salts", F.lit([-1]))))
+                .join(self._routes, ["term", "salt"])
+                .select(*centres.columns, F.explode("blocks").alias("block"))
+            )
+        bundles = min(self.bundles, len(counts))
+        bundle = F.array_position(F.lit(list(counts)), F.col("k")).cast("int") % bundles
+        sent = centres.withColumn("to_task", F.col("block") * bundles + bundle).drop("block")
+        first = F.col("block") * bundles
+        points = self.points.withColumn("task", F.explode(F.sequence(first, first + bundles - 1)))
+        # A stated count keeps Spark from merging these tasks, whose input is small for their work.
+        tasks = self.blocks * bundles
+        by_task = points.repartition(tasks, "task").groupBy("task")
+        return by_task.cogroup(sent.repartition(tasks, "to_task").groupBy("to_task"))
+
+    def _members(self, sums: DataFrame, count: int) -> DataFrame:
+        """Every point with its nearest ``cluster`` and its ``gap``."""
+        schema = f"{self.points.schema.toDDL()}, task int, cluster int, gap double"
+        return spill(self._blocks(sums, [count]).applyInArrow(_nearest_in_block, schema))
 
     def _step(self, sums: DataFrame, counts: Sequence[int]) -> DataFrame:
         """The clusters' sums after every point has moved to its nearest centre."""
@@ -239,11 +309,11 @@ class NameClustering:
         per_k = _cluster_sizes(sums).groupBy("k").agg(F.count("*"), explained).collect()
         return {k: Fit(used, max(0.0, self.total_square - part)) for k, used, part in per_k}
 
-    def _converge(self, counts: Sequence[int]) -> tuple[dict[int, Fit], DataFrame]:
-        """Run Lloyd steps on all unfinished counts; return the fits and the last step's sums."""
+    def _converge(self) -> tuple[dict[int, Fit], DataFrame]:
+        """Run Lloyd steps until every count is finished; return the fits and the last sums."""
         fits: dict[int, Fit] = {}
-        sums, unfinished = self._first_sums(counts), list(counts)
-        for _ in range(MAX_STEPS):
+        sums, unfinished = self._first_sums(), self.counts
+        while unfinished:
             sums = self._step(sums, unfinished)
             latest = self._fits(sums)
             unfinished = [
@@ -252,8 +322,6 @@ class NameClustering:
                 if k not in fits or fit.inertia < (1 - TOLERANCE) * fits[k].inertia
             ]
             fits |= latest
-            if not unfinished:
-                break
         return fits, sums
 
     def total_scatter(self) -> float:
@@ -261,20 +329,20 @@ class NameClustering:
         everything = self.points.withColumns({"k": F.lit(1), "cluster": F.lit(0)})
         return self._fits(_cluster_sums(everything)).get(1, Fit(0, 0.0)).inertia
 
-    def elbow(self, counts: Sequence[int]) -> DataFrame:
+    def elbow(self) -> DataFrame:
         """The inertia reached with each number of clusters."""
-        fits, _ = self._converge(counts)
+        fits, _ = self._converge()
         scatter = self.total_scatter()
-        outcomes = ((k, fits.get(k, Fit(0, 0.0))) for k in counts)
+        outcomes = ((k, fits.get(k, Fit(0, 0.0))) for k in self.counts)
         rows = [(k, fit.clusters_used, min(fit.inertia, scatter), scatter) for k, fit in outcomes]
         schema = "k int, clusters_used int, inertia double, total_scatter double"
         return local_frame(self.spark, rows, schema)
 
-    def clusters(self, count: int) -> DataFrame:
+    def clusters(self) -> DataFrame:
         """Each name's cluster, and its squared distance to the mean of that cluster's cars."""
-        _, sums = self._converge([count])
-        schema = f"{self.points.schema.toDDL()}, k int, cluster int"
-        members = spill(self._blocks(sums, [count]).applyInArrow(_nearest_in_block, schema))
+        (count,) = self.counts
+        _, sums = self._converge()
+        members = self._members(sums, count).withColumn("k", F.lit(count))
         means = spill(_centres(_cluster_sums(members)))
         weight = F.col("weight")
         share = F.when(_is_bias(), 0.0).otherwise(weight * weight) - 2 * weight * F.col("value")

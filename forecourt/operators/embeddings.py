@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,8 +10,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import predict_batch_udf, vector_to_array
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -25,10 +23,6 @@ DEFAULT_SIZE = 16
 # Word vectors up to this size are sent to every executor; larger ones are joined.
 BROADCAST_BYTES = 64 * 2**20
 
-# Word2Vec holds its whole vocabulary in every task, so rarer words beyond this are not learned.
-MAX_LEARNED_WORDS = 1_000_000
-NAMES_PER_LEARNER = 20_000
-
 
 class Encoder(Protocol):
     """Turns normalised names into vectors of one size; ``version`` changes when they do."""
@@ -122,7 +116,9 @@ class WordVectors:
             .drop("total", "length")
         )
 
+    @cached_property
     def _embedding_in_place(self) -> Column:
+        """Kept with the encoder, so that a stream sends the vectors to the executors only once."""
         table = self.table.select("word", "weights").toArrow()
         weights = pc.list_flatten(table["weights"]).to_numpy().reshape(-1, self.size)
         shared = self.table.sparkSession.sparkContext.broadcast(
@@ -138,7 +134,7 @@ class WordVectors:
     def embed(self, rows: DataFrame) -> DataFrame:
         """Add ``embedding``: without a shuffle if the vectors are small, else by joins."""
         if (self._extent.bytes or 0) <= BROADCAST_BYTES:
-            return rows.withColumn("embedding", self._embedding_in_place())
+            return rows.withColumn("embedding", self._embedding_in_place)
         return _per_distinct_name(rows, self.encode_names)
 
 
@@ -163,34 +159,35 @@ class TextModel:
         return _per_distinct_name(rows, lambda names: names.withColumn("embedding", encode("name")))
 
 
-def _least_count_to_learn(sentences: DataFrame) -> int | None:
-    """The lowest word count that keeps the vocabulary in bounds; None if no word qualifies."""
-    counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-    # N words in all can have at most sqrt(2N) different counts.
-    by_count = counts.groupBy(F.col("count").alias("uses")).count().collect()
-    least, learned = None, 0
-    for uses, how_many in sorted(by_count, reverse=True):
-        learned += how_many
-        if learned > MAX_LEARNED_WORDS:
-            break
-        least = uses
-    return least
+def learn_word_vectors(names: DataFrame, seed: int, size: int = DEFAULT_SIZE) -> DataFrame:
+    """Learn a table for ``WordVectors`` from distinct names and their ``cars``, by random indexing.
 
+    Every word has a signature drawn by hash, and a name's context is the sum of its words'. A
+    word's vector points from the mean context of all words to its own, so words that occur with the
+    same others lie close. That is one aggregation, in whole numbers: it learns every word, keeps no
+    vocabulary in one place, and does not depend on partitions.
+    """
 
-def learn_word_vectors(names: DataFrame, seed: int, size: int = DEFAULT_SIZE) -> DataFrame:
-    """Learn a table for ``WordVectors`` from a column ``name``, with skip-gram Word2Vec."""
-    sentences = spill(names.select(words("name").alias("words")))
-    least_count = _least_count_to_learn(sentences)
-    if least_count is None:
-        return names.sparkSession.createDataFrame([], "word string, weights array<float>")
-    cores = names.sparkSession.sparkContext.defaultParallelism
-    learner = Word2Vec(
-        inputCol="words",
-        vectorSize=size,
-        minCount=least_count,
-        numPartitions=min(cores, math.ceil(sentences.count() / NAMES_PER_LEARNER)),
-        maxIter=3,
-        seed=seed,
+    def context(place: int) -> Column:
+        def plus_signature(total: Column, word: Column) -> Column:
+            return total + F.shiftright(F.xxhash64(F.lit(seed), F.lit(place), word), 56)
+
+        return F.aggregate("words", F.lit(0).cast("long"), plus_signature)
+
+    values = [f"value_{place}" for place in range(size)]
+    contexts = names.withColumn("words", words("name")).select(
+        "words", "cars", *((F.col("cars") * context(p)).alias(v) for p, v in enumerate(values))
+    )
+    totals = [F.sum(name).alias(name) for name in ("cars", *values)]
+    sums = spill(contexts.withColumn("word", F.explode("words")).groupBy("word").agg(*totals))
+    overall = sums.agg(*totals).first()
+    centred = F.array(
+        *(F.col(name) / F.col("cars") - F.lit(overall[name]) / overall.cars for name in values)
+    )
+    length = F.sqrt(F.aggregate("centred", F.lit(0.0), lambda total, value: total + value * value))
+    # A word whose context is exactly the mean, as with a single name, gets a fixed direction.
+    unit = F.transform(
+        "centred", lambda value: F.coalesce(F.try_divide(value, "length"), F.lit(size**-0.5))
     )
-    vectors = learner.fit(sentences).getVectors()
-    return vectors.select("word", vector_to_array("vector", "float32").alias("weights"))
+    measured = sums.withColumn("centred", centred).withColumn("length", length)
+    return measured.select("word", unit.cast("array<float>").alias("weights"))

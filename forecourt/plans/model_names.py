@@ -48,12 +48,12 @@ def model_name_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model names grouped into 375 clusters by k-means on their TF-IDF vectors."""
-    return NameClustering(_names(spark, data_dir), SEED).clusters(NAME_CLUSTERS)
+    return NameClustering(_names(spark, data_dir), [NAME_CLUSTERS], SEED).clusters()
 
 
 def model_name_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k-means inertia of the model names for 100 to 990 clusters."""
-    return NameClustering(_names(spark, data_dir), SEED).elbow(ELBOW_CLUSTER_COUNTS)
+    return NameClustering(_names(spark, data_dir), ELBOW_CLUSTER_COUNTS, SEED).elbow()
 
 
 def embedding_projection(spark: SparkSession, data_dir: str) -> DataFrame:
