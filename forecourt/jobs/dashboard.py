@@ -47,12 +47,12 @@ def refresh_dashboard(
     A published version never changes, so the feeds agree with one another even if a retraining
     finishes meanwhile. They run side by side, each reading only the columns that it needs.
     """
-    snapshot = warehouse.versions(CLEANED).latest()
-    cars = cleaning.coerce_for_charts(one_hot.decode(snapshot.read(), dict.fromkeys(CATEGORIES)))
+    version = warehouse.versions(CLEANED).latest()
+    cars = cleaning.coerce_for_charts(one_hot.decode(version.snapshot(), dict.fromkeys(CATEGORIES)))
     car_count, chosen = cars.count(), feeds(brands, top_brands)
 
     def publish(feed: str) -> tuple[str, int, int]:
-        part = warehouse.versions("feeds", feed).replace(chosen[feed](cars), source=snapshot.name)
+        part = warehouse.versions("feeds", feed).replace(chosen[feed](cars), source=version.name)
         return feed, part.read().count(), car_count
 
     published = concurrently(warehouse.spark, publish, chosen)

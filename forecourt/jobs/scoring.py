@@ -1,16 +1,19 @@
-"""Answering the submitted price forms in bulk."""
+"""Using the published model in bulk: on submitted price forms and on newly landed listings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.jobs.loads import new_landed_listings
 from forecourt.jobs.training import published_model
+from forecourt.models import metrics
 from forecourt.models.price_model import RequestScorer
-from forecourt.operators import price_requests
+from forecourt.operators import cleaning, price_requests
 from forecourt.operators.cleaning import AS_OF_YEAR
 from forecourt.operators.embeddings import Encoder
 from forecourt.session import spill
+from forecourt.sources import files
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import Part
 from forecourt.sources.warehouse import Warehouse
@@ -18,7 +21,7 @@ from forecourt.sources.warehouse import Warehouse
 
 def load_scorer(warehouse: Warehouse, encoder: Encoder) -> RequestScorer:
     """The latest published model, ready for requests; it is trained first if there is none."""
-    return RequestScorer.load(published_model(warehouse, encoder), encoder)
+    return RequestScorer.load(warehouse, published_model(warehouse, encoder), encoder)
 
 
 def validate_requests(
@@ -36,3 +39,21 @@ def score_requests(inputs: Inputs, warehouse: Warehouse, encoder: Encoder) -> Pa
     scorer = load_scorer(warehouse, encoder)
     validated = validate_requests(inputs, warehouse, scorer.features.as_of_year)
     return warehouse.versions("scored_requests").replace(scorer.score(validated))
+
+
+def value_new_listings(inputs: Inputs, warehouse: Warehouse, encoder: Encoder) -> Part:
+    """Publish the model's price for each landed car that is not stored yet, and its errors on them.
+
+    No such car was trained on, so the errors show how well the model holds on the present market.
+    """
+    scorer = load_scorer(warehouse, encoder)
+    listings = new_landed_listings(inputs, warehouse.table("used_car").read())
+    cars = cleaning.cars(listings, scorer.features.as_of_year)
+    features = scorer.features.of_cars(cars, keep=["id", "scraped_datetime", "price"])
+    gap = F.col("price") - F.col("predicted_price")
+    valued = spill(scorer.model.predict(features).withColumn("price_gap", gap))
+    overall = metrics.errors(valued).first()
+    scores = {name: overall[name] for name in ("mae", "rmse", "r2_score")}
+    part = warehouse.versions("valued_listings").begin()
+    files.write_json(warehouse.spark, part.path("metrics.json"), scores)
+    return part.publish_rows(valued, metrics=scores)

@@ -31,8 +31,9 @@ def export_snapshots(warehouse: Warehouse, encoder: Encoder, as_of_year: int = A
 
     complete = export("complete", complete_rows(warehouse.table("used_car").read()))
     cleaned = export("cleaned", cleaned_rows(complete, encoder, as_of_year).drop(*SCRAPE_COLUMNS))
-    export("features", FeatureSpace.fit(cleaned).apply(cleaned, keep=["id", "price"]))
-    return part.publish(schemas=schemas)
+    space = FeatureSpace.fit(warehouse, cleaned)
+    export("features", space.one_hot.widen(space.apply(cleaned, keep=["id", "price"])))
+    return part.publish(schemas=schemas, space=space.parts)
 
 
 def read_snapshot(warehouse: Warehouse, name: str) -> DataFrame:

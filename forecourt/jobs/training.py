@@ -1,8 +1,8 @@
 """Retraining: cleaned table, feature table, model and metrics, each from the one before.
 
-Each stage publishes one part whose facts name its ``source``. The fitted values are published in
-the same part as the feature table, and again with the model, so they cannot be mixed up between
-runs. ``retrain`` skips the stages whose latest part already stems from the present source.
+Each stage publishes one part whose facts name its ``source``. The feature table and the model
+also name the fitted values that they were made with, so these cannot be mixed up between runs.
+``retrain`` skips the stages whose latest part already stems from the present source.
 """
 
 from __future__ import annotations
@@ -14,14 +14,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.text import normalise
 from forecourt.jobs.loads import load_weekly_listings
 from forecourt.models import metrics, regressors
-from forecourt.models.features import FeatureSpace
+from forecourt.models.features import FITTED, FeatureOrder, FeatureSpace
 from forecourt.models.price_model import PriceModel
 from forecourt.models.regressors import PRICE_MODEL, Regressor
-from forecourt.operators import cleaning, sampling
-from forecourt.operators.cleaning import AS_OF_YEAR
+from forecourt.operators import cleaning, names, sampling
+from forecourt.operators.cleaning import AS_OF_YEAR, Selection
 from forecourt.operators.embeddings import (
     Encoder,
     WordVectors,
@@ -29,7 +28,7 @@ from forecourt.operators.embeddings import (
     with_name_embedding,
 )
 from forecourt.operators.incremental import posting_cutoff
-from forecourt.session import checkpoint
+from forecourt.session import checkpoint, spill
 from forecourt.sources import files
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import Part
@@ -45,6 +44,9 @@ SCRAPE_COLUMNS = ("scraped_datetime", "digest")
 
 EVALUATION_ROWS = 1000
 
+# What each stage hands on about how the cars were cleaned, since scoring must do the same.
+CLEANING_FACTS = ("encoder", "as_of_year", "brands")
+
 
 @dataclass(frozen=True)
 class Retraining:
@@ -81,48 +83,67 @@ def cleaned_rows(listings: DataFrame, encoder: Encoder, as_of_year: int = AS_OF_
     return with_name_embedding(cars, encoder)
 
 
-def _cleaning_source(warehouse: Warehouse, encoder: Encoder, as_of_year: int) -> str:
-    return f"{warehouse.table('used_car').fingerprint()}/{encoder.version}/{as_of_year}"
+def cleaning_source(
+    warehouse: Warehouse, encoder: Encoder, as_of_year: int, selection: Selection = Selection()
+) -> str:
+    """Identifies all that a cleaned table built now would depend on."""
+    return f"{warehouse.table('used_car').fingerprint()}/{encoder.version}/{as_of_year}/{selection}"
 
 
 def build_cleaned_table(
-    warehouse: Warehouse, encoder: Encoder, as_of_year: int = AS_OF_YEAR
+    warehouse: Warehouse,
+    encoder: Encoder,
+    as_of_year: int = AS_OF_YEAR,
+    selection: Selection = Selection(),
 ) -> Part:
     """Replace the cleaned table."""
-    source = _cleaning_source(warehouse, encoder, as_of_year)
-    rows = cleaned_rows(warehouse.table("used_car").read(), encoder, as_of_year)
+    source = cleaning_source(warehouse, encoder, as_of_year, selection)
+    rows = cleaned_rows(selection.rows(warehouse.table("used_car").read()), encoder, as_of_year)
+    brands = None
+    if selection.merged_brands:
+        rows = spill(rows)
+        spellings = warehouse.versions(FITTED, "brands").replace(names.usual_spellings(rows))
+        rows, brands = names.respelled(rows, spellings.read()), spellings.name
     return warehouse.versions(CLEANED).replace(
-        rows, source=source, encoder=encoder.version, as_of_year=as_of_year
+        rows, source=source, encoder=encoder.version, as_of_year=as_of_year, brands=brands
     )
 
 
 def build_feature_table(warehouse: Warehouse) -> Part:
     """Replace the feature table and the values fitted for it, from the latest cleaned table."""
     cleaned = warehouse.versions(CLEANED).latest()
-    space = FeatureSpace.fit(cleaned.read())
+    cars = cleaned.snapshot()
+    space = FeatureSpace.fit(warehouse, cars)
     return warehouse.versions(FEATURES).replace(
-        space.apply(cleaned.read(), keep=["id", *SCRAPE_COLUMNS, "price"]),
+        space.apply(cars, keep=["id", *SCRAPE_COLUMNS, "price"]),
         source=cleaned.name,
-        encoder=cleaned.facts["encoder"],
-        as_of_year=cleaned.facts["as_of_year"],
-        space=asdict(space),
-        features=space.columns,
+        space=space.parts,
+        features=asdict(space.order(cars)),
+        **{name: cleaned.facts[name] for name in CLEANING_FACTS},
     )
 
 
-def train_price_model(warehouse: Warehouse, regressor: Regressor = PRICE_MODEL) -> Part:
-    """Fit the price on the whole latest feature table, and publish the model once it is saved."""
+def train_price_model(
+    warehouse: Warehouse, regressor: Regressor = PRICE_MODEL, partitions: int | None = None
+) -> Part:
+    """Fit the price on the whole latest feature table, and publish the model once it is saved.
+
+    The number of ``partitions`` decides which rows each tree draws, so it is saved with the model.
+    """
     table = warehouse.versions(FEATURES).latest()
     caveats = regressors.report_caveats(regressor)
-    fitted = regressor.fit(regressors.training_rows(table.read(), table.facts["features"]))
+    partitions = partitions or regressors.training_partitions(table.read().count())
+    order = FeatureOrder(**table.facts["features"])
+    fitted = regressor.fit(regressors.training_rows(table.read(), order, partitions))
     part = warehouse.versions(MODEL).begin()
     fitted.save(part.path("model"))
     return part.publish(
         source=table.name,
         family=regressor.family,
         settings=asdict(regressor),
+        partitions=partitions,
         caveats=caveats,
-        **{name: table.facts[name] for name in ("encoder", "as_of_year", "space", "features")},
+        **{name: table.facts[name] for name in (*CLEANING_FACTS, "space", "features")},
     )
 
 
@@ -146,22 +167,37 @@ def _unless_current(
     warehouse: Warehouse, stage: str, build: Callable[[], Part], **expected: object
 ) -> Part:
     """The stage's latest part if its facts are the expected ones, and otherwise a new one."""
-    for part in warehouse.versions(stage).parts()[-1:]:
-        if all(part.facts[name] == value for name, value in expected.items()):
-            log.info("%s is up to date", stage)
-            return part
+    versions = warehouse.versions(stage)
+    if versions.exists() and expected.items() <= versions.latest().facts.items():
+        log.info("%s is up to date", stage)
+        return versions.latest()
     log.info("building %s", stage)
     return build()
 
 
-def refresh_features(warehouse: Warehouse, encoder: Encoder, as_of_year: int = AS_OF_YEAR) -> Part:
-    """Bring the cleaned table and the feature table up to date, and return the latter."""
-    cleaned = _unless_current(
+def refresh_cleaned(
+    warehouse: Warehouse,
+    encoder: Encoder,
+    as_of_year: int = AS_OF_YEAR,
+    selection: Selection = Selection(),
+) -> Part:
+    """Bring the cleaned table up to date."""
+    return _unless_current(
         warehouse,
         CLEANED,
-        lambda: build_cleaned_table(warehouse, encoder, as_of_year),
-        source=_cleaning_source(warehouse, encoder, as_of_year),
+        lambda: build_cleaned_table(warehouse, encoder, as_of_year, selection),
+        source=cleaning_source(warehouse, encoder, as_of_year, selection),
     )
+
+
+def refresh_features(
+    warehouse: Warehouse,
+    encoder: Encoder,
+    as_of_year: int = AS_OF_YEAR,
+    selection: Selection = Selection(),
+) -> Part:
+    """Bring the cleaned table and the feature table up to date, and return the latter."""
+    cleaned = refresh_cleaned(warehouse, encoder, as_of_year, selection)
     return _unless_current(
         warehouse, FEATURES, lambda: build_feature_table(warehouse), source=cleaned.name
     )
@@ -172,11 +208,13 @@ def refresh_model(
     encoder: Encoder,
     as_of_year: int = AS_OF_YEAR,
     regressor: Regressor = PRICE_MODEL,
+    selection: Selection = Selection(),
 ) -> Part:
     """Bring the tables and the model up to date. Without cars, fail before publishing anything."""
-    if cleaning.complete_rows(warehouse.table("used_car").read()).where("active").isEmpty():
+    selected = selection.rows(warehouse.table("used_car").read())
+    if cleaning.complete_rows(selected).where("active").isEmpty():
         raise ValueError("there are no complete, active listings to train on")
-    table = refresh_features(warehouse, encoder, as_of_year)
+    table = refresh_features(warehouse, encoder, as_of_year, selection)
     return _unless_current(
         warehouse,
         MODEL,
@@ -197,9 +235,10 @@ def retrain(
     encoder: Encoder,
     as_of_year: int = AS_OF_YEAR,
     regressor: Regressor = PRICE_MODEL,
+    selection: Selection = Selection(),
 ) -> Retraining:
     """Run all four stages in order, resuming at the first one that is not up to date."""
-    model = refresh_model(warehouse, encoder, as_of_year, regressor)
+    model = refresh_model(warehouse, encoder, as_of_year, regressor, selection)
     evaluation = _unless_current(
         warehouse, METRICS, lambda: evaluate_price_model(warehouse), source=model.name
     )
@@ -207,7 +246,7 @@ def retrain(
         source_rows=warehouse.table("used_car").read().count(),
         cleaned_rows=warehouse.versions(CLEANED).read().count(),
         feature_rows=warehouse.versions(FEATURES).read().count(),
-        feature_count=len(model.facts["features"]),
+        feature_count=sum(FeatureOrder(**model.facts["features"]).widths.values()),
         evaluated_rows=evaluation.read().count(),
         **files.read_json(warehouse.spark, evaluation.path("metrics.json")),
     )
@@ -246,5 +285,5 @@ def run_weekly_cycle(
 def learn_name_encoder(warehouse: Warehouse, seed: int = sampling.SEED) -> WordVectors:
     """Learn word vectors from the names of all cars, publish them, and return them as saved."""
     cars = cleaning.cars(warehouse.table("used_car").read())
-    learned = learn_word_vectors(cars.select(normalise("car_model").alias("name")), seed)
+    learned = learn_word_vectors(names.model_names(cars), seed)
     return WordVectors(warehouse.versions(LEARNED_ENCODER).replace(learned, seed=seed).read())

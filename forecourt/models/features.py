@@ -2,68 +2,107 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.functions.columns import columns_starting_with
+from forecourt.operators import one_hot
 from forecourt.operators.components import Components
-from forecourt.operators.one_hot import OneHot
+from forecourt.operators.one_hot import OneHot, index_column
 from forecourt.schemas import CATEGORIES, MEASURES
 from forecourt.session import together
+from forecourt.sources.tables import Part
+from forecourt.sources.warehouse import Warehouse
 
 COMPONENT_COLUMNS = tuple(f"pc{number}" for number in range(1, 8))
 
+FITTED = "fitted"
+
+
+def fit_components(warehouse: Warehouse, cars: DataFrame) -> Part:
+    """Publish the scaling and the principal components of the measures, as the part's facts."""
+    fitted = Components.fit(cars, MEASURES)
+    return warehouse.versions(FITTED, "components").begin().publish(**asdict(fitted))
+
+
+def fit_levels(warehouse: Warehouse, cars: DataFrame) -> Part:
+    """Publish the layout of the category levels, as the part's rows."""
+    return warehouse.versions(FITTED, "levels").replace(one_hot.layout(cars, CATEGORIES))
+
+
+@dataclass(frozen=True)
+class FeatureOrder:
+    """What a model's vector holds: numeric columns, then so many indicators of each category."""
+
+    numeric: list[str]
+    indicators: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def widths(self) -> dict[str, int]:
+        """How many places of the vector each column or category takes, in their order."""
+        return dict.fromkeys(self.numeric, 1) | self.indicators
+
+    def assemble(self, table: DataFrame) -> DataFrame:
+        """Replace the feature columns by ``features``, a vector that is sparse where that pays."""
+        widths = {name: width for name, width in self.indicators.items() if width}
+        indexes, vectors = list(map(index_column, widths)), [f"{name}_set" for name in widths]
+        for index, width in zip(indexes, widths.values()):
+            # One more index, which the encoder drops, stands for no indicator. Told the number of
+            # indexes, it has nothing to learn from the rows.
+            known = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
+            filled = F.coalesce(index, F.lit(width))
+            table = table.withColumn(index, filled).withMetadata(index, known)
+        if widths:
+            table = OneHotEncoder(inputCols=indexes, outputCols=vectors).fit(table).transform(table)
+        assembler = VectorAssembler(inputCols=[*self.numeric, *vectors], outputCol="features")
+        used = [*self.numeric, *vectors, *map(index_column, self.indicators), "indicators"]
+        return assembler.transform(table).drop(*used)
+
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """All that is fitted on the cleaned table to turn a car into features, and their order."""
+    """All that is fitted on the cleaned table to turn a car into features.
+
+    ``parts`` names the published values. A feature table or model records these names, and so keeps
+    its own values whatever is fitted later.
+    """
 
     components: Components
-    embedding_columns: list[str]
     one_hot: OneHot
+    parts: Mapping[str, str]
 
     @classmethod
-    def fit(cls, cleaned: DataFrame) -> FeatureSpace:
-        """Fit the scaling, the principal components and the category levels."""
-        components, one_hot = together(
-            cleaned.sparkSession,
-            lambda: Components.fit(cleaned, MEASURES),
-            lambda: OneHot.fit(cleaned, CATEGORIES),
+    def fit(cls, warehouse: Warehouse, cleaned: DataFrame) -> FeatureSpace:
+        """Fit and publish the scaling, the principal components and the category levels."""
+        components, levels = together(
+            warehouse.spark,
+            lambda: fit_components(warehouse, cleaned),
+            lambda: fit_levels(warehouse, cleaned),
         )
-        return cls(components, columns_starting_with(cleaned, "embedding_"), one_hot)
+        return cls.load(warehouse, {"components": components.name, "levels": levels.name})
 
     @classmethod
-    def from_dict(cls, saved: dict[str, Any]) -> FeatureSpace:
-        """The reverse of ``dataclasses.asdict``."""
-        components = Components.from_dict(saved["components"])
-        return cls(components, saved["embedding_columns"], OneHot(**saved["one_hot"]))
+    def load(cls, warehouse: Warehouse, parts: Mapping[str, str]) -> FeatureSpace:
+        """Read published values by the names of their parts."""
+        saved = {kind: warehouse.versions(FITTED, kind).named(name) for kind, name in parts.items()}
+        components = Components.from_dict(saved["components"].facts)
+        return cls(components, OneHot(saved["levels"].read(), CATEGORIES), parts)
 
-    @property
-    def numeric_columns(self) -> list[str]:
-        """The features that are not indicators."""
-        return ["no_of_owners", *COMPONENT_COLUMNS, *self.embedding_columns]
-
-    @property
-    def columns(self) -> list[str]:
-        """All features, in the order in which a model receives them."""
-        return [*self.numeric_columns, *self.one_hot.indicators]
+    def order(self, cars: DataFrame) -> FeatureOrder:
+        """The features of cars that have these embedding columns."""
+        numeric = ["no_of_owners", *COMPONENT_COLUMNS, *columns_starting_with(cars, "embedding_")]
+        return FeatureOrder(numeric, self.one_hot.widths)
 
     def apply(self, cars: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns in ``keep`` and one column per feature; each row is computed on its own."""
+        """The columns in ``keep`` and the features; each row is computed on its own."""
         reduced = self.components.apply(cars, COMPONENT_COLUMNS)
-        return self.one_hot.encode(reduced.select(*keep, *self.numeric_columns, *CATEGORIES))
-
-    def compact(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """A view of fixed width, in which ``indicators`` lists the indicators that are set."""
-        indicators = self.one_hot.set_indicators().alias("indicators")
-        return features.select(*keep, *self.numeric_columns, indicators)
+        return self.one_hot.encode(reduced.select(*keep, *self.order(cars).numeric, *CATEGORIES))
 
 
-def assemble(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace the feature columns by the one vector, ``features``, that Spark ML takes."""
-    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
-    return assembler.transform(table).drop(*columns)
+def readable(features: DataFrame) -> DataFrame:
+    """Features with their indicators by name only."""
+    return features.drop(*map(index_column, CATEGORIES))

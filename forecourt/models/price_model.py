@@ -2,75 +2,96 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.models.features import FeatureSpace, assemble
-from forecourt.operators import price_requests
+from forecourt.models.features import FITTED, FeatureOrder, FeatureSpace
+from forecourt.models.regressors import Fitted, importances, load_fitted
+from forecourt.operators import names, price_requests
 from forecourt.operators.embeddings import Encoder, with_name_embedding
 from forecourt.sources.tables import Part
+from forecourt.sources.warehouse import Warehouse
 
 REQUEST_COLUMNS = ("request_id", "requested_at", "coe_left", "car_age", "days_on_market")
 
 
 @dataclass(frozen=True)
-class RequestFeatures:
-    """Gives requests the features of training; nothing is fitted on the requests themselves."""
+class TrainedFeatures:
+    """Gives new cars the features of training; nothing is fitted on these cars themselves."""
 
     space: FeatureSpace
     encoder: Encoder
     as_of_year: int
+    brands: DataFrame | None
 
     @classmethod
-    def load(cls, part: Part, encoder: Encoder) -> RequestFeatures:
+    def load(cls, warehouse: Warehouse, part: Part, encoder: Encoder) -> TrainedFeatures:
         """Read what a published feature table or model was fitted with."""
-        if part.facts["encoder"] != encoder.version:
+        facts = part.facts
+        if facts["encoder"] != encoder.version:
             raise ValueError(
-                f"{part.name} was built with encoder {part.facts['encoder']}, not {encoder.version}"
+                f"{part.name} was built with encoder {facts['encoder']}, not {encoder.version}"
             )
-        return cls(FeatureSpace.from_dict(part.facts["space"]), encoder, part.facts["as_of_year"])
-
-    def apply(self, valid_requests: DataFrame) -> DataFrame:
-        """``REQUEST_COLUMNS`` and one column per trained feature, in the trained order."""
+        spellings = warehouse.versions(FITTED, "brands")
+        brands = spellings.named(facts["brands"]).read() if facts["brands"] else None
+        space = FeatureSpace.load(warehouse, facts["space"])
+        return cls(space, encoder, facts["as_of_year"], brands)
+
+    def of_cars(self, cars: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns in ``keep`` and the trained features."""
+        if self.brands is not None:
+            cars = names.respelled(cars, self.brands)
+        return self.space.apply(with_name_embedding(cars, self.encoder), keep)
+
+    def of_requests(self, valid_requests: DataFrame) -> DataFrame:
+        """``REQUEST_COLUMNS`` and the trained features."""
         cars = price_requests.as_cars(valid_requests, self.as_of_year)
-        return self.space.apply(with_name_embedding(cars, self.encoder), REQUEST_COLUMNS)
+        return self.of_cars(cars, REQUEST_COLUMNS)
 
 
 @dataclass(frozen=True)
 class PriceModel:
     """A published model and the order of its features."""
 
-    trees: PipelineModel
-    columns: list[str]
+    trees: Fitted
+    order: FeatureOrder
 
     @classmethod
     def load(cls, part: Part) -> PriceModel:
         """Read a published model."""
-        return cls(PipelineModel.load(part.path("model")), part.facts["features"])
+        order = FeatureOrder(**part.facts["features"])
+        return cls(load_fitted(part.spark, part.path("model")), order)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Replace the feature columns by ``predicted_price``."""
-        return self.trees.transform(assemble(features, self.columns)).drop("features")
+        return self.trees.transform(self.order.assemble(features)).drop("features")
+
+    def importances(self) -> dict[str, float]:
+        """Each column's or category's share of the squared error that all splits remove."""
+        shares, widths = importances(self.trees), self.order.widths
+        places = pairwise(accumulate(widths.values(), initial=0))
+        return {name: float(shares[slice(*run)].sum()) for name, run in zip(widths, places)}
 
 
 @dataclass(frozen=True)
 class RequestScorer:
     """Prices requests with one published model, which is read only once."""
 
-    features: RequestFeatures
+    features: TrainedFeatures
     model: PriceModel
 
     @classmethod
-    def load(cls, part: Part, encoder: Encoder) -> RequestScorer:
+    def load(cls, warehouse: Warehouse, part: Part, encoder: Encoder) -> RequestScorer:
         """Read a published model and the fitted values that were published with it."""
-        return cls(RequestFeatures.load(part, encoder), PriceModel.load(part))
+        return cls(TrainedFeatures.load(warehouse, part, encoder), PriceModel.load(part))
 
     def score(self, validated: DataFrame) -> DataFrame:
         """Every validated request with its ``predicted_price``, which is null if it is invalid."""
-        priced = self.model.predict(self.features.apply(validated.where("valid")))
+        priced = self.model.predict(self.features.of_requests(validated.where("valid")))
         refused = validated.where(~F.col("valid")).select("request_id", "requested_at", "valid")
         return priced.select(
             "request_id", "requested_at", F.lit(True).alias("valid"), "predicted_price"

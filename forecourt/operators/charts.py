@@ -105,7 +105,8 @@ def price_scatter_sample(
     cars: DataFrame, brands: Sequence[str] | None = SELECTED_BRANDS, points: int = SCATTER_POINTS
 ) -> DataFrame:
     """A repeatable uniform sample of the selected brands' cars, with what the tooltips show."""
-    return sampling.sample(cars.where(brand_filter(brands)), points, ["id", "digest"]).select(
+    selected = cars.where(brand_filter(brands))
+    return sampling.sample(selected, points, ["id", "digest"], out_of=selected.count()).select(
         "id",
         "scraped_datetime",
         "brand",

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import numeric_columns, quoted, row_digests
 from forecourt.functions.text import or_unknown
+from forecourt.operators.incremental import latest_scrapes
 from forecourt.operators.ordering import top
 from forecourt.operators.repeats import once_per
 from forecourt.schemas import CATEGORIES, MEASURES, MONEY, USED_CAR
@@ -61,6 +63,24 @@ def cars(listings: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     return once_per(kept, ["id", "digest", "second_digest"]).drop("second_digest")
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Options for the cars that a model learns from; by default, all scrapes as they are stored."""
+
+    latest_rows: bool = False
+    electric_cars: bool = False
+    merged_brands: bool = False
+
+    def rows(self, listings: DataFrame) -> DataFrame:
+        """Each listing's latest row only, and electric cars with a capacity of 0, if so chosen."""
+        if self.latest_rows:
+            listings = latest_scrapes(listings)
+        if self.electric_cars:
+            capacity = F.coalesce("engine_capacity_cc", F.when(F.col("fuel_type") == "Electric", 0))
+            listings = listings.withColumn("engine_capacity_cc", capacity)
+        return listings
+
+
 def cleaned_with_electric(listings: DataFrame) -> DataFrame:
     """The distinct, complete, active rows, where an electric car needs no engine capacity."""
     complete = complete_rows(listings, {"engine_capacity_cc": F.col("fuel_type") == "Electric"})

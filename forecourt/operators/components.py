@@ -22,15 +22,6 @@ class Scaler:
     mean: list[float]
     std: list[float]
 
-    @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Scaler:
-        """Take the means and population standard deviations of some columns."""
-        fitted = frame.agg(
-            F.array(*(F.zeroifnull(F.avg(name)) for name in columns)).alias("mean"),
-            F.array(*(F.zeroifnull(F.stddev_pop(name)) for name in columns)).alias("std"),
-        ).first()
-        return cls(list(columns), fitted.mean, fitted.std)
-
     def apply(self, frame: DataFrame, prefix: str) -> DataFrame:
         """Add every column scaled, named with a prefix; a missing value counts as the mean."""
         scaled = {

@@ -53,6 +53,22 @@ def brand_aliases(cars: DataFrame) -> DataFrame:
     )
 
 
+def _brand_letters() -> Column:
+    return F.regexp_replace(F.lower("brand"), r"[^\p{L}\p{N}]++", "")
+
+
+def usual_spellings(cars: DataFrame) -> DataFrame:
+    """For each brand's ``letters`` and digits, the most common spelling; ties go to the first."""
+    most_common = F.min(F.struct(-F.col("count"), "brand"))["brand"].alias("usual_spelling")
+    return cars.groupBy("brand").count().groupBy(_brand_letters().alias("letters")).agg(most_common)
+
+
+def respelled(cars: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Write each brand as the stored ``usual_spellings`` say; an unknown one stays as it is."""
+    found = cars.withColumn("letters", _brand_letters()).join(spellings, "letters", "left")
+    return found.withColumn("brand", F.coalesce("usual_spelling", "brand")).select(*cars.columns)
+
+
 def _terms(tokens: Column) -> Column:
     """The tokens and each pair of neighbours."""
     following = F.slice(tokens, 2, F.size(tokens))

@@ -1,13 +1,18 @@
-"""Category columns to 0/1 indicator columns and back.
+"""Category columns to indicators and back.
 
 A *level* is a normalised value. Each column's first level is its *reference*: it gets no
 indicator, since the others imply it. Indicators are named ``<column>_<level>``.
+
+The levels are a table, and a row holds only the index of its indicator in each column, so the work
+per row does not depend on the number of levels. Only ``widen`` makes a column for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +21,10 @@ from forecourt.functions.columns import columns_starting_with, quoted
 from forecourt.functions.text import normalise, or_unknown
 from forecourt.operators.ordering import OrderedGroups
 
-# Every level becomes a column. More than this many means that a column holds free text.
-MAX_LEVELS = 20_000
+
+def index_column(name: str) -> str:
+    """The column that says which of a category's indicators is set: from 0, or null for none."""
+    return f"{name}_index"
 
 
 def _level_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,18 +38,20 @@ def _level_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def layout(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column and level, with its cars and the name and number of its indicator."""
     per_column = OrderedGroups.of(_level_counts(frame, columns), ["column_name"], ["level"])
-    marked = per_column.with_group_values(reference=F.min("level")).frame.select(
-        "column_name", "level", "cars", (F.col("level") == F.col("reference")).alias("is_reference")
-    )
-    encoded = ~F.col("is_reference")
-    column_place = F.array_position(F.lit(list(columns)), F.col("column_name"))
-    in_order = OrderedGroups.of(marked, [], [column_place, "level"])
+    levels = dict(per_column.frame.groupBy("column_name").count().collect())
+    firsts = list(accumulate((levels.get(name, 1) - 1 for name in columns), initial=0))
+    column_place = F.array_position(F.lit(list(columns)), F.col("column_name")).cast("int")
+    encoded = F.col("place") > 1
+    number = F.element_at(F.lit(firsts), column_place) + F.col("place") - 2
     indicator = F.when(encoded, F.concat_ws("_", "column_name", "level"))
-    return in_order.with_running_total("so_far", encoded.cast("int")).frame.select(
-        *marked.columns,
+    return per_column.numbered("place").frame.select(
+        "column_name",
+        "level",
+        "cars",
+        (~encoded).alias("is_reference"),
         indicator.alias("indicator"),
         F.translate(indicator, " ", "_").alias("safe_indicator"),
-        F.when(encoded, F.col("so_far") - 1).cast("int").alias("indicator_no"),
+        F.when(encoded, number).cast("int").alias("indicator_no"),
     )
 
 
@@ -56,52 +65,55 @@ def _first_set(indicators: Sequence[str], labels: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class OneHot:
-    """The levels of each column, in code-point order."""
+    """Encodes some columns by their stored ``layout``."""
 
-    levels: dict[str, list[str]]
+    levels: DataFrame
+    columns: Sequence[str]
 
-    @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> OneHot:
-        """Find the levels that occur."""
-        found = _level_counts(frame, columns).head(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"{list(columns)} have more than {MAX_LEVELS} levels between them")
-        levels = {name: [] for name in columns}
-        for row in sorted(found):
-            levels[row.column_name].append(row.level)
-        return cls(levels)
+    @cached_property
+    def widths(self) -> dict[str, int]:
+        """How many indicators each column has."""
+        found = dict(self.levels.groupBy("column_name").agg(F.count("indicator")).collect())
+        return {name: found.get(name, 0) for name in self.columns}
 
     @property
     def references(self) -> dict[str, str | None]:
         """Each column's level that has no indicator."""
-        return {name: next(iter(levels), None) for name, levels in self.levels.items()}
+        found = self.levels.where("is_reference").select("column_name", "level").collect()
+        return dict.fromkeys(self.columns) | dict(found)
 
-    @property
-    def indicators(self) -> list[str]:
-        """The names of all indicator columns, in their order."""
-        return [indicator for name in self.levels for indicator in self._indicators_of(name)]
-
-    def _indicators_of(self, name: str) -> list[str]:
-        return [f"{name}_{level}" for level in self.levels[name][1:]]
+    def _indicators_of(self, name: str) -> DataFrame:
+        return self.levels.where((F.col("column_name") == name) & ~F.col("is_reference"))
 
     def encode(self, frame: DataFrame) -> DataFrame:
-        """Replace the category columns by indicators; a level that was not fitted sets none."""
-        places = {
-            name: F.array_position(F.lit(levels).cast("array<string>"), normalise(or_unknown(name)))
-            for name, levels in self.levels.items()
-        }
+        """Replace the categories by their index columns and ``indicators``, the set ones' names.
+
+        A level that was not fitted sets none. The layout's stored size tells Spark whether to
+        broadcast it.
+        """
+        others = [quoted(name) for name in frame.columns if name not in self.columns]
+        for name, first in zip(self.columns, accumulate(self.widths.values(), initial=0)):
+            known = self._indicators_of(name).select(
+                F.col("level").alias(name),
+                (F.col("indicator_no") - first).alias(index_column(name)),
+            )
+            frame = frame.withColumn(name, normalise(or_unknown(name))).join(known, name, "left")
+        names = (
+            F.when(F.col(index_column(name)).isNotNull(), F.concat(F.lit(f"{name}_"), name))
+            for name in self.columns
+        )
+        listed = F.concat_ws(",", *names).alias("indicators")
+        return frame.select(*others, *map(index_column, self.columns), listed)
+
+    def widen(self, encoded: DataFrame) -> DataFrame:
+        """Replace what ``encode`` added by one 0/1 column per indicator."""
         flags = [
-            f"tinyint({quoted(name)} = {place}) AS {quoted(indicator)}"
-            for name in self.levels
-            for place, indicator in enumerate(self._indicators_of(name), start=2)
+            f"tinyint({quoted(index_column(name))} <=> {index}) AS {quoted(row.indicator)}"
+            for name in self.columns
+            for index, row in enumerate(sorted(self._indicators_of(name).collect()))
         ]
-        others = [quoted(name) for name in frame.columns if name not in self.levels]
-        return frame.withColumns(places).selectExpr(*others, *flags)
-
-    def set_indicators(self) -> Column:
-        """For an encoded row, the names of its indicators that are 1, joined by commas."""
-        groups = map(self._indicators_of, self.levels)
-        return F.concat_ws(",", *(_first_set(group, group) for group in groups))
+        added = {"indicators", *map(index_column, self.columns)}
+        return encoded.selectExpr(*(quoted(c) for c in encoded.columns if c not in added), *flags)
 
 
 def decode(wide: DataFrame, references: Mapping[str, str | None]) -> DataFrame:

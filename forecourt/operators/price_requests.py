@@ -40,13 +40,13 @@ def validate(requests: DataFrame, options: DataFrame, as_of_year: int = AS_OF_YE
 def as_cars(requests: DataFrame, as_of_year: int) -> DataFrame:
     """Give requests the measures of a listing.
 
-    The form asks for the permit's remaining time in months, while listings have days. A car
-    without a posted date is taken to be posted on the day of the request.
+    The form asks for the permit's remaining time in months, while listings have days; they are
+    a decimal, which no number of months overflows. A car without a posted date is taken to be
+    posted on the day of the request.
     """
-    longest = (2**63 - 1) // DAYS_PER_MONTH
     return requests.withColumns(
         {
-            "coe_left": F.least("coe_left", F.lit(longest)) * DAYS_PER_MONTH,
+            "coe_left": F.col("coe_left").cast("decimal(19,0)") * DAYS_PER_MONTH,
             "car_age": car_age(as_of_year),
             "days_on_market": F.zeroifnull(days_on_market("requested_at")),
         }

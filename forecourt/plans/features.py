@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.jobs import snapshots, training
-from forecourt.models.features import COMPONENT_COLUMNS, FeatureSpace
-from forecourt.operators import correlation, one_hot
-from forecourt.operators.components import Components, Scaler
+from forecourt.models.features import COMPONENT_COLUMNS, fit_components, fit_levels, readable
+from forecourt.operators import correlation
+from forecourt.operators.components import Components
 from forecourt.plans.common import new_warehouse, read_cars, read_encoder
-from forecourt.schemas import CATEGORIES, MEASURES
+from forecourt.schemas import MEASURES
 from forecourt.session import local_frame, spill
 
 WANTED_VARIANCE = 0.95
@@ -31,7 +29,7 @@ def cleaned_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table, with each row's set indicators listed in one column."""
     table = training.refresh_features(new_warehouse(spark, data_dir), read_encoder(spark, data_dir))
-    return FeatureSpace.from_dict(table.facts["space"]).compact(table.read(), ["id", "price"])
+    return readable(table.read()).drop(*training.SCRAPE_COLUMNS)
 
 
 def exploration_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,23 +41,20 @@ def exploration_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of the five category columns and their indicators, as saved."""
-    layout = one_hot.layout(read_cars(spark, data_dir), CATEGORIES)
-    return new_warehouse(spark, data_dir).versions("fitted", "levels").replace(layout).read()
+    return fit_levels(new_warehouse(spark, data_dir), read_cars(spark, data_dir)).read()
 
 
 def standard_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every car's measures scaled to mean 0 and variance 1, by the saved means and deviations."""
     cars = spill(read_cars(spark, data_dir).select("id", "scraped_datetime", *MEASURES))
-    versions = new_warehouse(spark, data_dir).versions("fitted", "scaler")
-    saved = versions.begin().publish(**asdict(Scaler.fit(cars, MEASURES)))
-    return Scaler(**saved.facts).apply(cars, prefix="z_").drop(*MEASURES)
+    saved = Components.from_dict(fit_components(new_warehouse(spark, data_dir), cars).facts)
+    return saved.scaler.apply(cars, prefix="z_").drop(*MEASURES)
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaling and the seven leading principal components, as read back after saving."""
-    versions = new_warehouse(spark, data_dir).versions("fitted", "components")
-    versions.begin().publish(**asdict(Components.fit(read_cars(spark, data_dir), MEASURES)))
-    saved = Components.from_dict(versions.latest().facts)
+    published = fit_components(new_warehouse(spark, data_dir), read_cars(spark, data_dir))
+    saved = Components.from_dict(published.facts)
     leading = saved.loadings[: len(COMPONENT_COLUMNS)] if saved.rows else []
     rows = [
         (number, *values)

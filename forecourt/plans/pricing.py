@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.jobs import scoring, training
-from forecourt.models.price_model import PriceModel, RequestFeatures
+from forecourt.models.features import readable
+from forecourt.models.price_model import PriceModel, TrainedFeatures
 from forecourt.models.regressors import PRICE_MODEL, Regressor
 from forecourt.operators import drift, price_requests
-from forecourt.operators.cleaning import AS_OF_YEAR
+from forecourt.operators.cleaning import AS_OF_YEAR, Selection
 from forecourt.plans.common import model_warehouse, new_warehouse, read_cars, read_encoder
 from forecourt.schemas import MEASURES
 from forecourt.session import local_frame
@@ -46,6 +47,39 @@ def price_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.read().select(*PREDICTION_COLUMNS).withColumns(scores)
 
 
+def price_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published model's features by the error that they remove, indicators per category."""
+    warehouse, encoder = model_warehouse(spark, data_dir), read_encoder(spark, data_dir)
+    model = PriceModel.load(training.published_model(warehouse, encoder))
+    shares, widths = model.importances(), model.order.widths
+    ranked = sorted(shares, key=lambda name: (-shares[name], name))
+    rows = [(name, widths[name], shares[name], place) for place, name in enumerate(ranked, start=1)]
+    return local_frame(spark, rows, "feature string, inputs bigint, importance double, place int")
+
+
+def new_listing_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly landed cars with the model's price, the gap to their own, and its overall errors."""
+    valued = scoring.value_new_listings(
+        Inputs(spark, data_dir), model_warehouse(spark, data_dir), read_encoder(spark, data_dir)
+    )
+    scores = valued.facts["metrics"]
+    return valued.read().withColumns({name: F.lit(scores[name]).cast("double") for name in scores})
+
+
+def current_market_retrain(
+    spark: SparkSession, data_dir: str, regressor: Regressor = PRICE_MODEL
+) -> DataFrame:
+    """Retrain on each listing's latest row, with electric cars and merged brands; predict those."""
+    warehouse, encoder = new_warehouse(spark, data_dir), read_encoder(spark, data_dir)
+    for_sale = Selection(latest_rows=True, electric_cars=True, merged_brands=True)
+    training.retrain(warehouse, encoder, regressor=regressor, selection=for_sale)
+    model = PriceModel.load(warehouse.versions(training.MODEL).latest())
+    predicted = model.predict(warehouse.versions(training.FEATURES).read())
+    cars = warehouse.versions(training.CLEANED).read()
+    shown = ["id", "scraped_datetime", "brand", "fuel_type", "engine_capacity_cc", "price"]
+    return cars.select(*shown).join(predicted.select("id", "predicted_price"), "id")
+
+
 def retrain_run(
     spark: SparkSession, data_dir: str, regressor: Regressor = PRICE_MODEL
 ) -> DataFrame:
@@ -84,13 +118,12 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid forms as model inputs, by the scaling, components and levels saved in training."""
-    encoder = read_encoder(spark, data_dir)
-    table = training.refresh_features(new_warehouse(spark, data_dir), encoder)
-    features = RequestFeatures.load(table, encoder)
-    return features.space.compact(
-        features.apply(_valid_requests(spark, data_dir)),
-        keep=["request_id", "coe_left", "car_age", "days_on_market"],
-    )
+    warehouse, encoder = new_warehouse(spark, data_dir), read_encoder(spark, data_dir)
+    table = training.refresh_features(warehouse, encoder)
+    trained = TrainedFeatures.load(warehouse, table, encoder)
+    features = readable(trained.of_requests(_valid_requests(spark, data_dir))).drop("requested_at")
+    # Days beyond 64 bits are shown as null; the components are computed from their true number.
+    return features.withColumn("coe_left", F.col("coe_left").try_cast("bigint"))
 
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,27 @@
 """Training, resuming, scoring and tuning. Small ensembles stand in for the published settings."""
 
+import os
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from forecourt.jobs import scoring, snapshots, study, training
 from forecourt.models import metrics, regressors, search, validation
-from forecourt.models.features import assemble
+from forecourt.models.features import FeatureOrder
 from forecourt.models.price_model import PriceModel
 from forecourt.models.regressors import PRICE_MODEL, BoostedTrees, DecisionTree, RandomForest
 from forecourt.operators import price_requests
+from forecourt.operators.cleaning import Selection
 from forecourt.operators.embeddings import WordVectors
 from forecourt.operators.sampling import with_split
-from forecourt.plans import features_sql, model_selection, pricing, pricing_sql, streams
+from forecourt.plans import features_sql, loading, model_selection, pricing, pricing_sql, streams
 from forecourt.plans.common import new_warehouse, read_cars, read_encoder
 from forecourt.schemas import PRICE_REQUESTS
 from forecourt.session import local_frame
@@ -54,7 +59,7 @@ def scored(spark, small_dir, trained, encoder):
 @pytest.fixture(scope="module")
 def rows(trained):
     table = trained.versions(training.FEATURES).latest()
-    return study.split_rows(table.read(), table.facts["features"])
+    return study.split_rows(table.read(), FeatureOrder(**table.facts["features"]))
 
 
 @pytest.fixture(scope="module")
@@ -147,10 +152,16 @@ def test_scoring_refuses_another_encoder_than_that_of_training(trained, encoder)
         scoring.load_scorer(trained, WordVectors(encoder.table.where("word > 'b'")))
 
 
-def test_streamed_requests_get_the_same_prices(spark, small_dir, trained, encoder, scored):
+def test_streamed_requests_get_the_same_prices_also_after_a_stop(
+    spark, small_dir, trained, encoder, scored, monkeypatch
+):
     inputs, scorer = Inputs(spark, small_dir), scoring.load_scorer(trained, encoder)
     requests = replay(inputs, "price_requests", batches=2)
-    live.score_requests(requests, trained, scorer, inputs.read("form_options")).awaitTermination()
+    start = partial(live.score_requests, requests, trained, scorer, inputs.read("form_options"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(PriceModel, "predict", lambda *_: 1 / 0)
+        start().awaitTermination()
+    start().awaitTermination()
     assert_same_rows(trained.table(live.LIVE_SCORES).read(), scored)
 
 
@@ -186,7 +197,7 @@ def test_ensembles_beat_the_mean_out_of_fold(spark, made_up_dir, query, regresso
 
 def test_a_tree_corrects_the_learning_rates_share_of_the_error(spark):
     cars = [(a, b, 100.0 * a + 10 * b) for a in (0, 1) for b in (0, 1)]
-    rows = assemble(local_frame(spark, cars, "a int, b int, price double"), ["a", "b"])
+    rows = FeatureOrder(["a", "b"]).assemble(local_frame(spark, cars, "a int, b int, price double"))
     model = BoostedTrees(trees=2, max_depth=1, learning_rate=0.1).fit(rows)
     predicted = sorted(row.predicted_price for row in model.transform(rows).collect())
     assert predicted == pytest.approx([4.5, 5.5, 104.5, 105.5])
@@ -217,6 +228,53 @@ def test_evaluation_and_scoring_use_the_model_that_training_published(spark, mad
     assert_same_rows(scored, streams.stream_request_scoring(spark, made_up_dir))
 
 
+def test_the_published_model_is_accurate_explains_itself_and_values_new_cars(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    known = pricing.price_model_train(spark, folder, replace(PRICE_MODEL, trees=20))
+    assert share_of_baseline_error(known.toPandas()) <= 0.25
+
+    ranked = pricing.price_model_importance(spark, folder).toPandas()
+    assert list(ranked.place) == list(range(1, 30)) and ranked.importance.is_monotonic_decreasing
+    assert ranked.importance.sum() == pytest.approx(1)
+    assert ranked.importance[ranked.feature.str.startswith("pc")].sum() >= 0.3
+    assert ranked.inputs.sum() == 24 + len(duck(folder, features_sql.ONE_HOT_LAYOUT)) - 5
+
+    valued = pricing.new_listing_valuation(spark, folder).toPandas()
+    landed = loading.insert_new_listings(spark, folder).dropna().where("active")
+    assert sorted(valued.id) == sorted(row.used_car_id for row in landed.collect())
+    assert (valued.price_gap == valued.price - valued.predicted_price).all()
+    assert valued.mae.unique() == pytest.approx([valued.price_gap.abs().mean()])
+    by_the_mean = (valued.price - valued.price.mean()).abs().median()
+    assert valued.price_gap.abs().median() <= 0.5 * by_the_mean
+
+
+def test_retraining_on_the_cars_now_for_sale(spark, tmp_path):
+    later = datetime(2025, 4, 1)
+    rows = [
+        listing(1, price=1),
+        listing(1, price=90_000, brand="Marvex-Olt", scraped_datetime=later),
+        *(listing(n, price=90_000, brand="MARVEX OLT") for n in (2, 3)),
+        listing(4, brand="Ax", fuel_type="Electric", engine_capacity_cc=None),
+        listing(5, engine_capacity_cc=None),
+        listing(6),
+        listing(6, active=False, scraped_datetime=later),
+        listing(7, brand="Ax"),
+    ]
+    folder, tree = write_tables(tmp_path, used_car=rows), DecisionTree(min_leaf_rows=1)
+    kept = pricing.current_market_retrain(spark, folder, tree)
+    assert sorted(kept.drop("scraped_datetime", "fuel_type", "price").collect()) == [
+        *((n, "MARVEX OLT", 1500, 90_000) for n in (1, 2, 3)),
+        (4, "Ax", 0, 50_000),
+        (7, "Ax", 1500, 50_000),
+    ]
+
+    warehouse, encoder = new_warehouse(spark, folder), read_encoder(spark, folder)
+    training.refresh_model(warehouse, encoder, 2025, tree, Selection(merged_brands=True))
+    new_car = read_cars(spark, folder).where("id = 7").withColumn("brand", F.lit("marvex_olt"))
+    features = scoring.load_scorer(warehouse, encoder).features.of_cars(new_car, keep=[])
+    assert features.first().indicators == "brand_marvex olt"
+
+
 def test_the_weekly_cycle_trains_on_the_old_and_the_new_cars(spark, made_up_dir):
     before = pricing.retrain_run(spark, made_up_dir, SMALL_MODEL).first()
     cycle = pricing.load_then_retrain(spark, made_up_dir, SMALL_MODEL).first()
@@ -250,14 +308,23 @@ def test_shorter_boosting_is_scored_as_if_fitted_on_its_own(two_folds):
     assert shared[0] != shared[1]
 
 
-def test_cut_back_forests_are_scored_as_if_fitted_on_their_own(two_folds, monkeypatch):
-    monkeypatch.setattr(regressors, "LEAVES_PER_GROVE", 1)
+def test_forests_that_share_groves_are_scored_as_they_are_refitted(two_folds, monkeypatch):
+    monkeypatch.setattr(regressors, "LEAVES_PER_GROVE", 64)
     deep = RandomForest(trees=3, max_depth=5, feature_rule="all")
-    shallow, stumps = replace(deep, trees=2, max_depth=2), replace(deep, min_split_rows=10**6)
-    shared = search.cross_validated_errors(two_folds, [deep, shallow, stumps])
-    separate = [separately_fitted_error(two_folds, forest) for forest in (deep, shallow)]
-    assert shared[:2] == pytest.approx(separate)
-    assert shared[2] > 1.5 * shared[0]
+    forests = [deep, replace(deep, trees=2), replace(deep, trees=2, min_split_rows=5)]
+    shared = search.cross_validated_errors(two_folds, forests)
+    assert shared == pytest.approx([separately_fitted_error(two_folds, one) for one in forests])
+    assert len(set(shared)) == 3
+
+
+def test_a_forest_is_saved_and_applied_grove_by_grove(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(regressors, "LEAVES_PER_GROVE", 16)
+    RandomForest(trees=3, max_depth=3).fit(rows).save(str(tmp_path / "model"))
+    forest = regressors.load_fitted(spark, str(tmp_path / "model"))
+    trees = [tree for grove in forest.stages for tree in grove.trees]
+    car = forest.transform(rows).first()
+    assert len(trees) == 3 and regressors.importances(forest).sum() == pytest.approx(1)
+    assert car.predicted_price == pytest.approx(np.mean([t.predict(car.features) for t in trees]))
 
 
 @pytest.mark.parametrize("plan", search.FULL_SEARCHES, ids=lambda plan: plan.name)
@@ -269,10 +336,21 @@ def test_searches_draw_different_settings_repeatably(plan):
         assert {getattr(candidate, name) for candidate in candidates} == expected
 
 
-def test_leaves_grow_when_a_deep_tree_would_not_fit(rows, monkeypatch, caplog):
-    monkeypatch.setattr(regressors, "MOST_LEAVES_PER_FIT", 6)
-    (tree,) = DecisionTree(max_depth=0, min_leaf_rows=1).fit(rows).stages
-    assert tree.numNodes <= 11 and "bound the model's size" in caplog.text
+@pytest.mark.parametrize("cars", [5_000, 5_000_000])
+def test_the_trainer_gets_the_same_settings_at_any_row_count(spark, cars):
+    rows = SimpleNamespace(count=lambda: cars)
+    for forest in {replace(one, trees=4) for one in search.FOREST_SEARCH.candidates()}:
+        groves = forest.groves(rows).values()
+        assert sum(grove.getNumTrees() for grove in groves) == 4
+        assert {(grove.getMaxDepth(), grove.getMinInstancesPerNode()) for grove in groves} == {
+            (forest.max_depth or 30, {2: 1, 5: 3}[forest.min_split_rows])
+        }
+
+
+def test_a_tree_that_cannot_fit_is_refused(rows, monkeypatch):
+    monkeypatch.setattr(regressors, "MOST_LEAVES_PER_TREE", 6)
+    with pytest.raises(ValueError, match="choose a lower depth"):
+        DecisionTree(max_depth=0, min_leaf_rows=1).fit(rows)
 
 
 def test_study_ranks_the_contenders_and_tests_only_the_winner(trained, encoder):
@@ -284,7 +362,7 @@ def test_study_ranks_the_contenders_and_tests_only_the_winner(trained, encoder):
     assert outcome == [("small_search", True), ("comparison", False)]
     unseen = with_split(snapshots.read_snapshot(trained, "features")).where("holdout")
     saved = PipelineModel.load(trained.versions(study.STUDY, "model").latest().path("model"))
-    tested = PriceModel(saved, unseen.columns[2:-2]).predict(unseen).toPandas()
+    tested = PriceModel(saved, FeatureOrder(unseen.columns[2:-2])).predict(unseen).toPandas()
     misses = tested.price - tested.predicted_price
     r2_score = 1 - (misses**2).mean() / tested.price.var(ddof=0)
     assert report[0].holdout_mae == pytest.approx(misses.abs().mean())
