@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from forecourt.jobs import dashboard, loads, scoring, snapshots, study, training
-from forecourt.models import search
 from forecourt.models.regressors import PRICE_MODEL, Regressor
 from forecourt.operators.charts import SELECTED_BRANDS, TOP_BRANDS
+from forecourt.operators.cleaning import Selection
 from forecourt.operators.embeddings import WordVectors
 from forecourt.plans.catalog import named_queries
 from forecourt.session import build_session, scratch_folder, scratch_space
@@ -22,7 +22,7 @@ from forecourt.sources.csv_files import write_csv
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import NotPublished, Part
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming import ingest, listings, runner
+from forecourt.streaming import ingest, listings, refresh, runner
 from forecourt.streaming.scoring import score_requests
 
 STREAMS = {
@@ -52,7 +52,10 @@ OPTIONS = {
         "help": "skip result pages whose postings are all older than this day",
     },
     "--adopt": {"metavar": "DATA", "help": "start from this folder's used_car and coe_price"},
-    "--quick": {"action": "store_true", "help": "search small ensembles only"},
+    "--partitions": {"type": int, "help": "partitions to train in; by default by the row count"},
+    "--latest-rows": {"action": "store_true", "help": "take only each listing's latest scrape"},
+    "--electric-cars": {"action": "store_true", "help": "keep those without an engine capacity"},
+    "--merged-brands": {"action": "store_true", "help": "give each brand its usual spelling"},
     "--brands": {"nargs": "+", "default": SELECTED_BRANDS, "help": "brands to select, or All"},
     "--top-brands": {"type": int, "default": TOP_BRANDS, "help": "how many brands get a box plot"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -66,6 +69,7 @@ OPTIONS = {
 
 _LOAD = ("--data", "--warehouse", "--run-id")
 _CLEAN = ("--data", "--warehouse", "--as-of-year", "--learned-encoder")
+_SELECT = ("--latest-rows", "--electric-cars", "--merged-brands")
 _MODEL = ("--trees", "--from-study")
 _STREAM = ("--data", "--warehouse", "--every")
 
@@ -94,6 +98,11 @@ class Run:
             return WordVectors(self.warehouse.versions(training.LEARNED_ENCODER).read())
         return WordVectors(self.inputs.read("word_vectors"))
 
+    @property
+    def selection(self) -> Selection:
+        """Which cars to learn from."""
+        return Selection(self.args.latest_rows, self.args.electric_cars, self.args.merged_brands)
+
     @property
     def regressor(self) -> Regressor:
         """The settings of the price model."""
@@ -141,6 +150,12 @@ def load_weekly(run: Run) -> None:
     _report(loads.load_weekly_listings(run.inputs, run.warehouse, run.args.run_id))
 
 
+@command(*_LOAD)
+def catch_up(run: Run) -> None:
+    """Append the listings that are not stored, including those posted on the cutoff day."""
+    _report(loads.load_missing_listings(run.inputs, run.warehouse, run.args.run_id))
+
+
 @command(*_LOAD, "--since")
 def backfill(run: Run) -> None:
     """Fill the warehouse from the backfill crawl."""
@@ -176,7 +191,8 @@ def merge_states(run: Run) -> None:
 @command("--data", "--warehouse")
 def load_inferred(run: Run) -> None:
     """Load the landed CSV files into a table whose types are inferred from their values."""
-    loads.load_with_inferred_types(run.inputs, run.warehouse).show(loads.MAX_INFERRED_COLUMNS)
+    report = loads.load_with_inferred_types(run.inputs, run.warehouse)
+    report.show(report.count())
 
 
 @command("--data", "--warehouse")
@@ -191,10 +207,11 @@ def learn_encoder(run: Run) -> None:
     print(training.learn_name_encoder(run.warehouse).table.count(), "words learned")
 
 
-@command(*_CLEAN)
+@command(*_CLEAN, *_SELECT)
 def build_cleaned(run: Run) -> None:
     """Replace the cleaned table."""
-    _report(training.build_cleaned_table(run.warehouse, run.encoder, run.args.as_of_year))
+    year = run.args.as_of_year
+    _report(training.build_cleaned_table(run.warehouse, run.encoder, year, run.selection))
 
 
 @command("--warehouse")
@@ -203,10 +220,11 @@ def build_features(run: Run) -> None:
     _report(training.build_feature_table(run.warehouse))
 
 
-@command("--warehouse", *_MODEL)
+@command("--warehouse", *_MODEL, "--partitions")
 def train(run: Run) -> None:
     """Train and publish the price model."""
-    print("model in", training.train_price_model(run.warehouse, run.regressor).path("model"))
+    model = training.train_price_model(run.warehouse, run.regressor, run.args.partitions)
+    print("model in", model.path("model"))
 
 
 @command("--warehouse")
@@ -216,10 +234,11 @@ def evaluate(run: Run) -> None:
     print({name: facts[name] for name in ("rmse", "r2_score")})
 
 
-@command(*_CLEAN, *_MODEL)
+@command(*_CLEAN, *_SELECT, *_MODEL)
 def retrain(run: Run) -> None:
     """Clean, build features, train and evaluate, skipping what is up to date."""
-    print(asdict(training.retrain(run.warehouse, run.encoder, run.args.as_of_year, run.regressor)))
+    year = run.args.as_of_year
+    print(asdict(training.retrain(run.warehouse, run.encoder, year, run.regressor, run.selection)))
 
 
 @command(*_CLEAN, *_MODEL, "--run-id")
@@ -238,6 +257,15 @@ def score(run: Run) -> None:
     _report(scoring.score_requests(run.inputs, run.warehouse, run.encoder))
 
 
+@command(*_CLEAN)
+def value_new(run: Run) -> None:
+    """Value the landed listings that are not stored yet, and measure the model on them."""
+    training.published_model(run.warehouse, run.encoder, run.args.as_of_year)
+    part = scoring.value_new_listings(run.inputs, run.warehouse, run.encoder)
+    print(part.facts["metrics"])
+    _report(part)
+
+
 @command("--warehouse", "--brands", "--top-brands")
 def refresh_dashboard(run: Run) -> None:
     """Replace every chart feed, from the cleaned table."""
@@ -252,11 +280,10 @@ def export_snapshots(run: Run) -> None:
     print("snapshots in", part.path(""))
 
 
-@command("--warehouse", "--quick")
+@command("--warehouse")
 def select_model(run: Run) -> None:
     """Compare, tune and test models on the exported feature snapshot."""
-    searches = search.QUICK_SEARCHES if run.args.quick else search.FULL_SEARCHES
-    study.run_study(run.warehouse, searches=searches).show(truncate=False)
+    study.run_study(run.warehouse).show(truncate=False)
 
 
 @command("stream", *_STREAM)
@@ -266,6 +293,22 @@ def stream(run: Run) -> None:
     start(runner.follow(run.inputs, table), run.warehouse, run.args.every).awaitTermination()
 
 
+@command("folder", "--warehouse", "--every")
+def stream_csv(run: Run) -> None:
+    """Follow a folder of plain CSV files, and keep their typed records with the file names."""
+    files = runner.follow_csv_folder(run.spark, run.args.folder)
+    ingest.ingest_landed_files(files, run.warehouse, run.args.every).awaitTermination()
+
+
+@command("folder", *_CLEAN, "--every")
+def stream_warehouse(run: Run) -> None:
+    """Follow a folder of plain CSV files, and keep used_car and the cleaned table current."""
+    files = runner.follow_csv_folder(run.spark, run.args.folder)
+    refresh.keep_warehouse_current(
+        files, run.warehouse, run.encoder, run.args.as_of_year, run.args.every
+    ).awaitTermination()
+
+
 @command(*_CLEAN, "--every")
 def stream_scores(run: Run) -> None:
     """Price the submitted forms as they land, training a model first if there is none."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ from forecourt.session import lookup
 # The cutoff of an empty warehouse, earlier than any listing.
 EARLIEST_CUTOFF = date(2000, 1, 1)
 
+KEY_RANGES = 32
+
 
 def high_water_mark(table: DataFrame, column: str, default: Any) -> Any:
     """The greatest value of a column, as a constant that later scans can push down."""
@@ -50,6 +54,18 @@ def with_version_counts(latest: DataFrame, listings: DataFrame) -> DataFrame:
     return latest.join(counts, "used_car_id")
 
 
+def around_keys(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows in at most ``KEY_RANGES`` ranges that hold all of some rows' integer keys.
+
+    The ranges reach the scan, which skips the files and row groups that lie between them.
+    """
+    low, high = rows.agg(F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key))).first()
+    stretch = F.shiftright(key, ((high - low) // (KEY_RANGES - 1)).bit_length())
+    ranges = rows.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    inside = (F.col(key).between(first, last) for _, first, last in ranges)
+    return stored.where(reduce(or_, inside, F.lit(False)))
+
+
 def stored_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Those of some rows' keys that are stored, each once.
 

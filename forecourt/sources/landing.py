@@ -6,8 +6,9 @@ gathered twice gives copies, which every job counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from forecourt.functions.parsing import plain_digits
@@ -15,13 +16,15 @@ from forecourt.schemas import INPUT_TABLES, MOMENT
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import conform
 
+Reader = DataFrameReader | DataStreamReader
+
 
 def _matching(pattern: str) -> dict[str, str]:
     return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
 
 
-def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.text(folder, wholetext=True, **_matching(pattern)).select(
+def _whole_files(reader: Reader, folder: str, pattern: str) -> DataFrame:
+    return reader.text(folder, wholetext=True, **_matching(pattern)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").cast(MOMENT).alias("written_at"),
         F.col("value").alias("text"),
@@ -32,15 +35,15 @@ def _fetch_id(*content: str) -> Column:
     return F.xxhash64(*content).alias("page_id")
 
 
-def csv_files(spark: SparkSession, folder: str) -> DataFrame:
+def csv_files(reader: Reader, folder: str) -> DataFrame:
     """The ``*.csv`` files of listings under a folder, one row each, named by their whole path."""
-    return _whole_files(spark, folder, "*.csv").toDF("file_name", "landed_at", "csv_text")
+    return _whole_files(reader, folder, "*.csv").toDF("file_name", "landed_at", "csv_text")
 
 
-def service_responses(spark: SparkSession, folder: str) -> DataFrame:
+def service_responses(reader: Reader, folder: str) -> DataFrame:
     """The bidding service's responses, saved as ``*<offset>.json``, one row each."""
     offset = plain_digits(F.regexp_extract("path", r"([0-9]+)\.json\z", 1))
-    return _whole_files(spark, folder, "*.json").select(
+    return _whole_files(reader, folder, "*.json").select(
         _fetch_id("path", "written_at"),
         F.zeroifnull(offset).alias("page_offset"),
         F.col("written_at").alias("fetched_at"),
@@ -48,19 +51,19 @@ def service_responses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return spark.read.json(folder, schema, mode="FAILFAST", **_matching("*.jsonl"))
+def _json_lines(reader: Reader, folder: str, schema: StructType) -> DataFrame:
+    return reader.json(folder, schema, mode="FAILFAST", **_matching("*.jsonl"))
 
 
-def crawl_logs(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_logs(reader: Reader, folder: str) -> DataFrame:
     """Fetched pages, saved in ``*.jsonl`` files as ``url``, ``fetched_at`` and ``html``."""
-    pages = _json_lines(spark, folder, INPUT_TABLES["listing_pages"][1:])
+    pages = _json_lines(reader, folder, INPUT_TABLES["listing_pages"][1:])
     return pages.select(_fetch_id(*pages.columns), *pages.columns)
 
 
-def submitted_forms(spark: SparkSession, folder: str) -> DataFrame:
+def submitted_forms(reader: Reader, folder: str) -> DataFrame:
     """Price forms, saved in ``*.jsonl`` files with the columns of their table as keys."""
-    return _json_lines(spark, folder, INPUT_TABLES["price_requests"])
+    return _json_lines(reader, folder, INPUT_TABLES["price_requests"])
 
 
 READERS = {
@@ -74,5 +77,5 @@ READERS = {
 
 def gather(inputs: Inputs, table: str, folder: str) -> None:
     """Add the files under a folder to one of the input tables in ``READERS``."""
-    rows = conform(READERS[table](inputs.spark, folder), INPUT_TABLES[table])
+    rows = conform(READERS[table](inputs.spark.read, folder), INPUT_TABLES[table])
     rows.write.mode("append").parquet(inputs.path(table))

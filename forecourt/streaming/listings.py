@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import cleaning
-from forecourt.operators.incremental import latest_per_key, latest_scrapes, not_in
+from forecourt.operators.incremental import around_keys, latest_per_key, latest_scrapes, not_in
 from forecourt.operators.repeats import thinned
 from forecourt.schemas import USED_CAR
 from forecourt.session import spill
-from forecourt.sources.tables import UpsertTable
+from forecourt.sources.tables import AppendTable, UpsertTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import start
 
@@ -24,6 +24,10 @@ PRICE_TREND = "live_price_trend"
 REPEAT_MEMORY = timedelta(days=14)
 
 
+def _sorted_by_id(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("used_car_id").sortWithinPartitions("used_car_id")
+
+
 def keep_first_sightings(
     scrapes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -31,9 +35,11 @@ def keep_first_sightings(
 
     The state drops recent repeats. It would also drop rows behind its watermark, and cannot hold
     rows without a time, so those go round it. Whatever is left is checked against the table,
-    which catches the repeats that the state has forgotten or never seen.
+    which catches the repeats that the state has forgotten or never seen. The table is merged in the
+    order of ids, so that check reads only the stretches in which the batch has ids.
     """
-    table = warehouse.table(FIRST_SIGHTINGS)
+    root = warehouse.path("tables", FIRST_SIGHTINGS)
+    table = AppendTable(warehouse.spark, root, arrange=_sorted_by_id)
     timed = scrapes.withColumn("event_time", F.col("scraped_datetime").cast("timestamp"))
     unrepeated = (
         thinned(timed.where(F.col("event_time").isNotNull()), ["used_car_id"])
@@ -46,9 +52,9 @@ def keep_first_sightings(
     second = F.unix_seconds("event_time")
 
     def write(batch: DataFrame, label: str) -> None:
-        earlier = table.batches.parts()
+        earlier = table.batches.exists()
         # Spark's watermark starts at 0 and never gets ahead of this one.
-        watermark = earlier[-1].facts["watermark"] if earlier else 0
+        watermark = table.batches.latest().facts["watermark"] if earlier else 0
         times = Observation()
         candidates = spill(
             batch.observe(times, F.zeroifnull(F.max(second)).alias("newest"))
@@ -57,7 +63,8 @@ def keep_first_sightings(
         )
         fresh = latest_scrapes(candidates)
         if earlier:
-            fresh = not_in(fresh, table.read(), "used_car_id")
+            nearby = around_keys(table.read(), candidates, "used_car_id")
+            fresh = not_in(fresh, nearby, "used_car_id")
         reached = max(watermark, times.get["newest"] - REPEAT_MEMORY.total_seconds())
         table.append(fresh, label, watermark=reached)
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.schemas import INPUT_TABLES
 from forecourt.session import scratch_path, scratch_space, set_defaults
+from forecourt.sources import landing
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.warehouse import Warehouse
 
@@ -40,6 +41,16 @@ def follow(inputs: Inputs, table: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(inputs.path(table))
 
 
+def follow_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The plain ``*.csv`` files under a folder as they land, in the columns of ``landed_batches``.
+
+    A file must appear whole, so write it under another name first. Spark would pass over one that
+    is a week older than the newest; here it counts however old it is.
+    """
+    reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
+    return landing.csv_files(reader, folder)
+
+
 def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
     """All present rows of an input table, unchanged, as a stream of about ``batches`` batches.
 

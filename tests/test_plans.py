@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import index_pages, listing_pages, names, price_requests
 from forecourt.operators.embeddings import with_name_embedding
-from forecourt.operators.incremental import not_in, stored_keys
+from forecourt.operators.incremental import around_keys, not_in, stored_keys
 from forecourt.plans import charts, loading
 from forecourt.plans.common import read_encoder, read_listings
 from forecourt.session import QUERY_SETTINGS, spill
@@ -67,6 +67,12 @@ def test_stored_keys_are_narrowed_to_a_small_batch_before_any_shuffle(spark):
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan[plan.rindex("Exchange hash") :])
 
 
+def test_a_batch_prunes_the_stored_keys_in_the_scan(spark):
+    batch = spark.range(3).union(spark.range(90_000, 90_005))
+    nearby = around_keys(spill(spark.range(100_000)), batch, "id")
+    assert nearby.count() == 8 and "PushedFilters: [Or(And(" in final_plan(nearby)
+
+
 @pytest.fixture
 def cramped(spark):
     """A session in which nothing is small enough to broadcast and a few kilobytes are a lot."""

@@ -1,19 +1,23 @@
 """Streams lose and double nothing, whether rows come late or the stream stops part-way."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.jobs import training
 from forecourt.operators.repeats import thinned
 from forecourt.plans import streams
+from forecourt.plans.common import read_encoder
 from forecourt.session import shared_folder
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import Part
-from forecourt.streaming import listings
-from forecourt.streaming.runner import follow
-from tests.support import listing, rows_of, table_rows, write_table
+from forecourt.streaming import ingest, listings, refresh
+from forecourt.streaming.runner import follow, follow_csv_folder
+from tests.support import assert_same_rows, listing, rows_of, table_rows, write_table
+from tests.test_loads import landed_file, listing_page, response
 
 
 def day(number):
@@ -82,6 +86,89 @@ def test_a_stop_around_the_write_neither_loses_nor_doubles(
     assert sorted(found) == [(1, 3, 9), (2, 1, 2)]
 
 
+def stop_before_publishing_in(patch, folder_name):
+    publish = Part.publish
+
+    def publish_or_stop(part, **facts):
+        if part.root.endswith(folder_name):
+            raise OSError("stopped")
+        return publish(part, **facts)
+
+    patch.setattr(Part, "publish", publish_or_stop)
+
+
+# Each stream, its input table, the table that it fills, and the input that gives the nth row.
+RESUMABLE = [
+    (
+        ingest.ingest_landed_files,
+        "landed_batches",
+        ingest.LANDED_ROWS,
+        lambda n: landed_file(f"{n}.csv", listing(n), "cut off"),
+    ),
+    (
+        ingest.ingest_listing_pages,
+        "listing_pages",
+        ingest.PAGE_ROWS,
+        lambda n: listing_page(n, n, "Alpha"),
+    ),
+    (
+        ingest.ingest_coe_responses,
+        "coe_api_pages",
+        ingest.CURRENT_COE_RECORDS,
+        lambda n: response(n, [{"_id": n}]),
+    ),
+    (listings.keep_first_sightings, "used_car", listings.FIRST_SIGHTINGS, listing),
+    (
+        listings.track_price_trend,
+        "used_car",
+        listings.PRICE_TREND,
+        lambda n: listing(n, brand=f"B{n}"),
+    ),
+]
+
+
+@pytest.mark.parametrize("stream, source, sink, row", RESUMABLE, ids=[r[2] for r in RESUMABLE])
+def test_every_stream_resumes(spark, tmp_path, warehouse, monkeypatch, stream, source, sink, row):
+    inputs = Inputs(spark, str(tmp_path))
+
+    def land_and_run(number):
+        write_table(f"{inputs.path(source)}/{number}.parquet", source, [row(number)] * 2)
+        stream(follow(inputs, source), warehouse).awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_before_publishing_in(patch, f"tables/{sink}")
+        land_and_run(1)
+    land_and_run(2)
+    rows = warehouse.table(sink).read().collect()
+    assert len(rows) == len(set(rows)) == 2
+
+
+def test_csv_files_reach_both_tables_once(spark, small_dir, tmp_path, warehouse, monkeypatch):
+    encoder, folder = read_encoder(spark, small_dir), tmp_path / "landing"
+    folder.mkdir()
+
+    def drop_and_run(name, *records, modified=None):
+        (folder / name).write_bytes(landed_file(name, *records)["csv_text"].encode())
+        os.utime(folder / name, modified)
+        files = follow_csv_folder(spark, str(folder))
+        refresh.keep_warehouse_current(files, warehouse, encoder).awaitTermination()
+
+    drop_and_run("a.csv", listing(1), listing(1), listing(2, active=False))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_before_publishing_in(patch, training.CLEANED)
+        drop_and_run("b.csv", listing(1), listing(1, color="white"), "cut off")
+    drop_and_run("ancient.csv", listing(3), modified=(1000, 1000))
+
+    stored, cleaned = warehouse.table("used_car").read(), warehouse.versions(training.CLEANED)
+    assert sorted(row.used_car_id for row in stored.collect()) == [1, 1, 1, 1, 2, 3]
+    assert_same_rows(cleaned.read(), training.cleaned_rows(stored, encoder))
+    assert [part.read().count() for part in cleaned.parts()] == [0, 1, 1, 1]
+    (rejected,) = warehouse.quarantine("landed_records").read().collect()
+    assert rejected.file_name.endswith("/b.csv") and rejected.reason == "malformed"
+    assert training.refresh_features(warehouse, encoder).read().count() == 3
+    assert cleaned.count() == 4
+
+
 def test_the_trend_counts_a_repeated_car_once_across_restarts(warehouse, deliver):
     deliver(listings.track_price_trend, listing(1, price=10), listing(2, active=False))
     deliver(listings.track_price_trend, listing(1, price=10), listing(1, price=30))
