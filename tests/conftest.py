@@ -1,16 +1,39 @@
 """One local session for all tests, and the folders of tables that they read."""
 
+import inspect
 import os
+from configparser import ConfigParser
+from functools import wraps
 from pathlib import Path
 
 import pytest
 
+from forecourt.plans.catalog import named_queries
 from forecourt.session import build_session
 from forecourt.sources.warehouse import Warehouse
 from tests.made_up import Market
 from tests.support import write_tables
 
 
+def with_pinned_columns(query, columns):
+    @wraps(query)
+    def checked(*args, **kwargs):
+        result = query(*args, **kwargs)
+        assert ", ".join(map(" ".join, result.dtypes)) == " ".join(columns.split())
+        return result
+
+    return checked
+
+
+def pytest_configure():
+    """Whichever test runs a named query also checks the names and types of its columns."""
+    pinned = ConfigParser()
+    pinned.read(Path(__file__).with_name("result_columns.ini"))
+    queries = named_queries()
+    for name, columns in pinned["columns"].items():
+        setattr(inspect.getmodule(queries[name]), name, with_pinned_columns(queries[name], columns))
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables", default="sf0.01", help="which folder in TEST_DATA_DIR the tests run on"
