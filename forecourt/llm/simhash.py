@@ -129,7 +129,8 @@ def link_fingerprints(
     prints = spill(rows.select("fingerprint").distinct())
     buckets = _buckets(prints, max_distance + 1, bucket_size)
     links = buckets.mapInArrow(partial(_verify, max_distance=max_distance), "left long, right long")
-    labels = connected_components(links).toDF("fingerprint", "group")
+    # A repeated task may give another spanning forest; a shuffle could mix the two and lose links.
+    labels = connected_components(spill(links)).toDF("fingerprint", "group")
     labelled = lookup(rows.drop("group"), labels, ["fingerprint"], "left")
     return labelled.withColumn("group", F.coalesce("group", "fingerprint"))
 
