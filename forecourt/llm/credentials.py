@@ -187,6 +187,5 @@ def redact_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     text = map_texts("text", "string", lambda: changed)
     fresh = {"text": text, "n_chars": F.length(text)}
-    return docs.withColumns(
-        {name: F.coalesce(value, name) for name, value in fresh.items() if name in docs.columns}
-    )
+    types = {name: kind for name, kind in docs.dtypes if name in fresh}
+    return docs.withColumns({n: F.coalesce(fresh[n].cast(kind), n) for n, kind in types.items()})
