@@ -11,21 +11,19 @@ Ids are binary columns of little-endian unsigned 32-bit numbers.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from forecourt.llm.batches import offsets_of, or_empty, text_slices
-from forecourt.llm.word_cache import ID_TYPE, WordCache
+from forecourt.llm.token_ids import TokenizerFile
+from forecourt.llm.word_cache import ID_TYPE
 from forecourt.session import spill
 
 WINDOW = 2048
@@ -67,23 +65,6 @@ class SumOfSquaresPacker:
         return window, level
 
 
-def _word_separators(definition: str) -> bytes:
-    """Where texts can be cut without changing the ids: known only for plain byte-level splits."""
-    settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
-    by_words = (
-        settings.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in settings["added_tokens"]
-        )
-    )
-    return b" \n" if by_words else b""
-
-
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, window: int) -> pa.RecordBatch:
     """Cut documents, whose ids lie end to end, at the multiples of ``window``."""
     tokens = np.diff(offsets)
@@ -105,20 +86,12 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, window: int) -
 
 
 def _tokenise_and_cut(
-    batches: Iterable[pa.RecordBatch],
-    definition: Broadcast[str],
-    separators: bytes,
-    end_id: int,
-    window: int,
+    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast[dict], end_id: int, window: int
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = partial(tokenizer.encode, add_special_tokens=False)
-    cache = WordCache(lambda words: (encode(word).ids for word in words), separators)
+    encoder = TokenizerFile(**tokenizer.value).encoder()
     for batch in batches:
         for part in text_slices(batch["text"]):
-            ids, offsets = cache.encode(batch["text"][part])
+            ids, offsets = encoder.encode(batch["text"][part])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _cut(batch["doc_id"][part], ended, offsets + np.arange(len(offsets)), window)
 
@@ -132,14 +105,8 @@ def cut_pieces(
     piece that holds ``end_id``. Each row is cut by itself, whether its id is null or repeated.
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, read where the job starts.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    work = partial(
-        _tokenise_and_cut,
-        definition=docs.sparkSession.sparkContext.broadcast(definition),
-        separators=_word_separators(definition),
-        end_id=end_id,
-        window=window,
-    )
+    tokenizer = docs.sparkSession.sparkContext.broadcast(vars(TokenizerFile.read(tokenizer_file)))
+    work = partial(_tokenise_and_cut, tokenizer=tokenizer, end_id=end_id, window=window)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     return texts.mapInArrow(
         work, "doc_id long, start long, length long, doc_tokens long, ids binary"

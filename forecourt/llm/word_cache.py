@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -53,16 +54,21 @@ class WordCache:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = as_texts(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(self._packed_ids(distinct), pa.large_binary())
         ids, word_offsets = utf8_bytes(packed.take(words.indices))
-        return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
+        text_offsets = word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
+        return ids.view(np.uint32).astype(ID_TYPE, copy=False), text_offsets
 
     def _packed_ids(self, words: list[str]) -> list[bytes]:
         if self._size > CACHE_BYTES:
             self._known, self._size = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for word, ids in zip(new, self._encode_words(new), strict=True):
-            known[word] = packed = np.array(ids, ID_TYPE).tobytes()
-            self._size += _ENTRY_BYTES + len(word) + len(packed)
-        return [known[word] for word in words]
+        packed = list(map(self._known.get, words))
+        places = [place for place, ids in enumerate(packed) if ids is None]
+        new = [words[place] for place in places]
+        encoded = [array("I", ids).tobytes() for ids in self._encode_words(new)]
+        for place, ids in zip(places, encoded, strict=True):
+            packed[place] = ids
+        self._known.update(zip(new, encoded))
+        self._size += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        return packed

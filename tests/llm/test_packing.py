@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from forecourt.llm import queries
 from forecourt.llm.packing import SumOfSquaresPacker, assemble_sequences, cut_pieces, pack_pieces
 from forecourt.llm.tables import tokenizer_file
+from forecourt.llm.token_ids import TokenizerFile
 from tests.llm.corpus import bag, frame, odd_rows, prose
 from tests.support import table_rows
 
@@ -68,11 +69,18 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     bits = [*" \n\t\r'\u00a0\u2028\u3000\x85\x1f1é漢.", "  ", "s", "'ll", "the", "<|endoftext|>"]
     chance = random.Random(3)
     rows = [(n, "".join(chance.choices(bits, k=60))) for n in range(1000)] + odd_rows()
+    rows += [(-code, "a{0}1{0} {0}{0}.{0}  {0}".format(chr(code))) for code in range(1, 0x600)]
     pieces = cut_pieces(frame(spark, rows), tokenizer_file(name), end_id=1, window=64)
     expected = Counter(plain_pieces(name, rows, 64))
     assert bag(pieces, "doc_id", "start", "doc_tokens", "ids") == expected
 
 
+def test_shortcuts_are_taken_only_for_plain_byte_level_merges():
+    plain = TokenizerFile.read(tokenizer_file(queries.BPE_FILE))
+    other = TokenizerFile.read(tokenizer_file("word_bpe_49k.json"))
+    assert plain.separators and plain.ranks and not other.separators and not other.ranks
+
+
 def test_many_streams_assemble_into_sequences_whatever_the_partitions(spark, no_shortcuts):
     rows = [(n, prose(n, n % 70)) for n in range(300)] + odd_rows()
     pieces = cut_pieces(frame(spark, rows), tokenizer_file(queries.BPE_FILE), end_id=1, window=128)
