@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Tasks work on about this much text at a time, so their memory does not depend on the batch size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 

@@ -23,7 +23,7 @@ from forecourt.session import spill
 # The most bytes of keys and values that are sent to every task.
 COMMON_BYTES = 8 << 20
 # A task merges its counts when it holds this many, and hands them on if half of them remain.
-PENDING_KEYS = 1 << 20
+PENDING_KEYS = 600_000
 
 # From texts to every occurrence of a key: the ascending numbers of their rows, and the keys.
 Splitter = Callable[[pa.Array], tuple[np.ndarray, pa.Array]]

@@ -7,18 +7,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.session import QUERY_SETTINGS, set_defaults
 from forecourt.sources.inputs import Inputs
 
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 
+# A batch for Python is held outside the heap on both sides, and Spark would let it reach 64 MB.
+TEXT_SETTINGS = {**QUERY_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole of ``<data_dir>/<name>.parquet``."""
+    set_defaults(spark, TEXT_SETTINGS)
     return spark.read.parquet(Inputs(spark, data_dir).path(name))
 
 
 def spread(texts: DataFrame) -> DataFrame:
-    """Deal out a table that has fewer splits than there are cores; a larger one stays put."""
+    """Deal out a table that has fewer splits than there are cores; a larger one stays put.
+
+    Like ``read_table``, this gives the session those ``TEXT_SETTINGS`` that it has not chosen.
+    """
+    set_defaults(texts.sparkSession, TEXT_SETTINGS)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     return texts.repartition(cores) if texts.rdd.getNumPartitions() < cores else texts
 
