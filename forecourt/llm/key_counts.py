@@ -29,6 +29,13 @@ PENDING_KEYS = 600_000
 Splitter = Callable[[pa.Array], tuple[np.ndarray, pa.Array]]
 
 
+def _counted(keys: pa.Array) -> pa.Table:
+    """Sorting counts integers several times faster than hashing does."""
+    if pa.types.is_integer(keys.type):
+        return pa.table(list(np.unique(keys.to_numpy(), return_counts=True)), ["key", "n"])
+    return pa.table(pc.value_counts(keys).flatten(), ["key", "n"])
+
+
 def _merged(counts: list[pa.Table]) -> pa.Table:
     totals = pa.concat_tables(counts).group_by("key", use_threads=False).aggregate([("n", "sum")])
     return pa.table({"key": totals["key"], "n": totals["n_sum"]})
@@ -39,7 +46,7 @@ def _count(batches: Iterable[pa.RecordBatch], split: Splitter) -> Iterator[pa.Re
     for batch in batches:
         for part in text_slices(batch["text"]):
             _, keys = split(batch["text"][part])
-            pending.append(pa.table(pc.value_counts(keys).flatten(), ["key", "n"]))
+            pending.append(_counted(keys))
             if sum(map(len, pending)) > PENDING_KEYS:
                 pending = [_merged(pending)]
                 if len(pending[0]) > PENDING_KEYS // 2:
@@ -65,19 +72,25 @@ def _commonest(table: DataFrame, most_bytes: int) -> pa.Table:
     return table.where(band.isin(fitting)).select("key", "value").toArrow()
 
 
+def _places(keys: pa.Array, index: pd.Index) -> np.ndarray:
+    """Each key's place in the index, or -1. Only distinct texts become Python objects."""
+    if pa.types.is_integer(keys.type):
+        return index.get_indexer(keys.to_numpy())
+    coded = keys.dictionary_encode()
+    return index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))[coded.indices]
+
+
 def _summing_common(common: pa.Table, split: Splitter) -> ArrayFunction:
     index = pd.Index(common["key"].to_numpy())
     values = np.append(common["value"].to_numpy(), 0.0)
 
     def work(texts: pa.Array) -> pa.Array:
         rows, keys = split(texts)
-        coded = keys.dictionary_encode()
-        places = index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
-        codes = coded.indices.to_numpy()
-        is_rare = (places < 0)[codes]
+        places = _places(keys, index)
+        is_rare = places < 0
         fields = {
             "keys": np.diff(np.searchsorted(rows, np.arange(len(texts) + 1))),
-            "total": np.bincount(rows, values[places][codes], len(texts)).astype(float),
+            "total": np.bincount(rows, values[places], len(texts)).astype(float),
             "rare": as_lists(rows[is_rare], keys.filter(is_rare), len(texts)),
         }
         return pa.record_batch(fields).to_struct_array()
