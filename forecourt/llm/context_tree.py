@@ -15,6 +15,7 @@ back. A node has that byte replaced by a 1 followed by the bits decided so far.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,29 +26,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import utf8_bytes
-from forecourt.llm.key_counts import COMMON_BYTES, count_keys, sum_values
+from forecourt.llm.key_counts import COMMON_BYTES, Occurrences, count_keys, sum_values
 from forecourt.session import spill
 
 DEPTH = 4
 DEEPEST = 6
 # UTF-8 never uses this byte. It ends each text and stands for what lies before the start.
 BOUNDARY = 0xFF
+GRAMS_AT_ONCE = 1_500_000
 # Down to this depth a level has at most 256 * 255 nodes, and is broadcast.
 _SMALL_DEPTH = 1
 
 
-def byte_grams(texts: pa.Array, depth: int, fold_case: bool) -> tuple[np.ndarray, pa.Array]:
-    """The row and the n-gram of every byte, and of the end of each text."""
+def byte_grams(texts: pa.Array, depth: int, fold_case: bool) -> Iterator[Occurrences]:
+    """The n-gram of every byte, and of the end of each text, in runs of bounded size."""
     data, offsets = utf8_bytes(pc.ascii_lower(texts) if fold_case else texts)
-    lengths = np.diff(offsets) + 1
     stream = np.concatenate([np.zeros(7, np.uint8), np.insert(data, offsets[1:], BOUNDARY)])
     last_eight = np.ndarray(len(stream) - 7, ">i8", stream, strides=1)
+    bounds = offsets + np.arange(len(offsets))
     every_bit = (1 << 8 * (depth + 1)) - 1
-    grams = last_eight & every_bit
-    starts = offsets[:-1] + np.arange(len(texts))
-    for seen in range(depth):
-        grams[starts[lengths > seen] + seen] |= every_bit & -(1 << 8 * (seen + 1))
-    return np.repeat(np.arange(len(texts)), lengths), pa.array(grams)
+    for first in range(0, len(last_eight), GRAMS_AT_ONCE):
+        grams = last_eight[first : first + GRAMS_AT_ONCE] & every_bit
+        for seen in range(depth):
+            places = bounds[:-1][np.diff(bounds) > seen] + seen - first
+            before_start = every_bit & -(1 << 8 * (seen + 1))
+            grams[places[(places >= 0) & (places < len(grams))]] |= before_start
+        per_row = np.diff(np.clip(bounds - first, 0, len(grams)))
+        yield np.repeat(np.arange(len(texts)), per_row), pa.array(grams)
 
 
 def _log_gamma(x: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,9 @@ COMMON_BYTES = 8 << 20
 # A task merges its counts when it holds this many, and hands them on if half of them remain.
 PENDING_KEYS = 600_000
 
-# From texts to every occurrence of a key: the ascending numbers of their rows, and the keys.
-Splitter = Callable[[pa.Array], tuple[np.ndarray, pa.Array]]
+# The ascending numbers of the rows in which some keys occur, and those keys.
+Occurrences = tuple[np.ndarray, pa.Array]
+Splitter = Callable[[pa.Array], Iterable[Occurrences]]
 
 
 def _counted(keys: pa.Array) -> pa.Table:
@@ -43,14 +45,13 @@ def _merged(counts: list[pa.Table]) -> pa.Table:
 
 def _count(batches: Iterable[pa.RecordBatch], split: Splitter) -> Iterator[pa.RecordBatch]:
     pending: list[pa.Table] = []
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            _, keys = split(batch["text"][part])
-            pending.append(_counted(keys))
-            if sum(map(len, pending)) > PENDING_KEYS:
-                pending = [_merged(pending)]
-                if len(pending[0]) > PENDING_KEYS // 2:
-                    yield from pending.pop().to_batches()
+    texts = (batch["text"][part] for batch in batches for part in text_slices(batch["text"]))
+    for _, keys in chain.from_iterable(map(split, texts)):
+        pending.append(_counted(keys))
+        if sum(map(len, pending)) > PENDING_KEYS:
+            pending = [_merged(pending)]
+            if len(pending[0]) > PENDING_KEYS // 2:
+                yield from pending.pop().to_batches()
     if pending:
         yield from _merged(pending).to_batches()
 
@@ -85,15 +86,15 @@ def _summing_common(common: pa.Table, split: Splitter) -> ArrayFunction:
     values = np.append(common["value"].to_numpy(), 0.0)
 
     def work(texts: pa.Array) -> pa.Array:
-        rows, keys = split(texts)
-        places = _places(keys, index)
-        is_rare = places < 0
-        fields = {
-            "keys": np.diff(np.searchsorted(rows, np.arange(len(texts) + 1))),
-            "total": np.bincount(rows, values[places], len(texts)).astype(float),
-            "rare": as_lists(rows[is_rare], keys.filter(is_rare), len(texts)),
-        }
-        return pa.record_batch(fields).to_struct_array()
+        counts, totals, rare = np.zeros(len(texts), np.int64), np.zeros(len(texts)), []
+        for rows, keys in split(texts):
+            places = _places(keys, index)
+            counts += np.diff(np.searchsorted(rows, np.arange(len(texts) + 1)))
+            totals += np.bincount(rows, values[places], len(texts))
+            rare.append((rows[places < 0], keys.filter(places < 0)))
+        rare_rows, rare_keys = zip(*rare)
+        lists = as_lists(np.concatenate(rare_rows), pa.concat_arrays(rare_keys), len(texts))
+        return pa.record_batch({"keys": counts, "total": totals, "rare": lists}).to_struct_array()
 
     return work
 

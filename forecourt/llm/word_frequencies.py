@@ -5,21 +5,20 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import split_words
-from forecourt.llm.key_counts import COMMON_BYTES, count_keys, sum_values
+from forecourt.llm.key_counts import COMMON_BYTES, Occurrences, count_keys, sum_values
 from forecourt.session import spill
 
 SMOOTHING = 0.5
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    return split_words(pc.ascii_lower(texts))
+def _words(texts: pa.Array) -> list[Occurrences]:
+    return [split_words(pc.ascii_lower(texts))]
 
 
 @dataclass(frozen=True)

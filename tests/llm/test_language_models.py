@@ -4,10 +4,11 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm import key_counts, queries
+from forecourt.llm import context_tree, key_counts, queries
 from forecourt.llm.context_tree import ContextTree
 from forecourt.llm.word_frequencies import WordFrequencies
 from tests.llm.corpus import bag, frame, odd_rows, prose
@@ -79,6 +80,16 @@ def test_scores_equal_the_sequential_algorithm(spark, no_shortcuts, depth, commo
         assert row.bits_per_byte == pytest.approx(row.bits / (len(text.encode()) + 1))
 
 
+def test_long_texts_give_the_same_grams_in_small_runs(monkeypatch):
+    def grams():
+        runs = context_tree.byte_grams(pa.array(["", "Ab", prose(1, 30), "", "é"]), 4, False)
+        return [pair for rows, keys in runs for pair in zip(rows, keys.to_pylist(), strict=True)]
+
+    at_once = grams()
+    monkeypatch.setattr(context_tree, "GRAMS_AT_ONCE", 3)
+    assert grams() == at_once
+
+
 def test_the_probabilities_of_the_next_byte_add_up_to_one(spark):
     model = ContextTree.fit(frame(spark, [(1, prose(1, 500))]), depth=2)
     contexts = F.explode(F.lit([int.from_bytes(text) for text in (b"ba", b"?a", b"??")]))
