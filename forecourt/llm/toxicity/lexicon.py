@@ -23,8 +23,11 @@ from forecourt.llm.batches import (
 STEM_MARK = "*"
 STEM_LENGTHS = range(3, 9)
 
-# A candidate occurs in this many toxic texts, and this share of its texts is toxic, at least.
-FEWEST_TEXTS = 3
+# Abuse repeats its words, while harmless uses mostly come singly. So uses are counted, not texts,
+# up to this many in a text.
+USES_PER_TEXT = 4
+# A candidate has this many uses in toxic texts, and this share of all its uses, at least.
+FEWEST_USES = 4
 LEAST_PRECISION = 0.6
 MOST_CANDIDATES = 50_000
 
@@ -77,22 +80,21 @@ def _term_statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for part in text_slices(batch["text"]):
             words = Words(batch["text"][part])
             terms = words.terms().dictionary_encode()
-            rows, codes, _ = count_pairs(words.rows, words.codes[:, None])
-            rows, numbers, _ = count_pairs(rows, words.by_word(terms.indices)[codes])
-            toxic = np.bincount(numbers, batch["toxic"][part].to_numpy()[rows]).astype(float)
-            yield pa.record_batch(
-                {"term": terms.dictionary, "texts": np.bincount(numbers), "toxic": toxic}
-            )
+            rows, numbers, uses = count_pairs(words.rows, words.by_word(terms.indices)[words.codes])
+            counted = np.minimum(uses, USES_PER_TEXT)
+            toxic = counted * batch["toxic"][part].to_numpy()[rows]
+            totals = [np.bincount(numbers, weights).astype(float) for weights in (counted, toxic)]
+            yield pa.record_batch([terms.dictionary, *totals], ["term", "uses", "toxic"])
 
 
 def _candidates(examples: DataFrame) -> list[str]:
     """The terms that are mostly found in toxic texts, the most telling first."""
     statistics = examples.select("text", "toxic").mapInArrow(
-        _term_statistics, "term string, texts long, toxic double"
+        _term_statistics, "term string, uses double, toxic double"
     )
-    toxic, texts = F.round(F.sum("toxic"), 6), F.sum("texts")
-    strength = toxic * (toxic / (texts + 1)) ** 4
-    plausible = (F.round(toxic) >= FEWEST_TEXTS) & (toxic >= LEAST_PRECISION * texts)
+    toxic, uses = F.round(F.sum("toxic"), 6), F.sum("uses")
+    strength = toxic * (toxic / (uses + 1)) ** 4
+    plausible = (F.round(toxic) >= FEWEST_USES) & (toxic >= LEAST_PRECISION * uses)
     rated = statistics.groupBy("term").agg(F.when(plausible, strength).alias("strength")).dropna()
     best = rated.orderBy(F.desc("strength"), F.desc(F.length("term")), "term")
     return [row.term for row in best.limit(MOST_CANDIDATES).collect()]
