@@ -1,10 +1,12 @@
 """SentencePiece encoding by a single-pass Viterbi search, and decoding.
 
 An Aho-Corasick automaton over all pieces reads the text once. At each position its output links
-name every piece that ends there, and each of them relaxes that position's best score. The result
-is the segmentation with the highest sum of the model's scores, as SentencePiece defines it for
-unigram models. With a model of the BPE type the ids are valid and decode to the same text, but
-need not be those that its merges would give.
+name every piece that ends there, and each of them relaxes that position's best score.
+
+For a unigram model, the result is the segmentation with the highest sum of the pieces' scores. The
+scores of a BPE model are ranks of merges, and their sum means nothing. There a piece costs nothing
+if the merges allow it after the piece before it, and is ruled out if not. Either way the ids are
+those that SentencePiece defines for the model.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import as_texts, map_texts, offsets_of, slices, utf8_bytes
+from forecourt.llm.merge_order import MergeOrder
 from forecourt.llm.word_cache import WordCache
 
 SPACE_MARK = "\u2581"
@@ -32,15 +35,28 @@ UNKNOWN_PENALTY = 10.0
 _NORMALISER_PROBE = "A  b\t\ufb01 \uff41 "
 
 
+def _is_unigram(model: sentencepiece.SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but only that type has second-best results."""
+    try:
+        model.nbest_encode_as_ids("a", 2)
+    except RuntimeError:
+        return False
+    return True
+
+
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary. ``pieces`` maps a piece's text, with plain spaces, to its id and score."""
+    """A vocabulary. ``pieces`` maps a piece's text, with plain spaces, to its id and score.
+
+    Scores are log probabilities if the model is ``unigram``, and else give the order of merges.
+    """
 
     pieces: dict[str, tuple[int, float]]
     byte_ids: tuple[int, ...]
     unknown_id: int
     size: int
     leading_space: bool
+    unigram: bool = True
 
     @classmethod
     def load(cls, model_file: str) -> PieceModel:
@@ -58,7 +74,8 @@ class PieceModel:
                 pieces[piece.replace(SPACE_MARK, " ")] = number, model.get_score(number)
         del pieces[model.id_to_piece(model.unk_id())]
         in_order = tuple(byte_ids[byte] for byte in sorted(byte_ids))
-        return cls(pieces, in_order, model.unk_id(), len(model), seen.startswith(" "))
+        leading_space = seen.startswith(" ")
+        return cls(pieces, in_order, model.unk_id(), len(model), leading_space, _is_unigram(model))
 
     def fallback(self, character: str) -> list[int]:
         """The ids of a character that is no piece: its bytes, if the model has them."""
@@ -82,36 +99,40 @@ class ViterbiEncoder:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
+        scores = {piece: score for piece, (_, score) in model.pieces.items()}
+        if model.unigram:
+            self._may_follow = lambda left, right: True
+        else:
+            self._may_follow = MergeOrder(scores).may_follow
+            scores = dict.fromkeys(scores, 0.0)
         self._automaton = ahocorasick.Automaton()
-        for piece, (number, score) in model.pieces.items():
-            self._automaton.add_word(piece, (len(piece), score, number))
+        for piece, score in scores.items():
+            self._automaton.add_word(piece, (piece, len(piece), score))
         self._automaton.make_automaton()
-        self._unknown_score = min(score for _, score in model.pieces.values()) - UNKNOWN_PENALTY
+        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         # Every path passes the start of a word unless some piece reaches across it.
         crossing = any(re.search("[^ ] ", piece) for piece in model.pieces)
         self._cache = WordCache(lambda words: map(self.segment, words), b"" if crossing else b" ")
 
     def segment(self, text: str) -> list[int]:
         """The ids of the best segmentation; of equal scores, the longer last piece wins."""
-        best = [0.0] * (len(text) + 1)
-        last: list[tuple[int, float, int] | None] = [None] * (len(text) + 1)
+        best, last = [0.0] * (len(text) + 1), ["", *text]
         reached = 0
-        for position, piece in self._automaton.iter(text):
+        for position, (piece, length, score) in self._automaton.iter(text):
             while reached <= position:
                 reached += 1
                 best[reached] = best[reached - 1] + self._unknown_score
-            score = best[reached - piece[0]] + piece[1]
-            if score > best[reached]:
-                best[reached], last[reached] = score, piece
+            total = best[reached - length] + score
+            if total > best[reached] and self._may_follow(last[reached - length], piece):
+                best[reached], last[reached] = total, piece
 
         ids, end = [], len(text)
-        while end:
-            if piece := last[end]:
-                ids.append(piece[2])
-                end -= piece[0]
+        while piece := last[end]:
+            if known := self._model.pieces.get(piece):
+                ids.append(known[0])
             else:
-                end -= 1
-                ids += reversed(self._model.fallback(text[end]))
+                ids += reversed(self._model.fallback(piece))
+            end -= len(piece)
         return ids[::-1]
 
     def encode(self, texts: pa.Array) -> pa.Array:
