@@ -4,6 +4,7 @@
 
 Toxic documents go first, so that a clean document is not dropped as the copy of a toxic one.
 Secrets are masked after de-duplication, in fewer texts, and before they can become token ids.
+The last stage plans where every piece goes, and ``write_sequences`` fills that plan with the ids.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.credentials import redact_secrets
-from forecourt.llm.queries import packing_manifest, toxicity_model
+from forecourt.llm.queries import packing_manifest, toxicity_model, training_sequences
 from forecourt.llm.simhash import drop_near_duplicates
 from forecourt.llm.tables import read_table, spread
 from forecourt.session import build_session, scratch_path, scratch_space
@@ -51,6 +52,10 @@ STAGES = [
 ]
 
 
+def _run_name(spark: SparkSession, sf_dir: str) -> str:
+    return Inputs(spark, sf_dir).fingerprint("documents", "labels")
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet table that the one before wrote.
 
@@ -58,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     input files and ``output_dir``, the job goes on after the last stage that it finished.
     """
     folder = output_dir or scratch_path(spark, "corpus")
-    run_name = Inputs(spark, sf_dir).fingerprint("documents", "labels")
+    run_name = _run_name(spark, sf_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         table = Versions(spark, f"{folder}/{name}")
@@ -67,17 +72,27 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Finish the stages, then publish and return ``sequences``, the padded ids to train on."""
+    manifest, run_name = run(spark, sf_dir, output_dir), _run_name(spark, sf_dir)
+    table = Versions(spark, f"{output_dir}/sequences")
+    if finished := table.find(run_name):
+        return finished.read()
+    masked = Versions(spark, f"{output_dir}/secrets").find(run_name).read()
+    return table.begin(run_name).publish_rows(training_sequences(spread(masked), manifest)).read()
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Filter, de-duplicate, mask and pack a corpus.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="folder for the table of each stage")
+    parser.add_argument("output", help="folder for the sequences and the table of each stage")
     options = parser.parse_args()
     spark = build_session()
     with scratch_space(spark):
-        pieces = run(spark, options.data, options.output)
-        totals = F.count_distinct("sequence_id").alias("sequences"), F.sum("length").alias("tokens")
-        pieces.agg(F.count_if(F.col("start") == 0).alias("documents"), *totals).show()
+        sequences = write_sequences(spark, options.data, options.output)
+        tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda some, more: some + more)
+        sequences.agg(F.count("*").alias("sequences"), F.sum(tokens).alias("tokens")).show()
 
 
 if __name__ == "__main__":

@@ -18,13 +18,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import offsets_of, or_empty, text_slices
 from forecourt.llm.token_ids import TokenizerFile
 from forecourt.llm.word_cache import ID_TYPE
-from forecourt.session import spill
+from forecourt.session import lookup, spill
 
 WINDOW = 2048
 # A packer ends with a few hundred open windows however long it ran, so long streams waste little.
@@ -151,6 +151,30 @@ def pack_pieces(
     return arriving.mapInArrow(work, placed.schema)
 
 
+def without_ids(pieces: DataFrame) -> DataFrame:
+    """Pieces with the checksum ``ids_crc32`` in place of their ids, which is all a plan needs."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+
+
+def with_ids(plan: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Give pieces that were packed ``without_ids`` their ``ids``, from the same texts cut again.
+
+    The checksum tells apart texts whose id is null or repeated. A planned piece that is not among
+    ``pieces`` fails the job, since its sequence would have a hole.
+    """
+
+    def identity(checksum: Column) -> Column:
+        return F.struct("doc_id", "start", "length", "doc_tokens", checksum.alias("checksum"))
+
+    contents = pieces.select(identity(F.crc32("ids")).alias("piece"), "ids")
+    planned = plan.select(F.struct("*").alias("row"), identity(F.col("ids_crc32")).alias("piece"))
+    found = lookup(planned, contents.dropDuplicates(["piece"]), ["piece"], "left")
+    ids = F.coalesce("ids", F.raise_error("the texts or the tokenizer differ from the plan's"))
+    kept = (F.col("row")[name].alias(name) for name in plan.drop("ids").columns)
+    return found.select(*kept, ids.alias("ids"))
+
+
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     """One row per ``sequence_id``: ``ids`` padded to the window, ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))

@@ -141,11 +141,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return packing.cut_pieces(docs, tokenizer_file(BPE_FILE, tokenizer_dir), END_ID)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in sequences of 2048 ids, with its ids' checksum."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(BPE_FILE, tokenizer_dir), END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packing.pack_pieces(packing.without_ids(_pieces(docs, tokenizer_dir)))
+
+
+def training_sequences(
+    docs: DataFrame, manifest: DataFrame, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The sequences that a manifest of these documents lays out, padded with the end id."""
+    filled = packing.with_ids(manifest, _pieces(docs, tokenizer_dir))
+    return packing.assemble_sequences(filled, END_ID)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from forecourt.llm import queries
@@ -96,6 +97,20 @@ def test_many_streams_assemble_into_sequences_whatever_the_partitions(spark, no_
         assert padding.tolist() == [7] * (128 - sum(row.lengths))
 
 
+def test_a_manifest_is_filled_with_the_ids_of_its_own_texts_only(spark, no_shortcuts):
+    rows = [*odd_rows(), (1, "one text"), (1, "its twin"), (None, "no id either")]
+    manifest = queries.packing_manifest(frame(spark, rows))
+    sequences = queries.training_sequences(frame(spark, rows), manifest)
+    ids = dict(sequences.select("sequence_id", "ids").collect())
+    found = [
+        (p.doc_id, p.start, p.doc_tokens, ids[p.sequence_id][4 * p.offset :][: 4 * p.length])
+        for p in manifest.collect()
+    ]
+    assert Counter(found) == Counter(plain_pieces(queries.BPE_FILE, rows, 2048))
+    with pytest.raises(PySparkException, match="differ from the plan"):
+        queries.training_sequences(frame(spark, rows[:-1]), manifest).collect()
+
+
 def test_clashing_columns_are_carried_or_replaced(spark):
     packed = pack_pieces(frame(spark, [(5,), (3,)], "length long"), window=8)
     assert bag(packed, "stream", "sequence_id") == {("mine", 0): 2}

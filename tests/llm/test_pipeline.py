@@ -1,9 +1,13 @@
 """The corpus pipeline on planted cases. The insults and the token are made up for the test."""
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from forecourt.llm.credentials import MASK
+from forecourt.llm.queries import BPE_FILE
+from forecourt.llm.tables import tokenizer_file
 from forecourt.session import local_frame
 from forecourt.sources.tables import Versions
 from tests.llm.corpus import bag, frame, odd_rows, prose
@@ -43,6 +47,14 @@ def test_every_decision_takes_effect_and_a_restart_resumes(spark, tmp_path, monk
     text = f"the token = '{MASK}' leaked"
     assert bag(masked.where("doc_id = 500"), "text", "n_chars") == {(text, len(text)): 1}
 
+    sequences = corpus_pipeline.write_sequences(spark, data, output)
+    assert bag(sequences, "sequence_id") == dict.fromkeys(bag(pieces, "sequence_id"), 1)
+    ids = np.frombuffer(sequences.where("array_contains(doc_ids, 500)").first().ids, "<u4")
+    assert len(ids) == 2048
+    assert text in Tokenizer.from_file(tokenizer_file(BPE_FILE)).decode(ids.tolist())
+    corpus_pipeline.write_sequences(spark, data, output)
+    assert Versions(spark, f"{output}/sequences").count() == 1
+
 
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
