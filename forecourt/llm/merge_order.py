@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from functools import lru_cache
-from itertools import pairwise
+from functools import cache
+from itertools import count, pairwise
 from typing import NamedTuple
 
-# A task remembers this many answers; forgetting one costs time and changes no result.
-REMEMBERED = 1 << 17
+# A task remembers this many pairs; working out a further one costs time and changes no result.
+REMEMBERED = 1 << 20
 
 _NEVER = -math.inf
 
@@ -29,13 +29,28 @@ class Step(NamedTuple):
     score: float
 
 
+class Predecessors(dict[str, bool]):
+    """Whether each piece may come right before one piece; the empty one stands for the start."""
+
+    __slots__ = "_order", "_piece"
+
+    def __init__(self, order: MergeOrder, piece: str) -> None:
+        self._order, self._piece = order, piece
+
+    def __missing__(self, left: str) -> bool:
+        allowed = self._order.may_follow(left, self._piece)
+        if next(self._order.answers) < REMEMBERED:
+            self[left] = allowed
+        return allowed
+
+
 class MergeOrder:
-    """``may_follow(left, right)`` for pieces with these scores; an empty ``left`` is the start."""
+    """The merges of the pieces with these scores."""
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         self._score = scores.get
-        self._steps = lru_cache(REMEMBERED)(self._making_of)
-        self.may_follow = lru_cache(REMEMBERED)(self._may_follow)
+        self._steps = cache(self._making_of)
+        self.answers = count()
 
     def _making_of(self, piece: str) -> list[Step]:
         parts, steps = list(piece), []
@@ -48,7 +63,8 @@ class MergeOrder:
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _may_follow(self, left: str, right: str) -> bool:
+    def may_follow(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both gives just these two again."""
         is_made = self._steps(right)[-1].first == right
         return is_made and (not left or self._stay_apart(left, right))
 

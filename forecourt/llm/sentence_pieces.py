@@ -11,8 +11,8 @@ those that SentencePiece defines for the model.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import as_texts, map_texts, offsets_of, slices, utf8_bytes
-from forecourt.llm.merge_order import MergeOrder
+from forecourt.llm.merge_order import MergeOrder, Predecessors
 from forecourt.llm.word_cache import WordCache
 
 SPACE_MARK = "\u2581"
@@ -94,36 +94,51 @@ class PieceModel:
         return surfaces
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def _sure_cuts(pieces: Iterable[str]) -> Callable[[np.ndarray], np.ndarray]:
+    """Marks where two characters meet that no piece joins. Every path passes such a place."""
+    is_cut = np.arange(1 << 16) & 0xC0 != 0x80
+    # UTF-8 never uses the byte FF, so the pairs between two pieces are in no text.
+    is_cut[_byte_pairs(np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8))] = False
+    return lambda data: np.append(True, is_cut[_byte_pairs(data)])[: len(data)]
+
+
+def _outputs(model: PieceModel) -> list[tuple[str, float, dict[str, bool]]]:
+    """Each piece, what it adds to a path's score, and which pieces may come right before it."""
+    scores = {piece: score for piece, (_, score) in model.pieces.items()}
+    if model.unigram:
+        any_piece = defaultdict(lambda: True)
+        return [(piece, score, any_piece) for piece, score in scores.items()]
+    order = MergeOrder(scores)
+    return [(piece, 0.0, Predecessors(order, piece)) for piece in scores]
+
+
 class ViterbiEncoder:
     """The automaton of one model, built once per task."""
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        scores = {piece: score for piece, (_, score) in model.pieces.items()}
-        if model.unigram:
-            self._may_follow = lambda left, right: True
-        else:
-            self._may_follow = MergeOrder(scores).may_follow
-            scores = dict.fromkeys(scores, 0.0)
         self._automaton = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), score))
+        for piece, score, may_precede in _outputs(model):
+            self._automaton.add_word(piece, (piece, len(piece), score, may_precede))
         self._automaton.make_automaton()
-        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        # Every path passes the start of a word unless some piece reaches across it.
-        crossing = any(re.search("[^ ] ", piece) for piece in model.pieces)
-        self._cache = WordCache(lambda words: map(self.segment, words), b"" if crossing else b" ")
+        worst = min(score for _, _, score, _ in self._automaton.values())
+        self._unknown_score = worst - UNKNOWN_PENALTY
+        self._cache = WordCache(lambda words: map(self.segment, words), _sure_cuts(model.pieces))
 
     def segment(self, text: str) -> list[int]:
         """The ids of the best segmentation; of equal scores, the longer last piece wins."""
         best, last = [0.0] * (len(text) + 1), ["", *text]
         reached = 0
-        for position, (piece, length, score) in self._automaton.iter(text):
+        for position, (piece, length, score, may_precede) in self._automaton.iter(text):
             while reached <= position:
                 reached += 1
                 best[reached] = best[reached - 1] + self._unknown_score
             total = best[reached - length] + score
-            if total > best[reached] and self._may_follow(last[reached - length], piece):
+            if total > best[reached] and may_precede[last[reached - length]]:
                 best[reached], last[reached] = total, piece
 
         ids, end = [], len(text)

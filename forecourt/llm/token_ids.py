@@ -10,13 +10,14 @@ from __future__ import annotations
 import json
 import re
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from typing import Any
 
 import tiktoken
 from tokenizers import Tokenizer
 
-from forecourt.llm.word_cache import WordCache
+from forecourt.llm.word_cache import WordCache, word_starts
 
 # The split pattern of byte-level BPE.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -94,4 +95,5 @@ class TokenizerFile:
                 return by_rank.encode_ordinary(word)
             return tokenizer.encode(word, add_special_tokens=False).ids
 
-        return WordCache(lambda words: map(encode, words), self.separators)
+        starts = partial(word_starts, separators=self.separators)
+        return WordCache(lambda words: map(encode, words), starts)

@@ -20,8 +20,8 @@ _ENTRY_BYTES = 160
 def word_starts(data: np.ndarray, separators: bytes) -> np.ndarray:
     """Mark the separators in UTF-8 text that certainly do not follow white space.
 
-    Unicode's other white space, and the SentencePiece space mark, begin with the byte C2 or with
-    E1 to E3. Nothing is marked after such a character, which merely leaves two words together.
+    Unicode's other white space begins with the byte C2 or with E1 to E3. Nothing is marked after
+    such a character, which merely leaves two words together.
     """
     starts = np.zeros(len(data), bool)
     for separator in separators:
@@ -33,24 +33,26 @@ def word_starts(data: np.ndarray, separators: bytes) -> np.ndarray:
 
 
 class WordCache:
-    """Encodes texts for a tokenizer whose tokens never reach from a word into the space after it.
+    """Encodes texts word by word, where a word is any stretch that no token reaches out of.
 
-    A word is passed to ``encode_words`` with the white space that precedes it. Without
-    ``separators`` texts are encoded whole, which is right for any tokenizer.
+    ``starts`` marks the bytes of UTF-8 text at which a word begins. If it marks none, texts are
+    encoded whole, which is right for any tokenizer.
     """
 
     def __init__(
-        self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], separators: bytes
+        self,
+        encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
+        starts: Callable[[np.ndarray], np.ndarray],
     ) -> None:
         self._encode_words = encode_words
-        self._separators = separators
+        self._starts = starts
         self._known: dict[str, bytes] = {}
         self._size = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' offsets in them."""
         data, offsets = utf8_bytes(texts)
-        is_cut = np.append(word_starts(data, self._separators), True)
+        is_cut = np.append(self._starts(data), True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = as_texts(data, cuts).dictionary_encode()
