@@ -24,6 +24,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+JOBS_AT_ONCE = 8
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -146,7 +147,10 @@ def local_frame(
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = JOBS_AT_ONCE,
 ) -> list[Result]:
     """Submit the Spark jobs of ``work(item)`` for several items at a time; results keep order."""
     shared_folder(spark)

@@ -347,6 +347,11 @@ def test_the_trainer_gets_the_same_settings_at_any_row_count(spark, cars):
         }
 
 
+@pytest.mark.parametrize("cores, partitions, fits", [(4, 8, 8), (160, 8, 20), (4000, 8, 32)])
+def test_more_fits_run_side_by_side_where_cores_would_idle(cores, partitions, fits):
+    assert validation.fits_at_once(cores, partitions) == fits
+
+
 def test_a_tree_that_cannot_fit_is_refused(rows, monkeypatch):
     monkeypatch.setattr(regressors, "MOST_LEAVES_PER_TREE", 6)
     with pytest.raises(ValueError, match="choose a lower depth"):
