@@ -2,10 +2,11 @@
 
 Spark ML keeps its centres dense and on one machine, ``k`` times the vocabulary, and fits one ``k``
 at a time. The vocabulary of word pairs grows with the data, and the elbow curve needs ninety fits.
-So here the centres are a sparse table of ``(k, cluster, term, value)``. A Lloyd step sends each
-bounded block of points the centre values of its own terms, picks the nearest centres there, and
-adds up the blocks' shares of the new centres. The first centres come from all points by k-means||
-(Bahmani and others, 2012).
+So here the centres are sparse, ``(cluster, term, value)``, and the points stay in bounded blocks of
+neighbouring names. A Lloyd step picks the nearest centres in each block. Only the sums of terms
+that several blocks use are exchanged, as whole arrays; a block works out those of its own terms
+from its points' clusters. The first centres come from all points by k-means|| (Bahmani and others,
+2012).
 
 Every point has one extra term, ``_BIAS``, of weight 1. Summed over a cluster, it counts the cars.
 In a centre it holds minus half the squared length, so the nearest centre is simply the one with
@@ -15,12 +16,17 @@ the greatest dot product.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import pickle
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
@@ -30,6 +36,9 @@ from forecourt.session import checkpoint, local_frame, lookup, spill
 
 # About how many term weights one block of points holds.
 BLOCK_ENTRIES = 250_000
+# Every block is sent the common terms of every centre, so Lloyd steps take this many blocks as one,
+# as long as that leaves as many.
+MERGED_BLOCKS = 4
 # A block is sent once for at most this many cluster counts.
 COUNTS_PER_TASK = 12
 # A term that more blocks than this need is joined once per so many blocks, in different tasks.
@@ -110,18 +119,99 @@ def _nearest_in_block(points: pa.Table, centres: pa.Table) -> pa.Table:
     return members.append_column("gap", pa.array(gaps.round(_DIGITS - 1).clip(min=0)))
 
 
-def _sums_in_block(points: pa.Table, centres: pa.Table) -> pa.Table:
-    """For each ``k``, a block's share of the new centres: its points' terms summed per cluster."""
+def _packed_block(points: pa.Table, shared: pa.Table) -> pa.Table:
+    """A block as one value: its points, and those of its terms that other blocks use too."""
+    content = points.select(["cars", "terms", "weights"]).combine_chunks(), shared["term"]
+    return pa.table({"block": points["block"][:1], "content": [pickle.dumps(content)]})
+
+
+def _summed(cells: pa.Table) -> pa.Table:
+    sums = cells.group_by(["cluster", "term"], use_threads=False).aggregate([("total", "sum")])
+    return sums.rename_columns({"total_sum": "total"})
+
+
+def _sums_in_block(points: pa.Table, clusters: np.ndarray) -> pa.Table:
+    """A block's share of the centres: its points' terms summed per cluster."""
     rows, terms, weights = _entries(points)
     totals = weights * points["cars"].to_numpy()[rows]
-    shares = []
-    for k in np.unique(centres["k"]):
-        members = _nearest_in_block(points, centres.filter(centres["k"].to_numpy() == k))
-        keys = {"k": np.full(len(rows), k), "cluster": members["cluster"].take(rows), "term": terms}
-        cells = pa.table({**keys, "total": totals})
-        sums = cells.group_by(list(keys), use_threads=False).aggregate([("total", "sum")])
-        shares.append(sums.rename_columns(cells.column_names))
-    return pa.concat_tables(shares)
+    return _summed(pa.table({"cluster": clusters[rows], "term": terms, "total": totals}))
+
+
+def _measures(sums: pa.Table, k: int) -> np.ndarray:
+    """What some sums add to each cluster's cars and to the squared length of its total."""
+    clusters, totals = sums["cluster"].to_numpy(), sums["total"].to_numpy()
+    bias = sums["term"].to_numpy() == _BIAS
+    return np.stack([np.bincount(clusters, part, k) for part in (bias * totals, ~bias * totals**2)])
+
+
+def _with_terms(terms: pa.Array) -> pc.Expression:
+    return pc.field("term").isin(terms)
+
+
+def _to_bytes(sums: pa.Table) -> bytes:
+    """Sums for a shuffle. As Parquet, in the order of the terms, their keys take next to no room."""
+    packed = pa.BufferOutputStream()
+    pq.write_table(sums.sort_by("term"), packed, compression="zstd")
+    return packed.getvalue().to_pybytes()
+
+
+def _from_bytes(packed: bytes) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)
+
+
+def _moved(seeds: pa.Table | None, salts: int, task: tuple) -> Iterator[tuple]:
+    """Move a block's points to their nearest centres, for each ``k`` that it was sent sums of.
+
+    Under the key ``(k, salt)``, it gives the block's new sums of that salt's shared terms. One salt
+    also takes the points' clusters and the measures of the block's own terms.
+    """
+    (content,), received = task
+    points, shared = pickle.loads(content)
+    is_shared, replies = _with_terms(shared.combine_chunks()), defaultdict(list)
+    for block, k, *reply in sorted(received, key=lambda one: one[:3]):
+        replies[block, k].append(reply)
+    for (block, k), parts in replies.items():
+        if seeds is not None:
+            sums = seeds.filter(pc.field("cluster") < k)
+            sizes, squares = _measures(sums, k)
+        else:
+            _, packed, measures, clusters = zip(*parts)
+            own = _sums_in_block(points, clusters[block % salts]).filter(~is_shared)
+            sums = pa.concat_tables([own, *map(_from_bytes, packed)])
+            sizes, squares = sum(measures)
+        owners, totals = sums["cluster"].to_numpy(), sums["total"].to_numpy()
+        bias = -squares[owners] / sizes[owners] ** 2 / 2
+        values = np.where(sums["term"].to_numpy() == _BIAS, bias, totals / sizes[owners])
+        members = _nearest_in_block(points, sums.append_column("value", pa.array(values)))
+        nearest = members["cluster"].to_numpy().astype(np.min_scalar_type(k))
+        sums = _sums_in_block(points, nearest)
+        kept, sent = (_measures(sums.filter(~is_shared), k), nearest), sums.filter(is_shared)
+        for salt in range(salts):
+            share = _to_bytes(sent.filter(sent["term"].to_numpy() % salts == salt))
+            yield (k, salt), (block, share, *(kept if salt == block % salts else (0, None)))
+
+
+def _pooled(key: tuple[int, int], shares: Iterable[tuple]) -> tuple[np.ndarray, Iterator[tuple]]:
+    """The measures of some blocks' shares together, and for each block the sums of its terms."""
+    blocks, packed, own_measures, clusters = zip(*sorted(shares, key=lambda share: share[0]))
+    sums = _summed(pa.concat_tables(map(_from_bytes, packed)))
+    measures = _measures(sums, key[0]) + sum(own_measures)
+
+    def reply(block: int, share: bytes, members: np.ndarray | None) -> tuple:
+        needed = sums.filter(_with_terms(_from_bytes(share)["term"].unique()))
+        return block, *key, _to_bytes(needed), measures, members
+
+    return measures, map(reply, blocks, packed, clusters)
+
+
+def _sum_lists(task: tuple) -> Iterator[tuple[int, list, list, list]]:
+    """For each ``k``, the clusters, terms and totals of a block's share of the centres."""
+    (content,), received = task
+    points, _ = pickle.loads(content)
+    for _, k, *_, clusters in received:
+        if clusters is not None:
+            sums = _sums_in_block(points, clusters)
+            yield k, *(sums[name].to_pylist() for name in ("cluster", "term", "total"))
 
 
 def _spread_out(sample: pa.Table, mass: np.ndarray, count: int, seed: int) -> list[int]:
@@ -188,7 +278,8 @@ class NameClustering:
         self.seed = seed
         self.names = spill(self._vectors(checkpoint(names.select("name", "cars"))))
         merged = self.names.groupBy("point").agg(
-            F.sum("cars").alias("cars"), *(F.min(name).alias(name) for name in ("terms", "weights"))
+            F.sum("cars").alias("cars"),
+            *(F.min(column).alias(column) for column in ("name", "terms", "weights")),
         )
         points = checkpoint(merged)
         # A point has squared length 1 if it has any real term, and 0 otherwise.
@@ -227,8 +318,8 @@ class NameClustering:
         members = self.spark.createDataFrame(numbered).withColumn("cars", F.lit(1))
         return _cluster_sums(_for_each_k(members, counts))
 
-    def _first_sums(self) -> DataFrame:
-        """Single-point clusters to start from.
+    def _seeds(self) -> pa.Table:
+        """The sums of single-point clusters, the first ``k`` of which start a fit for ``k``.
 
         Each pass draws candidates from all points, in proportion to their cars and their gap to the
         candidates so far. The seeds are chosen among these, weighted by the cars nearest to each.
@@ -251,7 +342,7 @@ class NameClustering:
         mass = np.array([cars[candidate] for candidate in sorted(cars)])
         chosen = _spread_out(sample, mass, most, self.seed) if cars else []
         seeds = sample.take(pa.array(chosen, pa.int32()))
-        return self._single_point_sums(seeds, self.counts).where("cluster < k")
+        return pa.table(list(_entries(seeds)), ["cluster", "term", "total"])
 
     @cached_property
     def _routes(self) -> DataFrame:
@@ -270,9 +361,9 @@ class NameClustering:
         salted = self._routes.where("salt >= 0").groupBy("term")
         return spill(salted.agg(F.collect_list("salt").alias("salts")))
 
-    def _blocks(self, sums: DataFrame, counts: Sequence[int]) -> PandasCogroupedOps:
-        """For each bundle of cluster counts, every block beside the centre values that it needs."""
-        centres = _centres(sums.where(F.col("k").isin(*counts)))
+    def _blocks(self, sums: DataFrame, count: int) -> PandasCogroupedOps:
+        """Every block beside the centre values that it needs."""
+        centres = _centres(sums.where(F.col("k") == count))
         if self.blocks == 1:
             centres = centres.withColumn("block", F.lit(0))
         else:
@@ -282,27 +373,25 @@ class NameClustering:
                 .join(self._routes, ["term", "salt"])
                 .select(*centres.columns, F.explode("blocks").alias("block"))
             )
-        bundles = min(self.bundles, len(counts))
-        bundle = F.array_position(F.lit(list(counts)), F.col("k")).cast("int") % bundles
-        sent = centres.withColumn("to_task", F.col("block") * bundles + bundle).drop("block")
-        first = F.col("block") * bundles
-        points = self.points.withColumn("task", F.explode(F.sequence(first, first + bundles - 1)))
+        sent = centres.withColumnRenamed("block", "to_block")
         # A stated count keeps Spark from merging these tasks, whose input is small for their work.
-        tasks = self.blocks * bundles
-        by_task = points.repartition(tasks, "task").groupBy("task")
-        return by_task.cogroup(sent.repartition(tasks, "to_task").groupBy("to_task"))
+        by_block = self.points.repartition(self.blocks, "block").groupBy("block")
+        return by_block.cogroup(sent.repartition(self.blocks, "to_block").groupBy("to_block"))
 
     def _members(self, sums: DataFrame, count: int) -> DataFrame:
         """Every point with its nearest ``cluster`` and its ``gap``."""
-        schema = f"{self.points.schema.toDDL()}, task int, cluster int, gap double"
-        return spill(self._blocks(sums, [count]).applyInArrow(_nearest_in_block, schema))
-
-    def _step(self, sums: DataFrame, counts: Sequence[int]) -> DataFrame:
-        """The clusters' sums after every point has moved to its nearest centre."""
-        shares = self._blocks(sums, counts).applyInArrow(_sums_in_block, sums.schema)
-        if self.blocks > 1:
-            shares = shares.groupBy("k", "cluster", "term").agg(F.sum("total").alias("total"))
-        return spill(shares)
+        schema = f"{self.points.schema.toDDL()}, cluster int, gap double"
+        return spill(self._blocks(sums, count).applyInArrow(_nearest_in_block, schema))
+
+    def _neighbouring_blocks(self, blocks: int) -> RDD[tuple[int, bytes]]:
+        """The points in up to so many ranges of names, each of which has most terms to itself."""
+        ranged = self.points.repartitionByRange(blocks, "name")
+        points = spill(ranged.withColumn("block", F.spark_partition_id()))
+        uses = spill(_exploded(points).select(F.col("block").alias("user"), "term").distinct())
+        common = uses.groupBy("term").count().where((F.col("count") > 1) | _is_bias())
+        shared = lookup(uses, common, ["term"]).repartition(blocks, "user").groupBy("user")
+        paired = points.repartition(blocks, "block").groupBy("block").cogroup(shared)
+        return checkpoint(paired.applyInArrow(_packed_block, "block int, content binary")).rdd
 
     def _fits(self, sums: DataFrame) -> dict[int, Fit]:
         explained = F.sum(F.col("size") * F.col("square"))
@@ -311,18 +400,49 @@ class NameClustering:
 
     def _converge(self) -> tuple[dict[int, Fit], DataFrame]:
         """Run Lloyd steps until every count is finished; return the fits and the last sums."""
+        blocks = max(min(self.blocks, MERGED_BLOCKS), math.ceil(self.blocks / MERGED_BLOCKS))
+        bundles, salts = self.bundles, math.ceil(blocks / BLOCKS_PER_SALT)
+        bundle_of = {k: place % bundles for place, k in enumerate(self.counts)}
+        packed, tasks = self._neighbouring_blocks(blocks), blocks * bundles
+        # The points are shuffled once; every step finds them in the partitions of their tasks.
+        points = packed.flatMap(
+            lambda row: [(row.block * bundles + bundle, row.content) for bundle in range(bundles)]
+        ).partitionBy(tasks)
+
+        def beside_points(replies: RDD) -> RDD:
+            addressed = replies.keyBy(lambda reply: reply[0] * bundles + bundle_of[reply[1]])
+            paired = points.cogroup(addressed.partitionBy(tasks), tasks).values()
+            return paired.filter(lambda task: len(task[1]))
+
+        def replies_in(shares: RDD, counts: Sequence[int]) -> RDD:
+            return shares.flatMap(lambda group: _pooled(*group)[1] if group[0][0] in counts else [])
+
         fits: dict[int, Fit] = {}
-        sums, unfinished = self._first_sums(), self.counts
+        seeds, unfinished = self._seeds(), self.counts
+        replies = packed.flatMap(lambda row: [(row.block, k) for k in bundle_of])
         while unfinished:
-            sums = self._step(sums, unfinished)
-            latest = self._fits(sums)
+            moved = beside_points(replies).flatMap(partial(_moved, seeds, salts))
+            shares, seeds = moved.groupByKey(min(tasks, len(unfinished) * salts)), None
+            measures = defaultdict(int)
+            for k, part in shares.map(lambda group: (group[0][0], _pooled(*group)[0])).collect():
+                measures[k] = measures[k] + part
+            latest = {k: self._fit(*both) for k, both in measures.items()}
             unfinished = [
                 k
                 for k, fit in latest.items()
                 if k not in fits or fit.inertia < (1 - TOLERANCE) * fits[k].inertia
             ]
             fits |= latest
-        return fits, sums
+            replies = replies_in(shares, unfinished or list(latest))
+        schema = "k int, cluster array<int>, term array<long>, total array<double>"
+        lists = self.spark.createDataFrame(beside_points(replies).flatMap(_sum_lists), schema)
+        cells = lists.select("k", F.inline(F.arrays_zip("cluster", "term", "total")))
+        return fits, cells.groupBy("k", "cluster", "term").agg(F.sum("total").alias("total"))
+
+    def _fit(self, sizes: np.ndarray, squares: np.ndarray) -> Fit:
+        used = sizes > 0
+        explained = float((squares[used] / sizes[used]).sum())
+        return Fit(int(used.sum()), max(0.0, self.total_square - explained))
 
     def total_scatter(self) -> float:
         """The inertia of a single cluster."""
@@ -342,7 +462,7 @@ class NameClustering:
         """Each name's cluster, and its squared distance to the mean of that cluster's cars."""
         (count,) = self.counts
         _, sums = self._converge()
-        members = self._members(sums, count).withColumn("k", F.lit(count))
+        members = self._members(spill(sums), count).withColumn("k", F.lit(count))
         means = spill(_centres(_cluster_sums(members)))
         weight = F.col("weight")
         share = F.when(_is_bias(), 0.0).otherwise(weight * weight) - 2 * weight * F.col("value")
