@@ -149,7 +149,7 @@ def _with_terms(terms: pa.Array) -> pc.Expression:
 
 
 def _to_bytes(sums: pa.Table) -> bytes:
-    """Sums for a shuffle. As Parquet, in the order of the terms, their keys take next to no room."""
+    """Sums for a shuffle. As Parquet, sorted by term, their keys take next to no room."""
     packed = pa.BufferOutputStream()
     pq.write_table(sums.sort_by("term"), packed, compression="zstd")
     return packed.getvalue().to_pybytes()
