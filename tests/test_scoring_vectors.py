@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.ml.linalg import DenseVector, SparseVector
 
+from forecourt.models import validation
 from forecourt.models.features import FeatureOrder
 from forecourt.models.price_model import PriceModel
 
@@ -28,3 +29,8 @@ def assert_given(scored, ids, kind=DenseVector, brands=40):
 def test_the_published_model_scores_dense_vectors_unless_they_are_wide(cars, brands, kind):
     model = PriceModel(ECHO, FeatureOrder(["age"], {"brand": brands}))
     assert_given(model.predict(cars), [0, 1, 2], kind, brands)
+
+
+def test_the_holdout_set_is_scored_on_dense_vectors(cars):
+    rows = FeatureOrder(["age"], {"brand": 40}).assemble(cars)
+    assert_given(validation.on_holdout(rows, ECHO), [2])
