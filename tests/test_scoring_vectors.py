@@ -34,3 +34,9 @@ def test_the_published_model_scores_dense_vectors_unless_they_are_wide(cars, bra
 def test_the_holdout_set_is_scored_on_dense_vectors(cars):
     rows = FeatureOrder(["age"], {"brand": 40}).assemble(cars)
     assert_given(validation.on_holdout(rows, ECHO), [2])
+
+
+def test_the_folds_are_scored_on_dense_vectors(cars):
+    rows = FeatureOrder(["age"], {"brand": 40}).assemble(cars)
+    family = SimpleNamespace(family="echo", caveats=list, fit_folds=lambda *_: [ECHO, ECHO])
+    assert_given(validation.out_of_fold(rows, [family]), [0, 1])
